@@ -22,7 +22,8 @@ def run_sql(statement, data_dir):
 
 def _in_utc(table):
     zoned = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema((field.name, zoned if getattr(field.type, "tz", None) else field.type) for field in table.schema))
+    fields = [field.with_type(zoned) if getattr(field.type, "tz", None) else field for field in table.schema]
+    return table.cast(pa.schema((field.name, field.type) for field in fields))
 
 
 def _sorted(table):

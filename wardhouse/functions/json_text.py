@@ -1,7 +1,8 @@
 """Expressions over JSON text that hold it to the JSON standard.
 
 Spark's parser stops after the first value and by default accepts single quotes and NaN, so on its own it would
-let a doubled or badly quoted message through as a good one.
+let a doubled or badly quoted message through as a good one. To see that it has read a text to the end, a mark is
+put there first. The mark is the text's own hash, which the text cannot imitate.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from wardhouse.schemas import schema_of
 
+_END_MARK = "_end_mark"
 _MALFORMED = "_malformed"
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MALFORMED}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
@@ -21,31 +23,31 @@ KINDS = ("array", "boolean", "null", "number", "object", "string")
 
 
 def _end_mark(text: Column) -> Column:
-    """Return a number to put after the text. It is the text's hash, so the text cannot imitate it."""
     return F.xxhash64(text).cast("string")
 
 
-def _with_end_mark(text: Column) -> Column:
-    """Wrap text in an array whose second element is the end mark if, and only if, the text is a single value."""
-    return F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]"))
-
-
 def is_json_value(text: Column) -> Column:
     """Tell whether text is exactly one standard JSON value, of any kind."""
-    elements = F.from_json(_with_end_mark(text), "array<string>", _STANDARD)
-    return F.get(elements, 1).eqNullSafe(_end_mark(text))
+    marked = F.concat(F.lit("["), text, F.lit(","), _end_mark(text), F.lit("]"))
+    return F.get(F.from_json(marked, "array<string>", _STANDARD), 1).eqNullSafe(_end_mark(text))
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """Read the named fields of a JSON object as text. Check the result with `is_readable` before using it."""
-    single = F.is_valid_utf8(text) & (F.get_json_object(_with_end_mark(text), "$[1]") == _end_mark(text))
-    schema = schema_of(**dict.fromkeys([*fields, _MALFORMED], StringType()))
-    return F.from_json(F.when(single, text), schema, _STANDARD)
+    marked = _with_ending(text, F.concat(F.lit(f'"{_END_MARK}":"'), _end_mark(text), F.lit('"}')))
+    schema = schema_of(**dict.fromkeys([*fields, _END_MARK, _MALFORMED], StringType()))
+    return F.from_json(F.when(F.is_valid_utf8(text), marked), schema, _STANDARD)
+
+
+def is_readable(text: Column, parsed: Column) -> Column:
+    """Tell from the result of `parse_object` whether the text is valid UTF-8 and exactly one standard JSON object."""
+    return parsed[_END_MARK].eqNullSafe(_end_mark(text)) & parsed[_MALFORMED].isNull()
 
 
-def is_readable(parsed: Column) -> Column:
-    """Tell whether `parse_object` was given valid UTF-8 that is exactly one standard JSON object."""
-    return parsed.isNotNull() & parsed[_MALFORMED].isNull()
+def outline(text: Column) -> Column:
+    """Empty the strings and shorten the numbers of valid JSON, so that records of the same layout look alike."""
+    name, string, number = rf'("{_STRING_CONTENT}"\s*+:)', f'("){_STRING_CONTENT}(")', r"-?(\d)[\d.eE+-]*+"
+    return F.regexp_replace(text, f"{name}|{string}|{number}", "$1$2$3$4")
 
 
 def field_kinds(text: Column) -> Column:
@@ -71,6 +73,12 @@ def field_kinds(text: Column) -> Column:
     return F.transform(F.map_entries(F.from_json(marked, "map<string, string>", _STANDARD)), describe)
 
 
+def repeats_a_name(text: Column) -> Column:
+    """Tell whether a field name occurs twice in JSON text, be it in the same object or not."""
+    names = F.regexp_extract_all(text, F.lit(rf'[{{,]\s*+"({_STRING_CONTENT})"\s*+:'))
+    return F.size(names) > F.size(F.array_distinct(names))
+
+
 def to_object(columns: Sequence[str]) -> Column:
     """Write columns as one line of JSON, leaving out nulls and leaving non-ASCII text unescaped."""
     fields = [F.col("`" + name.replace("`", "``") + "`") for name in columns]
@@ -82,7 +90,13 @@ def with_fields(record: Column, fields: Mapping[str, Column]) -> Column:
 
     Readers keep the last value of a repeated name, so an added field overrides one that the record already has.
     """
-    added = F.substr(F.to_json(F.struct(*(value.alias(name) for name, value in fields.items()))), F.lit(2))
-    whole = F.btrim(record, F.lit(" \t\r\n"))
-    comma = F.when(record.rlike(r"\A\s*\{\s*\}"), "").otherwise(",")
-    return F.concat(F.left(whole, F.length(whole) - 1), comma, added)
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+    return _with_ending(record, F.substr(added, F.lit(2)))
+
+
+def _with_ending(record: Column, ending: Column) -> Column:
+    """Put more fields and a brace in the place of an object's closing brace. Text that lacks one gives null."""
+    trimmed = F.when(record.endswith("}"), record).otherwise(F.rtrim(record, F.lit(" \t\r\n")))
+    opened = F.substr(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1).cast("string")
+    comma = F.when(record.contains('"'), ",").otherwise("")
+    return F.when(trimmed.endswith("}"), F.concat(opened, comma, ending))

@@ -53,8 +53,10 @@ def weekday_number(day: Column) -> Column:
 
 def wall_micros(time: str) -> Column:
     """Return a wall-clock column as microseconds since 1970-01-01 00:00 on that clock."""
-    seconds = (F.col(time) - midnight(date(1970, 1, 1))).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(time) - midnight(date(1970, 1, 1))
+    # An interval casts to whole seconds, so what is left of it is stretched until its microseconds are seconds.
+    seconds = elapsed.cast("long")
+    return seconds * 1_000_000 + ((elapsed - seconds.cast("interval second")) * 1_000_000).cast("long")
 
 
 def wall_time(micros: Column) -> Column:

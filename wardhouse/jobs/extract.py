@@ -11,6 +11,7 @@ from wardhouse.functions.json_text import with_fields
 from wardhouse.functions.times import floor_div
 from wardhouse.operators.records import extract_lineage
 from wardhouse.schemas import DATASET_ID
+from wardhouse.session import local_frame
 from wardhouse.sources.lake import Lake
 from wardhouse.sources.paged import PAGE_SIZE
 from wardhouse.sources.requests import RequestSource
@@ -18,11 +19,11 @@ from wardhouse.sources.requests import RequestSource
 log = logging.getLogger(__name__)
 
 
-def build_manifest(records: DataFrame, days: DayRange, lake: Lake) -> DataFrame:
-    """List for every day its number of records, the page requests that takes, and its place in the lake."""
+def build_manifest(counts: DataFrame, days: DayRange, lake: Lake) -> DataFrame:
+    """From each `day` that has a `count`, list all days with their records, page requests and place in the lake."""
     rows = F.coalesce("count", F.lit(0))
-    counts = days.frame(records.sparkSession, "day").join(records.groupBy("day").count(), "day", "left")
-    return counts.select(
+    every_day = days.frame(lake.spark, "day").join(counts, "day", "left")
+    return every_day.select(
         F.col("day").alias("target_date"),
         rows.alias("row_count"),
         (floor_div(rows, PAGE_SIZE) + 1).alias("page_requests"),
@@ -48,11 +49,9 @@ def extract(
     days = DayRange.of(first, last)
     records = source.read_days(days)
     line = with_fields(F.col("record"), extract_lineage(F.col("day"), dataset_id, read_clock(clock)))
-    lake.publish(records.select(F.col("day").alias("folder_day"), line.alias("line")))
-    lake.write_manifest(days, build_manifest(records, days, lake))
-
-    manifest = lake.manifest(days)
-    empty_days = sorted(str(row.target_date) for row in manifest.where("outcome = 'empty'").collect())
-    if empty_days:
+    sizes = lake.publish(records.select(F.col("day").alias("folder_day"), line.alias("line")))
+    counts = local_frame(lake.spark, sizes.items(), "day date, count bigint")
+    lake.write_manifest(days, build_manifest(counts, days, lake))
+    if empty_days := [str(day) for day in days if day not in sizes]:
         log.error("the source has no records for %s", ", ".join(empty_days))
-    return manifest
+    return lake.manifest(days)

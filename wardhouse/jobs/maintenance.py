@@ -64,7 +64,8 @@ def latest_raw_rows(raw: DataFrame, deliveries: Column) -> DataFrame:
     helper = {column.typed: f"_{column.typed}" for column in PARSED_COLUMNS}
     both = drop_null_keys(raw).withColumns({helper[name]: typed[name] for name in helper})
     order = [*(helper.get(name, name) for name in VERSION_ORDER), *(column.raw for column in PARSED_COLUMNS)]
-    return greatest_per_group(both, [KEY], order, F.sum(deliveries).alias("deliveries")).select(*RAW.names, "deliveries")
+    kept = greatest_per_group(both, [KEY], order, F.sum(deliveries).alias("deliveries"))
+    return kept.select(*RAW.names, "deliveries")
 
 
 def compact_stream_staging(warehouse: Warehouse) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.days import read_clock
-from wardhouse.operators.records import creation_day, drop_null_keys, extract_lineage, stamp_load, to_typed
+from wardhouse.operators.joins import KeySet
+from wardhouse.operators.records import creation_day, extract_lineage, stamp_load, to_typed
 from wardhouse.operators.versions import greatest_per_group, latest_versions
 from wardhouse.schemas import BATCH, DATASET_ID, KEY, STAMP, STREAMING, VERSION_ORDER
+from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.tables import UpsertResult
 from wardhouse.sources.warehouse import Warehouse
 
@@ -66,7 +68,9 @@ def refresh_open(
     """
     now = read_clock(clock)
     warehouse.fact.create()
-    typed = to_typed(source_rows.withColumns(extract_lineage(creation_day(), dataset_id, now)))
-    listed = greatest_per_group(drop_null_keys(typed), [KEY], VERSION_ORDER, F.count("*").alias("listings"))
-    still_open = warehouse.fact.read().where(F.col("closed_at").isNull())
-    return upsert_fact(warehouse, stamp_load(listed.where("listings = 1").join(still_open, KEY, "left_semi"), BATCH, now))
+    with Scratch(warehouse.spark) as scratch:
+        open_keys = KeySet(scratch.store(warehouse.fact.read().where(F.col("closed_at").isNull()).select(KEY)))
+        listings = open_keys.members(source_rows.withColumn(KEY, F.col(KEY).cast("string")))
+        typed = to_typed(listings.withColumns(extract_lineage(creation_day(), dataset_id, now)))
+        listed = greatest_per_group(typed, [KEY], VERSION_ORDER, F.count("*").alias("listings"))
+        return upsert_fact(warehouse, stamp_load(listed.where("listings = 1"), BATCH, now))

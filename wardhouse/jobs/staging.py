@@ -4,11 +4,13 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from wardhouse.functions.json_text import with_fields
+from wardhouse.functions.json_text import repeats_a_name
 from wardhouse.operators.records import parse_records
 from wardhouse.session import session_defaults
 from wardhouse.sources.lake import parse_lines
@@ -48,22 +50,38 @@ def stage_with_inferred_schema(warehouse: Warehouse, days: Iterable[date] | None
     """Replace the inferred staging table with the readable lines of some lake days, or of all, and return it.
 
     Its columns are `folder_day` and whatever fields the records have, nested ones too. A field whose kind varies
-    between records becomes text.
+    between records becomes text, and one whose name differs from another only in case gets a number.
     """
-    spark = warehouse.spark
-    readable = parse_records(warehouse.lake.lines(days), F.col("line"), []).where("readable")
-    dated = readable.select(with_fields(F.col("line"), {"folder_day": F.col("folder_day")}).alias("line"))
-    names = F.json_object_keys("line")
-    without_repeats = F.when(F.size(names) > F.size(F.array_distinct(names)), F.to_json(F.parse_json("line")))
+    spark, path = warehouse.spark, warehouse.path(INFERRED_STAGING)
+    line = F.col("line")
+    # Inference would make two columns of a repeated name. Passing through a variant keeps only its last value.
+    last_names_only = F.when(repeats_a_name(line), F.to_json(F.parse_json(line))).otherwise(line)
+    envelope = F.format_string('{"day": "%s", "record": %s}', F.col("folder_day").cast("string"), last_names_only)
+    readable = parse_records(warehouse.lake.lines(days), line, []).where("readable")
 
     exact_names = {"spark.sql.caseSensitive": "true", "spark.sql.variant.allowDuplicateKeys": "true"}
     with Scratch(spark) as scratch, session_defaults(spark, exact_names):
         # Inference reads its input twice and would turn damaged lines into a column, so it gets a clean copy.
         clean_copy = str(scratch.folder / "lines")
-        dated.select(without_repeats.otherwise(F.col("line"))).write.text(clean_copy, lineSep="\n")
+        readable.select(envelope).write.text(clean_copy, lineSep="\n")
         inferred = spark.read.json(clean_copy, lineSep="\n")
-        day = F.col("folder_day") if inferred.columns else F.lit(None)
-        staged = inferred.select(day.cast("date").alias("_day"), "*").drop("folder_day")
-        staged = staged.withColumnRenamed("_day", "folder_day")
-        staged.write.mode("overwrite").parquet(warehouse.path(INFERRED_STAGING))
-        return spark.read.schema(staged.schema).parquet(warehouse.path(INFERRED_STAGING))
+        day = F.col("day") if inferred.columns else F.lit(None)
+        fields = ["record.*"] if "record" in inferred.columns else []
+        rows = inferred.select(F.struct(day.cast("date").alias("folder_day"), *fields).alias("row"))
+        schema = _with_distinct_names(rows.schema["row"].dataType)
+        rows.select(F.col("row").cast(schema).alias("row")).select("row.*").write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _with_distinct_names(kind: DataType) -> DataType:
+    """Number the fields that Spark could not tell from another. A name in lower case has the first claim."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_distinct_names(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    names, taken = {}, set()
+    for position, name in sorted(enumerate(kind.names), key=lambda entry: entry[1] != entry[1].lower()):
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        names[position] = next(candidate for candidate in candidates if candidate.lower() not in taken)
+        taken.add(names[position].lower())
+    return StructType([StructField(names[at], _with_distinct_names(field.dataType)) for at, field in enumerate(kind)])

@@ -1,7 +1,7 @@
 """How fast community boards are served once their different mixes of complaints are allowed for."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,13 @@ def board_effects(fact: DataFrame) -> DataFrame:
 
 def _additive_model() -> Pipeline:
     """Return weighted least squares with one coefficient per level. A null level is encoded as all zeros."""
-    numbers, indicators = [f"{name}_number" for name in _FACTORS], [f"{name}_indicator" for name in _FACTORS]
+    levels, numbers, indicators = ([f"{name}_{step}" for name in _FACTORS] for step in ("level", "number", "indicator"))
+    # The encoder refuses the empty text as the name of a level, so every name gets a prefix.
+    prefixed = ", ".join(f"concat('=', {name}) AS {level}" for name, level in zip(_FACTORS, levels, strict=True))
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=_FACTORS, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+            StringIndexer(inputCols=levels, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=numbers, outputCols=indicators, dropLast=True),
             VectorAssembler(inputCols=indicators, outputCol="features"),
             LinearRegression(weightCol="rows", fitIntercept=False, maxIter=2000, tol=1e-15),

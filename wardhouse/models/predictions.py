@@ -1,61 +1,101 @@
 """Predicting, from what is known when a request comes in, how long it will take and whether it will be late.
 
-Both models are penalized linear models over a request's traits. Their size is bounded whatever the data holds,
-scoring needs no join, and a null or unseen trait simply adds nothing.
+Both models are sums of effects, fitted one trait after another to what the earlier traits left unexplained. That
+takes one aggregate per trait, the model's size is bounded whatever the data holds, and an unseen value of a trait
+simply adds nothing.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.text import plain_spelling
 from wardhouse.functions.times import day_of, hour_boundaries, midnight, resolution_hours
 from wardhouse.schemas import KEY
+from wardhouse.session import local_frame
 from wardhouse.sources.scratch import Scratch
 
-MOST_COEFFICIENTS = 50_000
+# A trait has effects for this many of its commonest values at most, which bounds what is broadcast.
+MOST_EFFECTS = 100_000
 
-# The weight of the penalty, in rows: a trait needs several times as many before it has its full effect.
-_PRIOR_ROWS = 4.0
+# The traits in the order of fitting, each with the number of rows at which a value gets half its measured effect.
+# The creation day explains away a storm, after which the complaint type is measured once more as on ordinary days.
+_STAGES = (
+    ("complaint", 2),
+    ("day", 50),
+    ("complaint", 20),
+    ("detail", 30),
+    ("board", 30),
+    ("weekday", 200),
+    ("agency_deadline", 200),
+)
 
-_SOLVER = {"standardization": False, "maxIter": 40, "tol": 1e-5}
+Statistic = Callable[[Column], Column]
 
 
-def traits() -> Column:
-    """List what is known of a new request. Nothing here depends on its closure, status, resolution or lineage.
-
-    The creation day is a trait too. It explains away the requests of a storm, which would otherwise make their
-    kind of complaint look slow on ordinary days.
-    """
+def traits() -> dict[str, Column]:
+    """Return a code for each trait of a new request. None depends on its closure, status, resolution or lineage."""
     complaint = plain_spelling(F.col("complaint_type"))
-    values = {
-        "complaint": complaint,
-        "spelling": F.col("complaint_type"),
-        "detail": F.concat_ws("/", complaint, "descriptor"),
-        "agency": F.col("agency"),
-        "board": F.col("community_board"),
-        "channel": F.col("open_data_channel_type"),
-        "time allowed": F.round(2 * F.asinh(hour_boundaries("created_at", "due_at"))),
-        "weekday": F.dayofweek(day_of("created_at")),
-        "day": day_of("created_at"),
+    time_allowed = F.round(2 * F.asinh(hour_boundaries("created_at", "due_at")))
+    return {
+        "complaint": F.xxhash64(complaint),
+        "day": F.xxhash64(day_of("created_at")),
+        "detail": F.xxhash64(complaint, "descriptor"),
+        "board": F.xxhash64("community_board"),
+        "weekday": F.xxhash64(F.dayofweek(day_of("created_at"))),
+        "agency_deadline": F.xxhash64("agency", time_allowed),
     }
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+
+
+@dataclass
+class AdditiveModel:
+    """A typical label, the range of the labels, and for each stage a trait with the effects of its values."""
+
+    typical: float
+    lowest: float
+    highest: float
+    stages: list[tuple[str, DataFrame]] = field(default_factory=list)
+
+    @classmethod
+    def fit(cls, requests: DataFrame, label: Column, statistic: Statistic) -> "AdditiveModel":
+        """Fit a model that aims at a statistic of the label, such as its mean or its median."""
+        with Scratch(requests.sparkSession) as scratch:
+            rows = scratch.store(requests.withColumns(traits()).select(*traits(), label.alias("label")))
+            overall = rows.agg(statistic(F.col("label")), F.min("label"), F.max("label")).first()
+            model = cls(*(value or 0.0 for value in overall))
+            for trait, prior_rows in _STAGES:
+                effect = statistic(F.col("label") - F.col("estimate")) * F.count("*") / (F.count("*") + prior_rows)
+                measured = model._estimate(rows).groupBy(trait).agg(effect.alias("effect"), F.count("*").alias("rows"))
+                commonest = measured.orderBy(F.desc("rows"), trait).limit(MOST_EFFECTS).drop("rows")
+                model.stages.append((trait, local_frame(rows.sparkSession, commonest.collect(), commonest.schema)))
+        return model
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """Add an `estimate`, which never leaves the range of the labels."""
+        in_range = F.least(F.greatest("estimate", F.lit(self.lowest)), F.lit(self.highest))
+        return self._estimate(requests.withColumns(traits())).select(*requests.columns, in_range.alias("estimate"))
+
+    def _estimate(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("estimate", F.lit(self.typical))
+        for trait, effects in self.stages:
+            rows = rows.join(F.broadcast(effects), trait, "left")
+            rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
+        return rows
 
 
 def predict_resolution_hours(fact: DataFrame, split_day: date) -> DataFrame:
     """Learn from the resolved requests created before a day, and predict the hours of the later ones.
 
-    The model is fitted to the logarithm of the hours with Huber's loss, so closures that lie decades off do no harm.
+    The model aims at the median of the logarithm of the hours, so closures that lie decades off do no harm.
     """
-    resolved = fact.where("closed_at >= created_at").withColumn("actual_hours", resolution_hours())
-    learner = LinearRegression(loss="huber", **_SOLVER)
-    scored = _score_later(resolved, F.log1p("actual_hours"), split_day, learner, F.col("prediction"))
-    return scored.select(KEY, "actual_hours", F.expm1("estimate").alias("predicted_hours"))
+    earlier, later = _split(fact.where("closed_at >= created_at"), split_day)
+    model = AdditiveModel.fit(earlier, F.log1p(resolution_hours()), lambda value: F.percentile_approx(value, 0.5, 1000))
+    return model.score(later).select(
+        KEY, resolution_hours().alias("actual_hours"), F.expm1("estimate").alias("predicted_hours")
+    )
 
 
 def predict_missed_deadlines(fact: DataFrame, split_day: date, report_day: date) -> DataFrame:
@@ -63,33 +103,12 @@ def predict_missed_deadlines(fact: DataFrame, split_day: date, report_day: date)
 
     Only deadlines before the report day count, because the outcome of the others is not known yet.
     """
-    due = fact.where(F.col("created_at").isNotNull() & (F.col("due_at") < midnight(report_day)))
-    judged = due.withColumn("missed", F.coalesce(F.col("closed_at") > F.col("due_at"), F.lit(True)))
-    learner = LogisticRegression(family="binomial", **_SOLVER)
-    scored = _score_later(judged, F.col("missed").cast("double"), split_day, learner, vector_to_array("probability")[1])
-    return scored.select(KEY, "missed", F.col("estimate").alias("miss_probability"))
-
-
-def _score_later(
-    requests: DataFrame,
-    label: Column,
-    split_day: date,
-    learner: LinearRegression | LogisticRegression,
-    estimate: Column,
-) -> DataFrame:
-    """Fit to the requests created before a day, and give the others an `estimate` within the range of the labels."""
-    is_earlier = F.col("created_at") < midnight(split_day)
-    later = requests.where(~is_earlier).withColumn("traits", traits())
-    with Scratch(requests.sparkSession) as scratch:
-        training = scratch.store(requests.where(is_earlier).select(traits().alias("traits"), label.alias("label")))
-        size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return later.withColumn("estimate", F.lit(lowest or 0.0))
-
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MOST_COEFFICIENTS).fit(training)
-        fitted = learner.fit(encoder.transform(training), {learner.regParam: _PRIOR_ROWS / size})
-        # A fitted model holds on to its training data and session, which cannot always be sent to executors.
-        fitted.save(str(scratch.folder / "model"))
-        model = type(fitted).load(str(scratch.folder / "model"))
-    in_range = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
-    return model.transform(encoder.transform(later)).withColumn("estimate", in_range)
+    missed = F.coalesce(F.col("closed_at") > F.col("due_at"), F.lit(True))
+    earlier, later = _split(fact.where(F.col("due_at") < midnight(report_day)), split_day)
+    model = AdditiveModel.fit(earlier, missed.cast("double"), F.avg)
+    return model.score(later).select(KEY, missed.alias("missed"), F.col("estimate").alias("miss_probability"))
+
+
+def _split(requests: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("created_at") < midnight(day)
+    return requests.where(is_earlier), requests.where(~is_earlier)

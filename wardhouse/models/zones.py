@@ -47,7 +47,8 @@ def service_zones(fact: DataFrame, zones: int = 12) -> DataFrame:
 def _with_nearest(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the `zone` with the nearest centre, counted from 0, and the squared `distance` to it."""
     squares = ", ".join(f"pow(latitude - ({y!r}D), 2) + pow(longitude - ({x!r}D), 2)" for y, x in centres.tolist())
-    measured = rows.withColumn("distances", F.expr(f"array({squares})")).withColumn("distance", F.array_min("distances"))
+    measured = rows.withColumn("distances", F.expr(f"array({squares})"))
+    measured = measured.withColumn("distance", F.array_min("distances"))
     return measured.withColumn("zone", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
 
 
@@ -60,7 +61,8 @@ def _refine(spots: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
     while True:
         assigned = _with_nearest(spots, centres).groupBy("zone")
         worst_served = F.max(F.struct("distance", *SPOT)).alias("worst")
-        summaries = sorted(assigned.agg(F.array(*_weighted_means()).alias("mean"), F.count("*").alias("spots"), worst_served).collect())
+        measures = [F.array(*_weighted_means()).alias("mean"), F.count("*").alias("spots"), worst_served]
+        summaries = sorted(assigned.agg(*measures).collect())
         means = np.array([summary.mean for summary in summaries])
         spare = [summary.worst for summary in summaries if summary.spots > 1 and summary.worst.distance > 0]
         if len(summaries) < zones and spare:

@@ -15,6 +15,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_GROUP_LIMIT = 10_000
 
 _BYTES_PER_VALUE = 16
+_FILTER_WORDS = BROADCAST_BYTES // (2 * _BYTES_PER_VALUE)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column:
@@ -56,6 +57,38 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_null_safe(rows, keys, keys.columns, "left_anti")
 
 
+def likely_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most of the rows that match no row of `keys`, without shuffling any. Every row that matches stays.
+
+    Use it before joining a large table to a smaller one that may still be too large to broadcast. The keys are
+    folded into a Bloom filter of fixed size, in which each sets three bits of one word; more keys only make it
+    let more rows through.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(code, F.lit(_FILTER_WORDS))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(code, F.lit(seed))) for seed in range(3)]
+    mask = reduce(Column.bitwiseOR, bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
+class KeySet:
+    """Stored keys that are looked up in a far larger table, by broadcast if they measure small enough."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.is_small = fits_broadcast(keys)
+        self.keys = F.broadcast(keys) if self.is_small else keys
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have one of the keys."""
+        return with_keys(rows if self.is_small else likely_with_keys(rows, self.keys), self.keys)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have none of the keys."""
+        return without_keys(rows, self.keys)
+
+
 def join_group_values(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
     """Left-join a stored frame of one row per group, whose column `size` says how many rows the group has.
 

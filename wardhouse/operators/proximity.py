@@ -32,8 +32,8 @@ _AXES = ("x", "y", "z")
 _CELL_BITS = 36
 _REACH = 7 << (_CELL_BITS - 2)
 
-# Neighbours are looked up in blocks of 8 cells a side, and a crowded cell is cut into 4 parts a side.
-_BLOCK_BITS = _CELL_BITS + 3
+# Neighbours are looked up in blocks of 16 cells a side, and a crowded cell is cut into 4 parts a side.
+_BLOCK_BITS = _CELL_BITS + 4
 _SPLIT_BITS = 2
 
 
@@ -65,7 +65,8 @@ def cluster_points(points: DataFrame, metres: float, micros: int) -> DataFrame:
     clusters = members.groupBy("cluster").agg(F.sum("points").alias("size"), F.min("start").alias("start"))
     described = join_group_values(members.drop("start"), checkpoint(clusters), "cluster", "size")
     in_cells = placed.select("key", _cell(_CELL_BITS).alias("cell"))
-    return join_group_values(in_cells, checkpoint(described), "cell", "points").select("key", "cluster", "size", "start")
+    clustered = join_group_values(in_cells, checkpoint(described), "cell", "points")
+    return clustered.select("key", "cluster", "size", "start")
 
 
 def _cell(bits: int) -> Column:

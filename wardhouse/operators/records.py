@@ -25,8 +25,9 @@ def parse_records(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataF
     an unreadable text are null.
     """
     record = F.col("_record")
-    parsed = with_computed_once(rows, "_record", parse_object(text, fields)).withColumn("readable", is_readable(record))
-    whole = parsed.withColumn("_record", F.when(F.col("readable"), record))
+    parsed = with_computed_once(rows, "_record", parse_object(text, fields))
+    judged = parsed.withColumn("readable", is_readable(text, record))
+    whole = judged.withColumn("_record", F.when(F.col("readable"), record))
     return whole.select(*rows.columns, "readable", *(f"_record.{name}" for name in fields))
 
 

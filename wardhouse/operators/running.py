@@ -18,6 +18,7 @@ from wardhouse.session import task_slots
 MOST_CUTS = 50_000
 LARGEST_SLICE_ROWS = 2_000_000
 SMALLEST_SLICE_ROWS = 5_000
+_SLICES_PER_CORE = 32
 _SAMPLES_PER_SLICE = 20
 
 
@@ -58,9 +59,9 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
         )
 
     one_slice = [*group, "_slice"]
-    sliced = _with_slice(rows, group, order, cuts, most_cuts)
+    beside_cuts = rows.join(F.broadcast(cuts), F.xxhash64(*group) == F.col("_group"), "left")
     totals = (
-        sliced.where(F.col("_slice").isNotNull())
+        _with_slice(beside_cuts.where(F.col("_group").isNotNull()), order, most_cuts)
         .groupBy(*one_slice)
         .agg(*(how.aggregate(how.value).alias(name) for name, how in results.items()))
     )
@@ -68,7 +69,7 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
     carried = totals.select(
         *one_slice, *(how.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, how in results.items())
     )
-    window = _earlier_rows(one_slice, order)
+    sliced, window = _with_slice(beside_cuts, order, most_cuts), _earlier_rows(one_slice, order)
     return join_null_safe(sliced, F.broadcast(carried), one_slice, "left").select(
         *rows.columns,
         *(how.combine(how.aggregate(how.value).over(window), F.col(name)).alias(name) for name, how in results.items()),
@@ -86,7 +87,7 @@ def _cut_points(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     """
     spark = rows.sparkSession
     total = rows.count()
-    even_share = min(LARGEST_SLICE_ROWS, total / (2 * task_slots(spark)))
+    even_share = min(LARGEST_SLICE_ROWS, total / (_SLICES_PER_CORE * task_slots(spark)))
     slice_rows = max(SMALLEST_SLICE_ROWS, even_share, 2 * total / MOST_CUTS)
     if total <= slice_rows:
         return None, 0
@@ -100,13 +101,15 @@ def _cut_points(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]))
 
 
-def _with_slice(rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int) -> DataFrame:
-    """Add `_slice`, the number of its group's cuts that a row has passed. It is null in a group without cuts."""
-    sliced = rows.join(F.broadcast(cuts), F.xxhash64(*group) == F.col("_group"), "left")
-    sliced = sliced.withColumn("_slice", F.when(F.col("_group").isNotNull(), 0))
-    # A binary search, written out step by step so that it compiles into the scan.
-    for bit in reversed(range(most.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get("_cuts", further - 1) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Replace a row's `_cuts` by `_slice`, the number of them that it has passed.
+
+    This is a binary search, written out step by step so that it compiles into the scan. Do not filter on its
+    result: pushing a filter down through the steps doubles the size of the condition at each.
+    """
+    sliced = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        step = 1 << bit
+        passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= F.struct(*order)
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, step).otherwise(0))
     return sliced.drop("_group", "_cuts")

@@ -22,7 +22,8 @@ AS_OF_DAYS = tuple(date(2025, 12, day) for day in (1, 8, 15, 22, 29))
 def warehouse_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the fact by the five warehouse rules as it would stand after each logged run's merge."""
     runs = read_table(spark, data_dir, "batch_runs").select("run_id", run_day().alias("run_day")).dropna()
-    return preview_warehouse_check(read_fact(spark, data_dir), read_table(spark, data_dir, "daily_staging"), runs, "run_id")
+    staged = read_table(spark, data_dir, "daily_staging")
+    return preview_warehouse_check(read_fact(spark, data_dir), staged, runs, "run_id")
 
 
 WAREHOUSE_GATE_SQL = f"""
@@ -69,7 +70,9 @@ inserts AS (
     WHERE outcome = 'merged' QUALIFY row_number() OVER (PARTITION BY unique_key ORDER BY started_at, run_id) = 1
 )
 SELECT *, if(outcome = 'merged', staged_rows - inserted, 0) AS updated
-FROM (SELECT * EXCLUDE (started_at), (SELECT count(*) FROM inserts WHERE run_id = judged.run_id) AS inserted FROM judged)
+FROM (
+    SELECT * EXCLUDE (started_at), (SELECT count(*) FROM inserts WHERE run_id = judged.run_id) AS inserted FROM judged
+)
 """
 
 
@@ -85,7 +88,8 @@ MERGE_ROW_COUNTS_SQL = " UNION ALL ".join(
     SELECT '{feed}' AS feed, count(*) AS source_rows, count(*) - count(staged.unique_key) AS null_key_rows,
            count(staged.unique_key) - count(DISTINCT staged.unique_key) AS superseded_rows,
            count(DISTINCT staged.unique_key) AS affected, affected - count(DISTINCT fact.unique_key) AS inserted,
-           count(DISTINCT fact.unique_key) AS updated, inserted + (SELECT count(*) FROM fact_requests) AS fact_rows_after
+           count(DISTINCT fact.unique_key) AS updated,
+           inserted + (SELECT count(*) FROM fact_requests) AS fact_rows_after
     FROM {table} staged LEFT JOIN fact_requests fact ON staged.unique_key = fact.unique_key
     """
     for feed, table in _FEEDS.items()
@@ -180,7 +184,7 @@ compared AS (
                 WHEN listings = 1 AND differences > 0 THEN 'differs' END AS finding
     FROM source FULL JOIN fact_requests fact USING (unique_key)
 )
-SELECT unique_key, finding, source_rows, CASE WHEN finding = 'differs' THEN differences END AS differing_columns, reload_day
+SELECT unique_key, finding, source_rows, if(finding = 'differs', differences, NULL) AS differing_columns, reload_day
 FROM compared WHERE finding IS NOT NULL
 """
 
@@ -211,7 +215,8 @@ FROM (
     SELECT unique_key, fact.etl_loaded_at IS NULL AS is_new, fact.created_at::DATE AS old_day,
            staged.created_at::DATE AS new_day,
            concat_ws(
-               ',', {", ".join(f"if(staged.{name} IS DISTINCT FROM fact.{name}, '{name}', NULL)" for name in ATTRIBUTES)}
+               ',',
+               {", ".join(f"if(staged.{name} IS DISTINCT FROM fact.{name}, '{name}', NULL)" for name in ATTRIBUTES)}
            ) AS changed
     FROM {sql.latest(sql.typed("daily_staging"))} staged LEFT JOIN fact_requests fact USING (unique_key)
 )

@@ -62,19 +62,22 @@ QUALIFY recency_rank <= 100
 def extract_manifest(spark: SparkSession, data_dir: str, days: DayRange = SERVED_DAYS, lake: str = "lake") -> DataFrame:
     """List what an extract of each day would hold and where in a lake it would go, without publishing it."""
     records = TableSource(read_table(spark, data_dir, "api_requests")).read_days(days)
-    return build_manifest(records, days, Lake(spark, lake))
+    return build_manifest(records.groupBy("day").count(), days, Lake(spark, lake))
 
 
 EXTRACT_MANIFEST_SQL = f"""
 SELECT target_date, count(extract_day) AS row_count, row_count // 50000 + 1 AS page_requests,
        CASE WHEN row_count = 0 THEN 'empty' ELSE 'ok' END AS outcome,
        CASE WHEN row_count > 0 THEN 'lake/created_date=' || target_date END AS lake_location
-FROM {sql.days_between("2025-01-01", "2025-12-31", "target_date")} LEFT JOIN {sql.EXTRACTED} ON extract_day = target_date
+FROM {sql.days_between("2025-01-01", "2025-12-31", "target_date")}
+LEFT JOIN {sql.EXTRACTED} ON extract_day = target_date
 GROUP BY target_date
 """
 
 
-def extract_to_lake(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-12-31") -> DataFrame:
+def extract_to_lake(
+    spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-12-31"
+) -> DataFrame:
     """Extract a range of days into a new lake and read it back, with two fields that the warehouse does not keep."""
     lake = restore(spark, data_dir).lake
     extract(TableSource(read_table(spark, data_dir, "api_requests")), lake, first, last, clock=CLOCK)

@@ -29,7 +29,8 @@ def _passing_sql(rows: str, load: str) -> str:
 def _loaded_days_sql(first: str, last: str) -> str:
     days = f"(SELECT * FROM {sql.EXTRACTED} WHERE extract_day BETWEEN DATE '{first}' AND DATE '{last}')"
     versions = sql.typed(_passing_sql(days, "extract_day"), "extract_day")
-    return "SELECT * FROM " + sql.upserted("fact_requests", sql.loaded(sql.latest(versions, order="extract_day DESC"), "batch"))
+    last_days = sql.latest(versions, order="extract_day DESC")
+    return "SELECT * FROM " + sql.upserted("fact_requests", sql.loaded(last_days, "batch"))
 
 
 def typed_stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,9 @@ def latest_stream_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_STREAM_VERSIONS_SQL = f"SELECT * FROM {sql.latest(sql.typed('stream_staging'))}"
 
 
-def daily_batch_load(spark: SparkSession, data_dir: str, scheduled: str = "2025-08-12", override: str = "") -> DataFrame:
+def daily_batch_load(
+    spark: SparkSession, data_dir: str, scheduled: str = "2025-08-12", override: str = ""
+) -> DataFrame:
     """Load one day from the paged source through the lake and both gates. The fact is returned whatever they say."""
     day = DayRange.of(override or scheduled)
     warehouse = restore(spark, data_dir, fact=True)
@@ -60,7 +63,9 @@ def daily_batch_load(spark: SparkSession, data_dir: str, scheduled: str = "2025-
 DAILY_BATCH_LOAD_SQL = _loaded_days_sql("2025-08-12", "2025-08-12")
 
 
-def backfill_date_range(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-12-31") -> DataFrame:
+def backfill_date_range(
+    spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-12-31"
+) -> DataFrame:
     """Reload a range of days from the source in one job, gating each day on its own."""
     days = DayRange.of(first, last)
     warehouse = restore(spark, data_dir, fact=True)
@@ -163,7 +168,9 @@ _VALID_RUN_ROWS = f"(SELECT * FROM daily_staging JOIN {sql.RUNS} runs USING (run
 _LAST_RUN_VERSIONS = sql.latest(
     sql.typed(_passing_sql(_VALID_RUN_ROWS, "run_id"), "started_at", "run_id"), order="started_at DESC, run_id DESC"
 )
-BATCH_RUNS_RESUME_SQL = "SELECT * FROM " + sql.upserted("fact_requests", sql.loaded(_LAST_RUN_VERSIONS, "batch", "started_at"))
+BATCH_RUNS_RESUME_SQL = "SELECT * FROM " + sql.upserted(
+    "fact_requests", sql.loaded(_LAST_RUN_VERSIONS, "batch", "started_at")
+)
 
 
 def refresh_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:

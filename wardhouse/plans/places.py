@@ -25,7 +25,8 @@ cells AS (
            first(complaint_type ORDER BY alike DESC, complaint_type) AS top_complaint
     FROM placed GROUP BY ALL
 )
-SELECT this.*, sum(near.requests)::BIGINT AS area_requests, count(*) FILTER (near.requests >= this.requests) = 1 AS is_peak
+SELECT this.*, sum(near.requests)::BIGINT AS area_requests,
+       count(*) FILTER (near.requests >= this.requests) = 1 AS is_peak
 FROM cells this JOIN cells near
 ON near.cell_y BETWEEN this.cell_y - 1 AND this.cell_y + 1 AND near.cell_x BETWEEN this.cell_x - 1 AND this.cell_x + 1
 GROUP BY ALL
@@ -60,7 +61,8 @@ closures AS (
     SELECT done.unique_key, done.agency, done.complaint_type,
            min(epoch_us(again.created_at) - epoch_us(done.closed_at)) / 3600e6 AS hours
     FROM reports done LEFT JOIN reports again
-    ON again.complaint_type = done.complaint_type AND again.latitude = done.latitude AND again.longitude = done.longitude
+    ON again.complaint_type = done.complaint_type
+       AND again.latitude = done.latitude AND again.longitude = done.longitude
        AND again.created_at > done.closed_at AND again.created_at <= done.closed_at + INTERVAL 720 HOUR
     WHERE done.closed_at >= done.created_at GROUP BY ALL
 )
@@ -91,8 +93,9 @@ reached AS (
     UNION
     SELECT other, origin FROM reached JOIN links ON unique_key = one WHERE origin < other
 )
-SELECT unique_key, incident_key, count(*) OVER incident AS incident_size, min(created_at) OVER incident AS incident_start
-FROM reports JOIN (SELECT unique_key, min(origin) AS incident_key FROM reached GROUP BY unique_key) named USING (unique_key)
+SELECT unique_key, incident_key, count(*) OVER incident AS incident_size,
+       min(created_at) OVER incident AS incident_start
+FROM reports JOIN (SELECT unique_key, min(origin) AS incident_key FROM reached GROUP BY ALL) named USING (unique_key)
 WINDOW incident AS (PARTITION BY incident_key)
 """
 

@@ -110,7 +110,8 @@ def resolution_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESOLUTION_SURVIVAL_CURVE_SQL = """
 WITH durations AS (
-    SELECT agency, closed_at, coalesce(closed_at, timezone('UTC', etl_extracted_at))::DATE - created_at::DATE AS duration_days
+    SELECT agency, closed_at,
+           coalesce(closed_at, timezone('UTC', etl_extracted_at))::DATE - created_at::DATE AS duration_days
     FROM fact_requests WHERE duration_days >= 0
 ),
 steps AS (

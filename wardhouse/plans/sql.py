@@ -121,7 +121,9 @@ LAKE_RECORDS = f"""(
     FROM (SELECT folder_day, {_if_object("line")} AS record FROM lake_lines) WHERE record IS NOT NULL
 )"""
 
-DELIVERIES = f"(SELECT *, {_if_object('content')} AS record FROM (SELECT *, try(decode(body)) AS content FROM queue_messages))"
+DELIVERIES = f"""(
+    SELECT *, {_if_object("content")} AS record FROM (SELECT *, try(decode(body)) AS content FROM queue_messages)
+)"""
 
 DECODED = f"""(
     SELECT *, 'city-req1' AS source_dataset_id, left(nullif(created_date, ''), 10) AS source_partition_date,

@@ -201,7 +201,8 @@ paused AS (
     FROM reports WINDOW topic AS (PARTITION BY incident_zip, complaint_type ORDER BY created_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY incident_zip, complaint_type ORDER BY created_at) AS burst
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY incident_zip, complaint_type ORDER BY created_at) AS burst
     FROM paused
 )
 SELECT incident_zip, complaint_type, min(created_at) AS burst_start, max(created_at) AS burst_end,

@@ -28,7 +28,8 @@ _CALENDAR = f"""(
            count(DISTINCT yearweek(d)) OVER so_far AS dt_iso_week_id,
            round(dayofyear(d) / count(*) OVER in_year, 2) AS dt_pct_of_year,
            radians(90 - 360 * dt_pct_of_year) AS dt_viz_pct_year_radians,
-           sin(radians(360 * dt_pct_of_year)) AS dt_viz_pct_x_pos, cos(radians(360 * dt_pct_of_year)) AS dt_viz_pct_y_pos
+           sin(radians(360 * dt_pct_of_year)) AS dt_viz_pct_x_pos,
+           cos(radians(360 * dt_pct_of_year)) AS dt_viz_pct_y_pos
     FROM {sql.days_between("2020-01-01", "2030-12-31", "d")}
     WINDOW in_year AS (PARTITION BY year(d)), in_month AS (PARTITION BY last_day(d)), so_far AS (ORDER BY d)
 )"""
@@ -142,7 +143,8 @@ def weekly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_VOLUME_TREND_SQL = f"""
 SELECT dt_iso_weeknumber, dt_week_start_dt, count(*) AS requests,
-       if(dt_iso_week_id IS NULL, NULL, sum(count(*)) OVER (ORDER BY dt_iso_week_id RANGE 3 PRECEDING) / 4) AS four_week_mean
+       sum(count(dt_id)) OVER (ORDER BY dt_iso_week_id RANGE 3 PRECEDING)
+           / if(dt_iso_week_id IS NULL, NULL, 4) AS four_week_mean
 FROM {_FACT_WITH_CALENDAR} GROUP BY dt_iso_weeknumber, dt_week_start_dt, dt_iso_week_id
 """
 
@@ -168,11 +170,14 @@ def complaint_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COMPLAINT_SPIKE_DAYS_SQL = f"""
-WITH days AS (SELECT complaint_type, created_at::DATE AS created_day, count(*) AS requests FROM {sql.DASHBOARD} GROUP BY ALL),
+WITH days AS (
+    SELECT complaint_type, created_at::DATE AS created_day, count(*) AS requests FROM {sql.DASHBOARD} GROUP BY ALL
+),
 baselines AS (
     SELECT this.*, coalesce(sum(past.requests), 0) AS total, coalesce(sum(past.requests * past.requests), 0) AS squares
     FROM days this LEFT JOIN days past
-    ON this.complaint_type IS NOT DISTINCT FROM past.complaint_type AND this.created_day - past.created_day BETWEEN 1 AND 28
+    ON this.complaint_type IS NOT DISTINCT FROM past.complaint_type
+       AND this.created_day - past.created_day BETWEEN 1 AND 28
     GROUP BY ALL
 )
 SELECT complaint_type, created_day, requests, total / 28 AS baseline_mean,
@@ -189,7 +194,8 @@ def daily_open_backlog(spark: SparkSession, data_dir: str, days: DayRange = BACK
 
 
 DAILY_OPEN_BACKLOG_SQL = f"""
-SELECT agency, backlog_day, count(*) FILTER (opens = backlog_day) AS opened, count(*) FILTER (closes = backlog_day) AS closed,
+SELECT agency, backlog_day, count(*) FILTER (opens = backlog_day) AS opened,
+       count(*) FILTER (closes = backlog_day) AS closed,
        count(*) FILTER (opens <= backlog_day AND (closes IS NULL OR closes > backlog_day)) AS open_at_end
 FROM (
     SELECT agency, created_at::DATE AS opens, if(closed_at < created_at, created_at, closed_at)::DATE AS closes,

@@ -71,7 +71,9 @@ def handoffs(versions: DataFrame) -> DataFrame:
     return (
         _moves(versions, "agency")
         .groupBy(F.col("before.agency").alias("from_agency"), F.col("agency").alias("to_agency"))
-        .agg(F.count("*").alias("handoffs"), F.count_distinct(KEY).alias("requests"), F.avg("hours").alias("mean_hours"))
+        .agg(
+            F.count("*").alias("handoffs"), F.count_distinct(KEY).alias("requests"), F.avg("hours").alias("mean_hours")
+        )
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.days import DayRange
 from wardhouse.functions.times import day_of
+from wardhouse.operators.joins import likely_with_keys
 from wardhouse.operators.records import drop_null_keys, to_typed
 from wardhouse.operators.versions import greatest_per_group, latest_versions
 from wardhouse.schemas import ATTRIBUTES, KEY, STAMP
@@ -17,6 +18,10 @@ def _attributes(name: str) -> Column:
     return F.struct(*ATTRIBUTES).alias(name)
 
 
+def _keys(raw: DataFrame) -> DataFrame:
+    return to_typed(raw).select(KEY)
+
+
 def _differs(name: str) -> Column:
     return ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
 
@@ -55,7 +60,7 @@ def stale_overwrites(raw: DataFrame, fact: DataFrame) -> DataFrame:
     versions = latest_versions(to_typed(raw), needed=needed).select(KEY, F.struct(*needed).alias("new"))
     new_stamp = F.col(f"new.{STAMP}")
     return (
-        fact.where(F.col(STAMP).isNotNull())
+        likely_with_keys(fact.where(F.col(STAMP).isNotNull()), _keys(raw))
         .join(versions, KEY)
         .where(new_stamp.isNull() | (new_stamp < F.col(STAMP)))
         .select(
@@ -74,7 +79,8 @@ def change_feed(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """Show for each request among raw rows what merging them would change, and between which stored days."""
     versions = latest_versions(to_typed(raw), needed=ATTRIBUTES).select(KEY, _attributes("new"))
     changed = F.concat_ws(",", *(F.when(_differs(name), name) for name in ATTRIBUTES))
-    compared = versions.join(fact.select(KEY, _attributes("old")), KEY, "left").withColumn("changed", changed)
+    stored = likely_with_keys(fact, _keys(raw)).select(KEY, _attributes("old"))
+    compared = versions.join(stored, KEY, "left").withColumn("changed", changed)
     is_new, is_changed = F.col("old").isNull(), F.col("changed") != ""
     return compared.select(
         KEY,

@@ -44,7 +44,7 @@ def hotspot_cells(fact: DataFrame, cells_per_degree: int = 200) -> DataFrame:
         cells.select("*", F.inline(F.array(*steps)))
         .groupBy((F.col("y") + F.col("dy")).alias("cell_y"), (F.col("x") + F.col("dx")).alias("cell_x"))
         .agg(
-            *(F.max(F.when(itself, F.col(name))).alias(name) for name in ("requests", "open_requests", "top_complaint")),
+            *(F.max(F.when(itself, F.col(name))).alias(name) for name in cells.drop("y", "x").columns),
             F.sum("requests").alias("area_requests"),
             F.max(F.when(itself, 0).otherwise(F.col("requests"))).alias("busiest_neighbour"),
         )

@@ -5,19 +5,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType, TimestampType
 
 from wardhouse.days import DayRange
-from wardhouse.functions.json_text import KINDS, field_kinds
+from wardhouse.functions.json_text import KINDS, field_kinds, outline
 from wardhouse.functions.parsing import read_as
-from wardhouse.functions.times import day_of
+from wardhouse.functions.times import day_of, wall_micros
 from wardhouse.operators.calendar import CALENDAR_DAYS
 from wardhouse.operators.gates import check_staging
-from wardhouse.operators.records import parse_records, with_computed_once
+from wardhouse.operators.records import parse_records
 from wardhouse.operators.series import most_frequent
 from wardhouse.schemas import KEY, PARSED_COLUMNS, STREAMING
 from wardhouse.session import local_frame
 from wardhouse.sources.lake import parse_lines
+from wardhouse.sources.scratch import checkpoint
 
 _LOAD_DAY = "source_partition_date"
 
@@ -37,9 +38,9 @@ def judge_lake_days(lines: DataFrame) -> DataFrame:
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Show for every lake day and every field ever seen how many records hold it, as what, and if that is a change."""
     readable = parse_records(lines, F.col("line"), []).where("readable")
-    described = with_computed_once(readable, "fields", field_kinds(F.col("line"))).select("folder_day", "fields")
     # Nearly all records share a few layouts, so those are counted before they are taken apart.
-    layouts = described.groupBy("folder_day", "fields").count()
+    outlines = readable.groupBy("folder_day", outline(F.col("line")).alias("outline")).count()
+    layouts = checkpoint(outlines.select("folder_day", "count", field_kinds(F.col("outline")).alias("fields")))
 
     names = F.col("fields.name")
     last_of_each_name = F.filter(
@@ -97,6 +98,8 @@ def column_profile(table: DataFrame) -> DataFrame:
         value = F.col(field.name)
         if field.dataType == TimestampType():
             value = F.unix_micros(value)
+        elif field.dataType == TimestampNTZType():
+            value = wall_micros(field.name)
         elif field.dataType == DoubleType():
             value = value + 0.0
         return value.cast("string").alias(field.name)

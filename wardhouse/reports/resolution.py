@@ -23,7 +23,8 @@ def agency_speed(fact: DataFrame) -> DataFrame:
 def agency_complaint_speed(view: DataFrame) -> DataFrame:
     """From the dashboard's view, give volume and resolution hours for each agency and complaint type."""
     groups = view.groupBy("agency", "complaint_type").agg(*volume_measures())
-    return groups.withColumn("total_hours", F.when(F.col("resolved") > 0, F.col("total_hours"))).select("*", mean_hours())
+    total_hours = F.when(F.col("resolved") > 0, F.col("total_hours"))
+    return groups.withColumn("total_hours", total_hours).select("*", mean_hours())
 
 
 def filter_totals(fact: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def _load_days(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 def daily_volume(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Return the whole calendar with the number of requests loaded for each day."""
     counts = _count_requests(fact, F.col(_LOAD_DAY).alias(CALENDAR_KEY))
-    return calendar.join(counts, CALENDAR_KEY, "left").select(*calendar.columns, F.zeroifnull("requests").alias("requests"))
+    return calendar.join(counts, CALENDAR_KEY, "left").select(*calendar.columns, "requests").fillna(0, ["requests"])
 
 
 def volume_by_day_type(fact: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -75,7 +75,11 @@ def volume_by_day_type(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _trend(
-    days: DataFrame, label: str, start: str, later: Callable[[str, int], Column], looks_back: Mapping[str, Sequence[int]]
+    days: DataFrame,
+    label: str,
+    start: str,
+    later: Callable[[str, int], Column],
+    looks_back: Mapping[str, Sequence[int]],
 ) -> DataFrame:
     """Sum requests by period, and add for each name in `looks_back` those of the periods so many steps earlier.
 
@@ -119,7 +123,8 @@ def weekly_trend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 def demand_by_hour_of_week(fact: DataFrame) -> DataFrame:
     """Spread each agency's requests over all 168 wall-clock hours of the week, from Sunday 00:00."""
     hour_of_week = (weekday_number(day_of("created_at")) * 24 + F.hour("created_at")).alias("hour")
-    hours = fill_gaps(_count_requests(dashboard(fact), "agency", hour_of_week), ["agency"], "hour", F.lit(0), F.lit(167))
+    busy_hours = _count_requests(dashboard(fact), "agency", hour_of_week)
+    hours = fill_gaps(busy_hours, ["agency"], "hour", F.lit(0), F.lit(167))
     return hours.select(
         "agency",
         F.floor(F.col("hour") / 24).alias("weekday_number"),
@@ -144,7 +149,8 @@ def spike_days(fact: DataFrame, baseline_days: int = 28, deviations: int = 3, fe
         {"total": total, "excess": requests * baseline_days - total, "spread": squares * baseline_days - total * total}
     )
     excess = F.col("excess")
-    is_spike = (F.col("requests") >= fewest_requests) & (excess > 0) & (excess * excess > F.col("spread") * deviations**2)
+    stands_out = (excess > 0) & (excess * excess > F.col("spread") * deviations**2)
+    is_spike = stands_out & (F.col("requests") >= fewest_requests)
     return scored.where(is_spike).select(
         *days.columns,
         (F.col("total").cast("double") / baseline_days).alias("baseline_mean"),

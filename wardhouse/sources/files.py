@@ -1,12 +1,17 @@
-"""The few file operations that Spark's readers and writers lack, on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach, and rules for sizing, listing and scanning the files of a table."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardhouse.session import session_defaults, task_slots
 
+_FEWEST_FILE_ROWS = 5_000
+_FEWEST_FILES = 24
+_LARGE_FILE_BYTES = 512 * 1024
+
 
 class StoragePath:
     """A file or folder, addressed as Spark addresses it."""
@@ -31,6 +36,10 @@ class StoragePath:
         """Tell whether anything is stored here."""
         return self.file_system.exists(self.hadoop_path)
 
+    def make_folder(self) -> None:
+        """Create the folder, unless it exists."""
+        self.file_system.mkdirs(self.hadoop_path)
+
     def has_match(self, pattern: str) -> bool:
         """Tell whether a glob pattern matches anything in this folder."""
         return bool(self.file_system.globStatus((self / pattern).hadoop_path))
@@ -67,8 +76,33 @@ def any_folder(column: str, values: Iterable[object]) -> str:
     return f"{column}={{{','.join(map(str, values))}}}"
 
 
+def even_file_rows(partition_rows: Collection[int], most: int) -> int:
+    """Choose a file size that cuts a large partition into files no larger than an average partition.
+
+    A write with few partitions is cut up too, so that reading it back is not left to a single task.
+    """
+    return min(most, max(_FEWEST_FILE_ROWS, sum(partition_rows) // max(len(partition_rows), _FEWEST_FILES)))
+
+
+def large_files_apart(scan: DataFrame) -> DataFrame:
+    """Scan the large and the small files of a table separately.
+
+    Spark fills its tasks with files in order of size. Among many small days, that would give all the files of a
+    large day to the first task.
+    """
+    is_large = F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
+    return scan.where(is_large).select(*scan.columns).union(scan.where(~is_large).select(*scan.columns))
+
+
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
     """List a table's folders in one task per core. Spark's default of one task per folder is mostly overhead."""
     with session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(spark)}):
         yield
+
+
+@contextmanager
+def spread_small_files(spark: SparkSession) -> Iterator[None]:
+    """Keep a write of few bytes on all cores. Spark would use one task, but here the cost is in the many files."""
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield

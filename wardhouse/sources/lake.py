@@ -1,5 +1,6 @@
 """The raw lake: source records as gzip JSON lines, in one folder per day named `created_date=<day>`."""
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -9,8 +10,17 @@ from pyspark.sql import functions as F
 from wardhouse.days import DayRange
 from wardhouse.operators.records import parse_records
 from wardhouse.schemas import RAW_COLUMNS
-from wardhouse.session import empty_frame, session_defaults
-from wardhouse.sources.files import StoragePath, any_folder, batched_listing
+from wardhouse.session import empty_frame, local_frame, task_slots
+from wardhouse.sources.files import (
+    StoragePath,
+    any_folder,
+    batched_listing,
+    even_file_rows,
+    large_files_apart,
+    spread_small_files,
+)
+
+LARGEST_FILE_ROWS = 500_000
 
 _FOLDER = "created_date"
 _STORED = f"value string, {_FOLDER} date"
@@ -32,14 +42,26 @@ class Lake:
         """Return the folder of a day."""
         return F.concat(F.lit(f"{self.root}/{_FOLDER}="), day.cast("string"))
 
-    def publish(self, lines: DataFrame) -> None:
-        """Store rows of `folder_day` and `line`. Each day among them is replaced whole, and no other is touched."""
-        # Gzip files cannot be split when read, so Spark is asked to spread a large day over many. A day costs a
-        # file however small it is, so small days are worth spreading over all cores too.
-        balanced = lines.select("line", F.col("folder_day").alias(_FOLDER)).hint("rebalance", _FOLDER)
-        with session_defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(_FOLDER).text(self.root, compression="gzip", lineSep="\n")
+    def publish(self, lines: DataFrame) -> dict[date, int]:
+        """Store rows of `folder_day` and `line`, and return how many each day has.
+
+        Each day among them is replaced whole, and no other is touched.
+        """
+        sizes = dict(lines.groupBy("folder_day").count().collect())
+        file_rows = even_file_rows(sizes.values(), LARGEST_FILE_ROWS)
+        tasks = max(task_slots(self.spark), sum(sizes.values()) // LARGEST_FILE_ROWS)
+        # A gzip file cannot be split when it is read, so a large day is dealt out over many. Copies of one line are
+        # all dealt alike; rebalancing and the limit on a file's records divide those.
+        files = [(day, math.ceil(rows / file_rows)) for day, rows in sizes.items()]
+        dealt = (
+            lines.join(F.broadcast(local_frame(self.spark, files, "folder_day date, files bigint")), "folder_day")
+            .select("line", F.col("folder_day").alias(_FOLDER), F.pmod(F.hash("line"), "files").alias("file"))
+            .hint("rebalance", tasks, _FOLDER, "file")
+        )
+        writer = dealt.drop("file").write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=2 * file_rows)
+        with spread_small_files(self.spark):
+            writer.mode("overwrite").partitionBy(_FOLDER).text(self.root, compression="gzip", lineSep="\n")
+        return sizes
 
     def lines(self, days: Iterable[date] | None = None) -> DataFrame:
         """Return `folder_day` and `line` for some days or for all."""
@@ -48,7 +70,7 @@ class Lake:
             return self._named(empty_frame(self.spark, _STORED))
         with batched_listing(self.spark):
             reader = self.spark.read.schema(_STORED).option("basePath", self.root)
-            return self._named(reader.text(f"{self.root}/{folders}", lineSep="\n"))
+            return self._named(large_files_apart(reader.text(f"{self.root}/{folders}", lineSep="\n")))
 
     def records(self, days: Iterable[date] | None = None, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
         """Return `folder_day` and some fields, as text, of every readable line."""
@@ -56,6 +78,7 @@ class Lake:
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """Return a stream of `folder_day` and `line` that takes in each file as it appears, however old it is."""
+        StoragePath(self.spark, self.root).make_folder()
         # A day that is published again loses its old files, which a restarted stream must not wait for.
         reader = self.spark.readStream.schema(_STORED).options(maxFileAge="36500d", ignoreMissingFiles="true")
         if files_per_batch:

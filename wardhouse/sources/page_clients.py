@@ -21,8 +21,7 @@ from wardhouse.functions.parsing import read_time
 from wardhouse.operators.records import day_slice
 from wardhouse.operators.running import rows_before, with_running
 from wardhouse.schemas import KEY
-from wardhouse.session import task_slots
-from wardhouse.sources.files import StoragePath
+from wardhouse.sources.files import StoragePath, spread_small_files
 from wardhouse.sources.paged import PAGE_SIZE, SourceBusyError
 from wardhouse.sources.scratch import checkpoint
 
@@ -118,5 +117,6 @@ def store_pages(raw: DataFrame, days: DayRange, folder: str, block_size: int = P
     numbered = with_running(records, ["day"], ["created_at", "keyless", KEY, "arrival"], offset=rows_before())
     block = F.format_string("%s_%012d", F.col("day").cast("string"), F.floor(F.col("offset") / block_size))
     blocks = numbered.select("offset", "record", block.alias("block"))
-    blocks.repartition(task_slots(raw.sparkSession), "block").write.partitionBy("block").parquet(folder)
+    with spread_small_files(raw.sparkSession):
+        blocks.repartition("block").write.partitionBy("block").parquet(folder)
     return StoredPages(re.sub("^s3a:", "s3:", StoragePath(raw.sparkSession, folder).uri()), block_size)

@@ -9,7 +9,6 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardhouse.days import DayRange
 from wardhouse.session import local_frame, task_slots

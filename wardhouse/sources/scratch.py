@@ -45,7 +45,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, parent: StoragePath | None = None) -> None:
         self.spark = spark
         self._folder = (parent or StoragePath(spark, shared_folder(spark))) / f"wardhouse-{uuid4().hex}"
-        self._folder.file_system.mkdirs(self._folder.hadoop_path)
+        self._folder.make_folder()
 
     @property
     def folder(self) -> StoragePath:

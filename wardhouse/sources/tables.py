@@ -15,19 +15,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from wardhouse.operators.joins import broadcast_if_small, with_keys, without_keys
+from wardhouse.operators.joins import KeySet
 from wardhouse.operators.versions import not_outranked
 from wardhouse.schemas import extended
 from wardhouse.session import as_schema, empty_frame, task_slots
-from wardhouse.sources.files import StoragePath, any_folder, batched_listing
+from wardhouse.sources.files import StoragePath, any_folder, batched_listing, even_file_rows, large_files_apart
 from wardhouse.sources.scratch import Scratch
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition is cut into files of about the largest size, or of down to the smallest while cores are idle.
 LARGEST_FILE_ROWS = 2_000_000
-SMALLEST_FILE_ROWS = 50_000
 
 Dates = Collection[date | None]
 
@@ -87,7 +85,7 @@ class Table:
             return empty_frame(self.spark, schema)
         with batched_listing(self.spark):
             reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return reader.parquet(f"{self.path}/{folders}" if folders else self.path)
+            return large_files_apart(reader.parquet(f"{self.path}/{folders}" if folders else self.path))
 
 
 class RewritableTable(Table, ABC):
@@ -111,7 +109,8 @@ class RewritableTable(Table, ABC):
     def _rewrite(self, rows: DataFrame, partitions: Sequence[str | None] = ()) -> None:
         copy = Scratch(self.spark, self._copies())
         rows.write.parquet(str(copy.folder / "rows"))
-        (copy.folder / "plan.json").write_text(json.dumps({"schema": rows.schema.jsonValue(), "partitions": partitions}))
+        plan = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        (copy.folder / "plan.json").write_text(json.dumps(plan))
         (copy.folder / "READY").write_text("")
         self._finish(copy.folder)
         copy.remove()
@@ -189,22 +188,20 @@ class DatedTable(RewritableTable):
         for it, but that search reads only the key columns.
         """
         self.create()
-        stored = self.read_with_partition()
+        searched = stored = self.read_with_partition()
         with Scratch(self.spark) as scratch:
             incoming = scratch.store(self._dated(rows))
             if precedence:
-                keys = broadcast_if_small(incoming.select(*key))
-                stored_rivals = self._on_dates(stored, self._rows_per_date(with_keys(stored, keys)))
-                incoming = scratch.store(not_outranked(incoming, with_keys(stored_rivals, keys), key, precedence))
-            else:
-                stored_rivals = stored
-            keys = incoming.select(*key)
-            keys = broadcast_if_small(keys if withdrawn is None else keys.unionByName(withdrawn.select(*key)))
-            leaving = self._rows_per_date(with_keys(stored_rivals, keys))
+                contested = KeySet(incoming.select(*key))
+                searched = self._on_dates(stored, self._rows_per_date(contested.members(stored)))
+                incoming = scratch.store(not_outranked(incoming, contested.members(searched), key, precedence))
+            written = incoming.select(*key)
+            keys = KeySet(written if withdrawn is None else written.union(withdrawn.select(*key)))
+            leaving = self._rows_per_date(keys.members(searched))
             arriving = self._rows_per_date(incoming)
             dates = frozenset(leaving) | frozenset(arriving)
             if dates:
-                self.replace(without_keys(self._on_dates(stored, dates), keys).unionByName(incoming), dates)
+                self.replace(keys.others(self._on_dates(stored, dates)).unionByName(incoming), dates)
         return UpsertResult(sum(arriving.values()), sum(leaving.values()), dates)
 
     def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
@@ -221,11 +218,12 @@ class DatedTable(RewritableTable):
         """Cut the rows into even ranges, so that a huge date is shared by many tasks and its files do not overlap."""
         dated = self._dated(rows)
         sizes = self._rows_per_date(dated) if sizes is None else sizes
-        total = sum(sizes.values())
-        worthwhile_tasks = min(task_slots(self.spark), len(sizes) + total // SMALLEST_FILE_ROWS)
+        total, file_rows = sum(sizes.values()), even_file_rows(sizes.values(), LARGEST_FILE_ROWS)
+        worthwhile_tasks = min(task_slots(self.spark), len(sizes) + total // file_rows)
         tasks = max(1, worthwhile_tasks, math.ceil(total / LARGEST_FILE_ROWS))
         order = [self.partition, *self.sort_by]
-        return dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy(self.partition)
+        writer = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
+        return writer.partitionBy(self.partition).option("maxRecordsPerFile", file_rows * 3 // 2)
 
     def _write_no_rows(self, day: date | None, mode: str) -> None:
         folder = f"{self.path}/{self.partition}={day or NULL_PARTITION}"

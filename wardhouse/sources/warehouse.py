@@ -111,5 +111,6 @@ def publish_dashboard_view(spark: SparkSession, name: str, fact_path: str) -> No
     """Define the dashboard's view over a stored fact. It is kept as SQL, so each query sees the latest merge."""
     kind = "VIEW" if "." in name else "TEMPORARY VIEW"
     files = "parquet.`" + fact_path.replace("`", "``") + "`"
+    query = f"SELECT {', '.join(VIEW_COLUMNS)} FROM {files} WHERE {VIEW_CONDITION}"
     with batched_listing(spark):
-        spark.sql(f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(VIEW_COLUMNS)} FROM {files} WHERE {VIEW_CONDITION}")
+        spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")

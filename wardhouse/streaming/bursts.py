@@ -83,6 +83,7 @@ def _affected_stretches(arrived: DataFrame, runs: DataFrame, scratch: Scratch) -
     in_reach = (F.col("burst_end") >= F.col("since") - LONGEST_PAUSE) & (
         F.col("burst_start") <= F.col("until") + LONGEST_PAUSE
     )
-    neighbours = runs.join(broadcast_if_small(spans), _TOPIC).where(in_reach).select(*_TOPIC, "burst_start", "burst_end")
+    reached = runs.join(broadcast_if_small(spans), _TOPIC).where(in_reach)
+    neighbours = reached.select(*_TOPIC, "burst_start", "burst_end")
     widened = spans.union(neighbours).groupBy(*_TOPIC).agg(F.min("since").alias("since"), F.max("until").alias("until"))
     return broadcast_if_small(scratch.store(widened))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.parsing import read_instant
 from wardhouse.functions.times import day_of, resolution_hours, utc_date, utc_hour
 from wardhouse.operators.dashboard import HOURS, mean_hours, summed_measures, volume_measures
-from wardhouse.operators.joins import broadcast_if_small, with_keys
+from wardhouse.operators.joins import KeySet, broadcast_if_small
 from wardhouse.operators.versions import greatest_per_group, latest_versions
 from wardhouse.schemas import KEY
 from wardhouse.sources.queue import MessageQueue
@@ -23,7 +23,7 @@ SLIDE_HOURS = 6
 
 
 def feed_health(warehouse: Warehouse, queue: MessageQueue, listening: Listening = UNTIL_DRAINED) -> DataFrame:
-    """Count, by UTC hour of publication, deliveries and distinct, rejected and keyless messages, and the worst delay."""
+    """Count deliveries and distinct, rejected and keyless messages by UTC hour of publication, with the worst delay."""
     table = warehouse.table(
         "feed_health",
         "hour_start timestamp, deliveries bigint, messages bigint, rejected bigint, keyless bigint,"
@@ -49,7 +49,9 @@ def feed_health(warehouse: Warehouse, queue: MessageQueue, listening: Listening
     return table.read()
 
 
-def sliding_complaint_counts(warehouse: Warehouse, queue: MessageQueue, listening: Listening = UNTIL_DRAINED) -> DataFrame:
+def sliding_complaint_counts(
+    warehouse: Warehouse, queue: MessageQueue, listening: Listening = UNTIL_DRAINED
+) -> DataFrame:
     """Count distinct requests by borough and complaint type over 24 wall-clock hours, starting every six hours."""
     group = ["period_start", "borough", "complaint_type"]
     columns = "period_start timestamp_ntz, borough string, complaint_type string, requests bigint"
@@ -90,7 +92,9 @@ def agency_board(
     counted = BatchTable(
         spark, f"{progress}/counted", f"{KEY} string, number bigint, {grouped}, dated boolean, {HOURS} bigint"
     )
-    entries = BatchTable(spark, f"{progress}/entries", f"{grouped}, requests bigint, resolved bigint, total_hours bigint")
+    entries = BatchTable(
+        spark, f"{progress}/entries", f"{grouped}, requests bigint, resolved bigint, total_hours bigint"
+    )
 
     def measured(versions: DataFrame, sign: int) -> DataFrame:
         totals = versions.where("dated").groupBy(*group).agg(*volume_measures())
@@ -99,7 +103,7 @@ def agency_board(
     def update(touched: DataFrame, batch: Batch) -> None:
         counted.add_batch(batch.name, touched.withColumn("number", F.lit(batch.number).cast("long")))
         current = counted.read_batch(batch.name)
-        earlier = with_keys(counted.read_other_batches(batch.name), broadcast_if_small(current.select(KEY)))
+        earlier = KeySet(current.select(KEY)).members(counted.read_other_batches(batch.name))
         superseded = greatest_per_group(earlier, [KEY], ["number", *group, "dated", HOURS])
         entries.add_batch(batch.name, measured(current, 1).unionByName(measured(superseded, -1)))
         totals = entries.read().groupBy(*group).agg(*summed_measures())
