@@ -2,6 +2,7 @@
 
 import io
 import json
+import subprocess
 import sys
 from collections import Counter
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.errors import PythonException
 from tests.rows import request, source_rows, values
 from wardhouse.days import DayRange
 from wardhouse.sources import paged
-from wardhouse.sources.page_clients import HttpPages, store_pages
+from wardhouse.sources.page_clients import HttpPages, StoredPages, store_pages
 from wardhouse.sources.paged import PagedSource, Retries, SourceBusyError
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -126,6 +127,12 @@ def test_the_http_client_asks_for_one_page_of_one_day():
     assert "made-up-token" not in repr(client)
 
 
+def test_page_clients_reach_executors_that_lack_the_package(tmp_path):
+    task = cloudpickle.dumps((paged._fetch_pages, Retries(), HttpPages("https://source.invalid"), StoredPages("/")))
+    script = "import pickle, sys; sys.modules['wardhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize(
     ("answer", "error", "wait"),
     [

@@ -11,7 +11,7 @@ from tests.rows import FIRST, NOW, SECOND, THIRD, deliver, fact_rows, lake_lines
 from wardhouse.jobs.maintenance import compact_stream_staging
 from wardhouse.sources.queue import FolderQueue
 from wardhouse.sources.requests import TableSource
-from wardhouse.streaming import listening, monitors
+from wardhouse.streaming import listening, monitors, state
 from wardhouse.streaming.bursts import complaint_bursts
 from wardhouse.streaming.consumer import land_messages, run_session
 from wardhouse.streaming.incremental import follow_lake, follow_queue
@@ -150,7 +150,13 @@ def test_only_new_lake_files_are_loaded(spark, warehouse):
     assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "kept"), ("b", "new")]
 
 
-def test_feed_health_counts_deliveries_and_messages_apart(warehouse, run_with_replay):
+@pytest.fixture(params=[1, state.BATCHES_PER_FOLD], ids=["folded", "unfolded"])
+def journals(request, monkeypatch):
+    """Run a test with its journals folded at every batch, and again without."""
+    monkeypatch.setattr(state, "BATCHES_PER_FOLD", request.param)
+
+
+def test_feed_health_counts_deliveries_and_messages_apart(warehouse, run_with_replay, journals):
     late = message("a", stamp="2025-05-31T23:59:58Z")
     deliver(warehouse, (1, late), (2, b""))
     deliver(warehouse, (1, late), (2, b""), (3, b"{}"))
@@ -158,7 +164,7 @@ def test_feed_health_counts_deliveries_and_messages_apart(warehouse, run_with_re
     assert list(hour.values()) == [NOW, 6, 3, 1, 1, 2_000_000]
 
 
-def test_sliding_counts_follow_the_wall_clock(warehouse, run_with_replay):
+def test_sliding_counts_follow_the_wall_clock(warehouse, run_with_replay, journals):
     deliver(warehouse, (1, message("a", "2025-03-09T05:59:59")), (2, message("undated", None)))
     queue = deliver(warehouse, (3, message("a", "2025-03-09T02:30:00")), (4, message("b", "2025-03-09T06:00:00")))
     assert values(run_with_replay(monitors.sliding_complaint_counts, queue), "period_start", "borough", "requests") == [
@@ -170,7 +176,7 @@ def test_sliding_counts_follow_the_wall_clock(warehouse, run_with_replay):
     ]
 
 
-def test_the_board_moves_a_request_with_each_newer_version(warehouse, run_with_replay):
+def test_the_board_moves_a_request_with_each_newer_version(warehouse, run_with_replay, journals):
     closed = message("a", stamp=THIRD, status="Closed", closed_date="2025-01-15T13:00:00")
     deliver(warehouse, (1, message("a", status="Open")), (2, message("b", status="Open")), (3, message("c")))
     deliver(warehouse, (4, closed), (5, message("b", None, SECOND, status="Open")))
@@ -187,7 +193,7 @@ def test_a_notice_names_the_first_closing_message(spark, warehouse, run_with_rep
     assert values(notices, "unique_key", "message_id", "resolution_hours", "missed_due") == [("a", 2, 1, False)]
 
 
-def test_a_late_report_joins_two_bursts(warehouse, run_with_replay):
+def test_a_late_report_joins_two_bursts(warehouse, run_with_replay, journals):
     def reports(**times):
         topic = {"incident_zip": "00083", "complaint_type": "Noise"}
         return deliver(warehouse, *((0, message(key[0], f"2025-{time}:00", **topic)) for key, time in times.items()))

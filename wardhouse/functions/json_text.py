@@ -79,10 +79,10 @@ def repeats_a_name(text: Column) -> Column:
     return F.size(names) > F.size(F.array_distinct(names))
 
 
-def to_object(columns: Sequence[str]) -> Column:
-    """Write columns as one line of JSON, leaving out nulls and leaving non-ASCII text unescaped."""
+def to_object(columns: Sequence[str], with_nulls: bool = False) -> Column:
+    """Write columns as one line of JSON, by default without the null ones. Non-ASCII text is not escaped."""
     fields = [F.col("`" + name.replace("`", "``") + "`") for name in columns]
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": str(not with_nulls)})
 
 
 def with_fields(record: Column, fields: Mapping[str, Column]) -> Column:

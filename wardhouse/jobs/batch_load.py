@@ -120,6 +120,7 @@ def backfill(
 
 def rebuild_from_lake(warehouse: Warehouse, *, clock: datetime | None = None) -> LoadReport:
     """Load every day of the lake without calling the source. A day with an unreadable line fails the staging gate."""
+    warehouse.fact.create()
     lines_per_day = warehouse.lake.lines().groupBy("folder_day").count()
     return _load_from_lake(warehouse, dict(lines_per_day.collect()), read_clock(clock))
 
@@ -141,6 +142,8 @@ def _load_from_lake(warehouse: Warehouse, expected_rows: dict[date, int], now: d
     table.append(local_frame(warehouse.spark, [(now, *outcome) for outcome in report.days], table.schema))
     if report.failures:
         log.error("load failed: %s", report.describe_failures())
+    if report.skipped_days:
+        log.warning("skipped days: %s", ", ".join(map(str, report.skipped_days)))
     return report
 
 

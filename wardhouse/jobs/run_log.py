@@ -91,7 +91,7 @@ def republish_runs(lake: Lake, runs: DataFrame, staged: DataFrame) -> None:
     with_rows = runs.join(staged.select("run_id").distinct(), "run_id").withColumn("folder_day", run_day())
     last_runs = checkpoint(greatest_per_group(with_rows.dropna(subset="folder_day"), ["folder_day"], RUN_ORDER))
     rows = staged.join(broadcast_if_small(last_runs), "run_id")
-    lake.publish(rows.select("folder_day", to_object(RAW_COLUMNS).alias("line")))
+    lake.publish(rows.select("folder_day", to_object(RAW_COLUMNS, with_nulls=True).alias("line")))
 
 
 def _mergeable_rows(judged: DataFrame, staged: DataFrame) -> DataFrame:

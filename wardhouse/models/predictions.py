@@ -92,7 +92,7 @@ def predict_resolution_hours(fact: DataFrame, split_day: date) -> DataFrame:
     The model aims at the median of the logarithm of the hours, so closures that lie decades off do no harm.
     """
     earlier, later = _split(fact.where("closed_at >= created_at"), split_day)
-    model = AdditiveModel.fit(earlier, F.log1p(resolution_hours()), lambda value: F.percentile_approx(value, 0.5, 1000))
+    model = AdditiveModel.fit(earlier, F.log1p(resolution_hours()), _median)
     return model.score(later).select(
         KEY, resolution_hours().alias("actual_hours"), F.expm1("estimate").alias("predicted_hours")
     )
@@ -109,6 +109,11 @@ def predict_missed_deadlines(fact: DataFrame, split_day: date, report_day: date)
     return model.score(later).select(KEY, missed.alias("missed"), F.col("estimate").alias("miss_probability"))
 
 
+def _median(value: Column) -> Column:
+    """Take the median to two decimals. Spark keeps a count per distinct value, of which that leaves a few thousand."""
+    return F.median(F.rint(value * 100)) / 100
+
+
 def _split(requests: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     is_earlier = F.col("created_at") < midnight(day)
     return requests.where(is_earlier), requests.where(~is_earlier)

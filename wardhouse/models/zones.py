@@ -16,8 +16,10 @@ from wardhouse.schemas import KEY
 from wardhouse.session import empty_frame
 from wardhouse.sources.scratch import checkpoint
 
-# Refinement ends when no centre is further than this many degrees from the mean of its zone.
-TOLERANCE = 0.0002
+# Refinement ends when no centre is further than so many degrees from the mean of its zone, and moving them all
+# there would take no more than a small share off the total squared distance.
+TOLERANCE = 0.0005
+LEAST_GAIN = 0.001
 
 _RANDOM_STARTS = 15
 _SUMMARY_PASSES = 50
@@ -58,19 +60,25 @@ def _weighted_means() -> list[Column]:
 
 def _refine(spots: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
     """Run Lloyd's algorithm on all spots. While zones are missing, the worst served spot starts a new one."""
+    measures = [
+        F.array(*_weighted_means()).alias("mean"),
+        F.count("*").alias("spots"),
+        F.sum("weight").alias("requests"),
+        F.sum(F.col("weight") * F.col("distance")).alias("cost"),
+        F.max(F.struct("distance", *SPOT)).alias("worst"),
+    ]
     while True:
-        assigned = _with_nearest(spots, centres).groupBy("zone")
-        worst_served = F.max(F.struct("distance", *SPOT)).alias("worst")
-        measures = [F.array(*_weighted_means()).alias("mean"), F.count("*").alias("spots"), worst_served]
-        summaries = sorted(assigned.agg(*measures).collect())
-        means = np.array([summary.mean for summary in summaries])
-        spare = [summary.worst for summary in summaries if summary.spots > 1 and summary.worst.distance > 0]
-        if len(summaries) < zones and spare:
-            centres = np.vstack([centres[[summary.zone for summary in summaries]], max(spare)[1:]])
-        elif len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() <= TOLERANCE:
-            return centres
-        else:
+        found = sorted(_with_nearest(spots, centres).groupBy("zone").agg(*measures).collect())
+        centres, means = centres[[zone.zone for zone in found]], np.array([zone.mean for zone in found])
+        spare = [zone.worst for zone in found if zone.spots > 1 and zone.worst.distance > 0]
+        moves = np.linalg.norm(means - centres, axis=1).round(12)
+        gain = moves**2 @ [zone.requests for zone in found]
+        if len(found) < zones and spare:
+            centres = np.vstack([centres, max(spare)[1:]])
+        elif moves.max() > TOLERANCE or gain > LEAST_GAIN * sum(zone.cost for zone in found):
             centres = means
+        else:
+            return centres
 
 
 def _summarize(spots: DataFrame) -> tuple[np.ndarray, np.ndarray]:

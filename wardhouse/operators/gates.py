@@ -55,7 +55,7 @@ def preview_warehouse_check(fact: DataFrame, staged: DataFrame, loads: DataFrame
     """Judge the fact as it would stand if each load alone were merged. `loads` gives each load its `run_day`.
 
     No merge is carried out. The fact's counts are corrected by what each load adds and replaces, so the work is
-    the same for one load as for a thousand.
+    the same for one load as for a thousand. The correction is exact as long as no staged key is in the fact twice.
     """
     versions = latest_versions(to_typed(staged, keep=[load]), [load], ["created_at", _LOAD_DAY])
     replaced = fact.select(KEY, F.struct(_LOAD_DAY, F.col("created_at").isNull().alias("undated")).alias("old"))

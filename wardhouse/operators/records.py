@@ -21,8 +21,8 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_records(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add `readable`, which tells whether the text is one JSON object, and the object's `fields` as text columns.
 
-    An absent or null field is null, a string gives its content and any other value its JSON text. All fields of
-    an unreadable text are null.
+    An absent or null field is null, a string gives its content and any other value its JSON text as Spark writes
+    it: whole numbers keep their digits, while `1.50` becomes `1.5`. All fields of an unreadable text are null.
     """
     record = F.col("_record")
     parsed = with_computed_once(rows, "_record", parse_object(text, fields))

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,7 +49,7 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return a frame with the given columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)))
+    return spark.range(0).select(F.lit(None).cast(as_schema(schema).toNullable()).alias("row")).select("row.*")
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

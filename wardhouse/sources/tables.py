@@ -8,9 +8,11 @@ import json
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
@@ -97,10 +99,14 @@ class RewritableTable(Table, ABC):
 
     def create(self) -> None:
         """Make the table ready for use: finish a rewrite that was stopped, or create the table if it is absent."""
+        self.recover()
+        super().create()
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped while it was being published, if there is one."""
         for copy in self._copies().children():
             if (copy / "READY").exists():
                 self._finish(copy)
-        super().create()
 
     @abstractmethod
     def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
@@ -166,7 +172,7 @@ class DatedTable(RewritableTable):
     def append(self, rows: DataFrame) -> None:
         """Add rows. Adding none records the declared columns, in a file without rows."""
         if rows.isEmpty():
-            self._write_no_rows(None, "append")
+            self._write_no_rows([None], "append")
         else:
             super().append(rows)
 
@@ -200,8 +206,12 @@ class DatedTable(RewritableTable):
             leaving = self._rows_per_date(keys.members(searched))
             arriving = self._rows_per_date(incoming)
             dates = frozenset(leaving) | frozenset(arriving)
-            if dates:
-                self.replace(keys.others(self._on_dates(stored, dates)).unionByName(incoming), dates)
+            neighbours = self._on_dates(stored, dates)
+            if leaving or not neighbours.isEmpty():
+                self.replace(keys.others(neighbours).unionByName(incoming), dates)
+            elif dates:
+                # Only new dates, as on an ordinary daily load: there is no stored row to protect with a copy.
+                self._publish(incoming, [])
         return UpsertResult(sum(arriving.values()), sum(leaving.values()), dates)
 
     def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
@@ -209,7 +219,7 @@ class DatedTable(RewritableTable):
         sizes = self._rows_per_date(self._dated(rows))
         self._writer(rows, sizes).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # A dynamic overwrite passes over a date that gets no rows, which would leave a moved key in both places.
-        for emptied in dates - sizes.keys():
+        if emptied := dates - sizes.keys():
             self._write_no_rows(emptied, "overwrite")
         if self.on_replace:
             self.on_replace(rows, dates | sizes.keys())
@@ -225,9 +235,17 @@ class DatedTable(RewritableTable):
         writer = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
         return writer.partitionBy(self.partition).option("maxRecordsPerFile", file_rows * 3 // 2)
 
-    def _write_no_rows(self, day: date | None, mode: str) -> None:
-        folder = f"{self.path}/{self.partition}={day or NULL_PARTITION}"
-        empty_frame(self.spark, self.schema).write.mode(mode).parquet(folder)
+    def _write_no_rows(self, dates: Dates, mode: str) -> None:
+        """Give each date a file without rows. That takes a tiny job per date, so they run side by side."""
+        nothing = empty_frame(self.spark, self.schema)
+
+        def write(day: date | None) -> None:
+            nothing.write.mode(mode).parquet(f"{self.path}/{self.partition}={day or NULL_PARTITION}")
+
+        with ThreadPoolExecutor() as threads:
+            jobs = [threads.submit(inheritable_thread_target(self.spark)(write), day) for day in dates]
+        for job in jobs:
+            job.result()
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return self._declared(rows).withColumn(self.partition, self.date_of)

@@ -14,10 +14,10 @@ from wardhouse.operators.joins import broadcast_if_small, join_group_values
 from wardhouse.schemas import KEY
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.scratch import Scratch
-from wardhouse.sources.tables import BatchTable
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.listening import UNTIL_DRAINED, Batch, Listening, listen
 from wardhouse.streaming.messages import typed_messages
+from wardhouse.streaming.state import Journal
 
 LONGEST_PAUSE = timedelta(minutes=60)
 FEWEST_REQUESTS = 2
@@ -33,21 +33,21 @@ def complaint_bursts(warehouse: Warehouse, queue: MessageQueue, listening: Liste
     Runs of a single request are stored too, because a late report may yet extend them or join two into one.
     """
     progress = warehouse.progress_path("complaint_bursts")
-    reports = BatchTable(warehouse.spark, f"{progress}/reports", _REPORT)
+    reports = Journal(warehouse.spark, f"{progress}/reports", _REPORT, lambda noted: noted.distinct())
     run_key = [*_TOPIC, "burst_start"]
     runs = warehouse.monthly_table("complaint_bursts", _RUN, day_of("burst_start"), run_key)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        reports.add_batch(batch.name, arrived.distinct())
+        new_reports = reports.note(batch, arrived.distinct())
         with Scratch(warehouse.spark) as scratch:
             stored = runs.read()
-            stretches = _affected_stretches(reports.read_batch(batch.name), stored, scratch)
+            stretches = broadcast_if_small(scratch.store(_affected_stretches(new_reports, stored)))
             outdated = stored.join(stretches, _TOPIC).where("burst_start BETWEEN since AND until")
-            affected = reports.read().join(stretches, _TOPIC).where("created_at BETWEEN since AND until")
+            affected = reports.entries().join(stretches, _TOPIC).where("created_at BETWEEN since AND until")
             runs.upsert(find_runs(affected, scratch), run_key, withdrawn=outdated)
 
-    runs.create()
-    listen(typed_messages(queue.subscribe()).select(*reports.schema.names).dropna(), update, progress, listening)
+    runs.recover()
+    listen(typed_messages(queue.subscribe()).select(KEY, *_TOPIC, "created_at").dropna(), update, progress, listening)
     return runs.read().where(F.col("requests") >= FEWEST_REQUESTS)
 
 
@@ -75,15 +75,19 @@ def find_runs(reports: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _affected_stretches(arrived: DataFrame, runs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Return for each topic the time span of its new reports, widened to cover the stored runs within their reach."""
-    spans = scratch.store(
-        arrived.groupBy(*_TOPIC).agg(F.min("created_at").alias("since"), F.max("created_at").alias("until"))
-    )
-    in_reach = (F.col("burst_end") >= F.col("since") - LONGEST_PAUSE) & (
-        F.col("burst_start") <= F.col("until") + LONGEST_PAUSE
+def _affected_stretches(arrived: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return for each topic the time span of its new reports, widened to cover the stored runs within their reach.
+
+    A topic has less than one run per hour, so however busy it is, it cannot skew this join.
+    """
+    spans = arrived.groupBy(*_TOPIC).agg(F.min("created_at").alias("since"), F.max("created_at").alias("until"))
+    not_before = F.col("burst_end") >= F.col("since") - LONGEST_PAUSE
+    not_after = F.col("burst_start") <= F.col("until") + LONGEST_PAUSE
+    return (
+        spans.join(runs, _TOPIC, "left")
+        .groupBy(*_TOPIC)
+        .agg(
+            F.min(F.least("since", F.when(not_before, F.col("burst_start")))).alias("since"),
+            F.max(F.greatest("until", F.when(not_after, F.col("burst_end")))).alias("until"),
+        )
     )
-    reached = runs.join(broadcast_if_small(spans), _TOPIC).where(in_reach)
-    neighbours = reached.select(*_TOPIC, "burst_start", "burst_end")
-    widened = spans.union(neighbours).groupBy(*_TOPIC).agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    return broadcast_if_small(scratch.store(widened))

@@ -8,44 +8,53 @@ from pyspark.sql import functions as F
 from wardhouse.functions.parsing import read_instant
 from wardhouse.functions.times import day_of, resolution_hours, utc_date, utc_hour
 from wardhouse.operators.dashboard import HOURS, mean_hours, summed_measures, volume_measures
-from wardhouse.operators.joins import KeySet, broadcast_if_small
+from wardhouse.operators.joins import KeySet, broadcast_if_small, with_keys
 from wardhouse.operators.versions import greatest_per_group, latest_versions
 from wardhouse.schemas import KEY
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.scratch import Scratch
-from wardhouse.sources.tables import BatchTable
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.listening import UNTIL_DRAINED, Batch, Listening, listen
 from wardhouse.streaming.messages import SENT_AT, decode, typed_messages
+from wardhouse.streaming.state import Journal, first_sightings
 
-PERIOD_HOURS = 24
-SLIDE_HOURS = 6
+PERIOD = "24 hours"
+SLIDE = "6 hours"
+
+_BOARD_COUNTS = "agency string, status string, requests bigint, resolved bigint"
+_COUNTED_VERSION = f"{KEY} string, number bigint, agency string, status string, dated boolean, {HOURS} bigint"
 
 
 def feed_health(warehouse: Warehouse, queue: MessageQueue, listening: Listening = UNTIL_DRAINED) -> DataFrame:
     """Count deliveries and distinct, rejected and keyless messages by UTC hour of publication, with the worst delay."""
-    table = warehouse.table(
-        "feed_health",
-        "hour_start timestamp, deliveries bigint, messages bigint, rejected bigint, keyless bigint,"
-        " max_delay_micros bigint",
-    )
-    deliveries = queue.subscribe()
-    delay = F.unix_micros("published_at") - F.unix_micros(read_instant(F.col(SENT_AT)))
-    messages = (
-        decode(deliveries)
-        .select("message_id", "published_at", "readable", F.col(KEY).isNull().alias("no_key"), delay.alias("delay"))
-        .dropDuplicates(["message_id"])
-    )
-    # A stream cannot count distinct values, so each message comes once with its id and once per delivery without.
-    both = messages.unionByName(deliveries.select("published_at"), allowMissingColumns=True)
-    hours = both.groupBy(utc_hour("published_at").alias("hour_start")).agg(
-        F.count_if(F.col("message_id").isNull()).alias("deliveries"),
-        F.count("message_id").alias("messages"),
-        F.count_if(~F.col("readable")).alias("rejected"),
-        F.count_if(F.col("readable") & F.col("no_key")).alias("keyless"),
-        F.max("delay").alias("max_delay_micros"),
-    )
-    listen(hours, lambda rows, _: table.overwrite(rows), warehouse.progress_path("feed_health"), listening, "complete")
+    counts = ["deliveries", "messages", "rejected", "keyless"]
+    columns = f"hour_start timestamp, {', '.join(f'{name} bigint' for name in counts)}, max_delay_micros bigint"
+    table, progress = warehouse.table("feed_health", columns), warehouse.progress_path("feed_health")
+
+    def totals(hours: DataFrame) -> DataFrame:
+        worst_delay = F.max("max_delay_micros").alias("max_delay_micros")
+        return hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts), worst_delay)
+
+    journal = Journal(warehouse.spark, f"{progress}/hours", columns, totals)
+
+    def update(sightings: DataFrame, batch: Batch) -> None:
+        additions = sightings.groupBy("hour_start").agg(
+            F.sum(F.when(F.col("message_id").isNull(), F.col("copies"))).alias("deliveries"),
+            F.count("message_id").alias("messages"),
+            F.count_if(~F.col("readable")).alias("rejected"),
+            F.count_if(F.col("readable") & F.col("no_key")).alias("keyless"),
+            F.max("delay").alias("max_delay_micros"),
+        )
+        journal.note(batch, additions)
+        table.overwrite(totals(journal.entries()))
+
+    deliveries, hour = queue.subscribe(), utc_hour("published_at").alias("hour_start")
+    delay = (F.unix_micros("published_at") - F.unix_micros(read_instant(F.col(SENT_AT)))).alias("delay")
+    messages = decode(deliveries).select(hour, "message_id", "readable", F.col(KEY).isNull().alias("no_key"), delay)
+    # A delivery comes once as its message, which is new only once, and once as a tally that is new in every batch.
+    tallies = deliveries.select(hour, F.current_timestamp().alias("batch_time"))
+    both = messages.unionByName(tallies, allowMissingColumns=True)
+    listen(first_sightings(both), update, progress, listening, "update")
     return table.read()
 
 
@@ -56,24 +65,20 @@ def sliding_complaint_counts(
     group = ["period_start", "borough", "complaint_type"]
     columns = "period_start timestamp_ntz, borough string, complaint_type string, requests bigint"
     table = warehouse.monthly_table("sliding_complaint_counts", columns, day_of("period_start"), group)
-
-    # Spark's own windows follow the session's time zone; these follow the wall clock.
-    hour = F.hour("created_at")
-    midnight = day_of("created_at").cast("timestamp_ntz")
-    starts = [
-        midnight + F.make_dt_interval(hours=hour - hour % SLIDE_HOURS - earlier)
-        for earlier in range(0, PERIOD_HOURS, SLIDE_HOURS)
-    ]
-    counts = (
-        typed_messages(queue.subscribe())
-        .where(F.col("created_at").isNotNull())
-        .select(F.explode(F.array(*starts)).alias("period_start"), "borough", "complaint_type", KEY)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("requests"))
-    )
     progress = warehouse.progress_path("sliding_complaint_counts")
-    listen(counts, lambda changed, _: table.upsert(changed, group), progress, listening, "update")
+
+    def totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*group).agg(F.sum("requests").alias("requests"))
+
+    journal = Journal(warehouse.spark, f"{progress}/counts", columns, totals)
+
+    def update(new_requests: DataFrame, batch: Batch) -> None:
+        changed = journal.note(batch, totals(new_requests.withColumn("requests", F.lit(1))))
+        table.upsert(totals(with_keys(journal.entries(), changed.select(*group))), group)
+
+    period = F.window("created_at", PERIOD, SLIDE)
+    in_periods = typed_messages(queue.subscribe()).withColumn("period_start", period["start"]).select(*group, KEY)
+    listen(first_sightings(in_periods), update, progress, listening, "update")
     return table.read()
 
 
@@ -87,27 +92,26 @@ def agency_board(
     """
     spark, progress = warehouse.spark, warehouse.progress_path("agency_board")
     group = ["agency", "status"]
-    grouped = "agency string, status string"
-    board = warehouse.table("agency_board", f"{grouped}, requests bigint, resolved bigint, mean_hours double")
-    counted = BatchTable(
-        spark, f"{progress}/counted", f"{KEY} string, number bigint, {grouped}, dated boolean, {HOURS} bigint"
-    )
-    entries = BatchTable(
-        spark, f"{progress}/entries", f"{grouped}, requests bigint, resolved bigint, total_hours bigint"
-    )
+    board = warehouse.table("agency_board", f"{_BOARD_COUNTS}, mean_hours double")
+
+    def last_counted(versions: DataFrame) -> DataFrame:
+        return greatest_per_group(versions, [KEY], ["number", *group, "dated", HOURS])
+
+    def totals(figures: DataFrame) -> DataFrame:
+        return figures.groupBy(*group).agg(*summed_measures()).where("requests > 0")
 
     def measured(versions: DataFrame, sign: int) -> DataFrame:
-        totals = versions.where("dated").groupBy(*group).agg(*volume_measures())
-        return totals.withColumns({name: F.col(name) * sign for name in totals.columns if name not in group})
+        figures = versions.where("dated").groupBy(*group).agg(*volume_measures())
+        return figures.withColumns({name: F.col(name) * sign for name in figures.columns if name not in group})
+
+    counted = Journal(spark, f"{progress}/counted", _COUNTED_VERSION, last_counted)
+    changes = Journal(spark, f"{progress}/changes", f"{_BOARD_COUNTS}, total_hours bigint", totals)
 
     def update(touched: DataFrame, batch: Batch) -> None:
-        counted.add_batch(batch.name, touched.withColumn("number", F.lit(batch.number).cast("long")))
-        current = counted.read_batch(batch.name)
-        earlier = KeySet(current.select(KEY)).members(counted.read_other_batches(batch.name))
-        superseded = greatest_per_group(earlier, [KEY], ["number", *group, "dated", HOURS])
-        entries.add_batch(batch.name, measured(current, 1).unionByName(measured(superseded, -1)))
-        totals = entries.read().groupBy(*group).agg(*summed_measures())
-        board.overwrite(totals.where("requests > 0").select("*", mean_hours()))
+        current = counted.note(batch, touched.withColumn("number", F.lit(batch.number).cast("long")))
+        superseded = last_counted(KeySet(current.select(KEY)).members(counted.before(batch)))
+        changes.note(batch, measured(current, 1).unionByName(measured(superseded, -1)))
+        board.overwrite(totals(changes.entries()).select("*", mean_hours()))
 
     versions = latest_versions(typed_messages(queue.subscribe(), clock), needed=["created_at", "closed_at", *group])
     slim = versions.select(KEY, *group, F.col("created_at").isNotNull().alias("dated"), resolution_hours().alias(HOURS))
