@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,23 +34,44 @@ OPEN_PLANS = [
     resolution.approx_resolution_quantiles,
 ]
 
+pytestmark = pytest.mark.parametrize("kind", ["given", "awkward", "empty"])
 
-@pytest.fixture(scope="module", params=["given", "awkward", "empty"])
-def snapshot(request, spark, data_root, tmp_path_factory):
-    if request.param == "given":
-        return data_root / "sf0.001"
-    return write_snapshot(tmp_path_factory.mktemp(request.param), 400 if request.param == "awkward" else 0)
+
+@pytest.fixture(scope="module")
+def snapshots(spark, data_root, tmp_path_factory):
+    return {
+        "given": data_root / "sf0.001",
+        "awkward": write_snapshot(tmp_path_factory.mktemp("awkward"), 400),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), 0),
+    }
+
+
+@pytest.fixture
+def snapshot(snapshots, kind):
+    return snapshots[kind]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, snapshots):
+    """Start all selected plans ahead of their tests, several at a time: on small tables one leaves most cores idle."""
+
+    def run(plan, kind):
+        return plan(spark.newSession(), str(snapshots[kind])).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    threads = ThreadPoolExecutor(5)
+    yield {(case["plan"], case["kind"]): threads.submit(run, **case) for case in selected}
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("plan", STATED_PLANS)
-def test_a_plan_gives_what_its_statement_gives(spark, snapshot, plan):
-    assert_same_tables(plan(spark, str(snapshot)).toArrow(), run_sql(STATED_PLANS[plan], snapshot))
+def test_a_plan_gives_what_its_statement_gives(runs, snapshot, plan, kind):
+    assert_same_tables(runs[plan, kind].result(), run_sql(STATED_PLANS[plan], snapshot))
 
 
 @pytest.mark.parametrize("plan", OPEN_PLANS)
-def test_a_plan_without_statement_has_rows_if_its_input_has(spark, snapshot, plan):
-    has_input = pq.read_metadata(snapshot / "fact_requests.parquet").num_rows > 0
-    assert (plan(spark, str(snapshot)).toArrow().num_rows > 0) == has_input
+def test_a_plan_without_statement_has_rows_if_its_input_has(runs, plan, kind):
+    assert (runs[plan, kind].result().num_rows == 0) == (kind == "empty")
 
 
 def test_published_messages_hold_exactly_the_source_records(spark, snapshot):

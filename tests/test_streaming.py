@@ -19,6 +19,14 @@ from wardhouse.streaming.listening import Listening, listen
 from wardhouse.streaming.messages import publish_newest
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few state partitions, each of which costs several files per micro-batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def fail_after_batch(monkeypatch):
     """Make a stream fail once, after it has written a micro-batch and before it has saved its progress."""
