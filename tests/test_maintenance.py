@@ -21,6 +21,13 @@ def test_an_upgrade_adds_the_column_once_and_rewrites_nothing(spark, warehouse):
     assert values(warehouse.fact.read(), "unique_key", "ingestion_source") == [("a", None)]
 
 
+def test_an_import_that_was_cut_short_can_be_repeated(spark, warehouse):
+    exported = fact_rows(spark, request("a"), request("b", None))
+    for rows in (exported.where("unique_key = 'a'"), exported):
+        maintenance.import_fact(warehouse, rows)
+    assert_same_frames(warehouse.fact.read(), exported)
+
+
 def test_reorganizing_joins_small_files_and_keeps_every_row(spark, warehouse):
     requests = [request("a"), request("b", borough="X"), request("c", None)]
     for one in requests:

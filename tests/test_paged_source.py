@@ -115,8 +115,9 @@ def http_client(answer, seen):
 
 def test_the_http_client_asks_for_one_page_of_one_day():
     seen = []
-    client = http_client('[{"city": "Zoë", "at": {"x": 1}}]', seen)
-    assert client.fetch(date(2024, 12, 31), 50, 100) == ['{"city": "Zoë", "at": {"x": 1}}']
+    record = '{"city": "Zoë", "at": {"x": 1}, "note": "cut \\ud83d"}'
+    client = http_client(f"[{record}]", seen)
+    assert client.fetch(date(2024, 12, 31), 50, 100) == [record]
     assert dict(parse_qsl(urlsplit(seen[0].full_url).query)) == {
         "$where": "created_date >= '2024-12-31T00:00:00.000' AND created_date < '2025-01-01T00:00:00.000'",
         "$order": "created_date ASC, unique_key ASC",

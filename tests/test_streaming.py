@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import FIRST, NOW, SECOND, THIRD, deliver, fact_rows, lake_lines, message, request, source_rows, values
+from wardhouse.jobs.extract import extract
 from wardhouse.jobs.maintenance import compact_stream_staging
 from wardhouse.sources.queue import FolderQueue
 from wardhouse.sources.requests import TableSource
@@ -158,6 +159,15 @@ def test_only_new_lake_files_are_loaded(spark, warehouse):
     assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "kept"), ("b", "new")]
 
 
+def test_a_watch_that_starts_on_an_empty_lake_sees_its_first_day(spark, warehouse):
+    source = TableSource(source_rows(spark, request("a")))
+    publisher = threading.Timer(2, extract, [source, warehouse.lake, "2025-01-15"])
+    publisher.start()
+    follow_lake(warehouse, Listening(live=True, time_limit=8, interval=0.2))
+    publisher.join()
+    assert values(warehouse.fact.read(), "unique_key", "created_at") == [("a", "2025-01-15 10:00:00")]
+
+
 @pytest.fixture(params=[1, state.BATCHES_PER_FOLD], ids=["folded", "unfolded"])
 def journals(request, monkeypatch):
     """Run a test with its journals folded at every batch, and again without."""

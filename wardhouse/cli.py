@@ -17,7 +17,7 @@ from wardhouse.jobs.run_log import work_off_runs
 from wardhouse.models import board_effects, forecast, predictions, themes, zones
 from wardhouse.operators.records import to_typed
 from wardhouse.reports import backlog, history, merge_audits, places, quality, resolution, volume
-from wardhouse.schemas import BATCH, DATASET_ID, STREAMING
+from wardhouse.schemas import BATCH, DATASET_ID, FACT, STREAMING
 from wardhouse.session import build_session
 from wardhouse.sources.page_clients import HttpPages
 from wardhouse.sources.paged import PagedSource
@@ -42,6 +42,10 @@ def _feeds(house: Warehouse) -> dict[str, DataFrame]:
     return {BATCH: house.daily_staging.read(), STREAMING: house.stream_staging.read()}
 
 
+def _versions(house: Warehouse) -> DataFrame:
+    return history.all_versions(house.fact.read(), _feeds(house).values())
+
+
 def _days_from(day: date, first: int, last: int) -> DayRange:
     return DayRange(day + timedelta(days=first), day + timedelta(days=last))
 
@@ -72,15 +76,21 @@ REPORTS: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "distinct-spots": lambda house, _: places.distinct_spots(house.fact.read()),
     "chronic-spots": lambda house, _: places.chronic_spots(house.fact.read()),
     "transitions": lambda house, _: history.status_transitions(to_typed(house.stream_staging.read())),
+    "history": lambda house, _: history.status_periods(_versions(house)),
+    "handoffs": lambda house, _: history.handoffs(_versions(house)),
+    "as-of": lambda house, day: history.known_as_of(_versions(house), [day]),
     "lake-gate": lambda house, _: quality.judge_lake_days(house.lake.lines()),
     "schema-drift": lambda house, _: quality.schema_drift(house.lake.lines()),
     "cast-failures": lambda house, _: quality.cast_failures(_feeds(house)),
     "profile": lambda house, _: quality.column_profile(house.fact.read()),
     "gaps": lambda house, day: quality.unloaded_stretches(house.fact.read(), _days_from(day, -365, -1)),
     "load-days": lambda house, _: quality.load_day_findings(house.fact.read()),
+    "spellings": lambda house, _: quality.spelling_variants(house.fact.read()),
+    "closures": lambda house, _: quality.closure_findings(house.fact.read()),
     "load-log": lambda house, _: batch_load.load_log(house).read().orderBy("loaded_at", "day", ascending=False),
     "row-accounts": lambda house, _: merge_audits.row_accounts(_feeds(house), house.fact.read()),
     "stale-overwrites": lambda house, _: merge_audits.stale_overwrites(house.stream_staging.read(), house.fact.read()),
+    "changes": lambda house, _: merge_audits.change_feed(house.daily_staging.read(), house.fact.read()),
     "zones": lambda house, _: zones.service_zones(house.fact.read()),
     "board-effects": lambda house, _: board_effects.board_effects(house.fact.read()),
     "themes": lambda house, _: themes.resolution_themes(house.fact.read()),
@@ -196,6 +206,11 @@ def _monitor(house: Warehouse, options: Options) -> DataFrame:
     return MONITORS[options.name](house, _queue(house, options), _listening(options))
 
 
+def _import(house: Warehouse, options: Options) -> None:
+    """Store the rows of an exported fact table, with or without its origin column."""
+    maintenance.import_fact(house, house.spark.read.schema(FACT).parquet(options.export))
+
+
 def _upgrade(house: Warehouse, _: Options) -> None:
     """Add the columns that an older fact table lacks."""
     log.info("added columns: %s", maintenance.upgrade_fact(house))
@@ -282,6 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("follow-queue", _follow_queue, queue, listening)
     add("follow-lake", _follow_lake, listening)
     add("monitor", _monitor, queue, listening).add_argument("name", choices=MONITORS)
+    add("import", _import).add_argument("export", help="the fact's rows, as Parquet")
     add("upgrade", _upgrade)
     add("reorganize", _reorganize)
     add("summarize", _summarize)

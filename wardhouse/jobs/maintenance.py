@@ -26,6 +26,15 @@ def upgrade_fact(warehouse: Warehouse) -> list[str]:
     return missing
 
 
+def import_fact(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Store finished fact rows, such as another warehouse's export, unchanged. Importing them again adds nothing."""
+    warehouse.fact.create()
+    if warehouse.fact.read().isEmpty() and not warehouse.summary.exists():
+        warehouse.fact.append(rows)
+    else:
+        warehouse.fact.upsert(rows, [KEY])
+
+
 def reorganize_fact(warehouse: Warehouse) -> None:
     """Rewrite the whole fact by creation day, in clustered files of even size."""
     warehouse.fact.create()

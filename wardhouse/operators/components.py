@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import broadcast_if_small
+from wardhouse.operators.joins import broadcast_if_small, never_broadcast
 from wardhouse.session import task_slots
 from wardhouse.sources.scratch import checkpoint
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     # A node has at most one label per task, so neither this aggregate nor the join back to it can be skewed.
     nodes = checkpoint(labels.groupBy("node").agg(F.min("label").alias("least")))
-    shared = labels.join(nodes, "node").where(F.col("label") != F.col("least"))
+    shared = labels.join(never_broadcast(nodes), "node").where(F.col("label") != F.col("least"))
     merged = checkpoint(connected_components(shared.select("label", "least", "place").toDF("src", "dst", "place")))
     return nodes.join(broadcast_if_small(merged.toDF("least", "component")), "least", "left").select(
         "node", F.coalesce("component", "least").alias("component")

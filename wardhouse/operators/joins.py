@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 # The most that any join of this library broadcasts, as the size of the rows in memory.
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A group is hot if it holds more than one row in this many, so there are always fewer hot groups than this.
 HOT_GROUP_LIMIT = 10_000
@@ -35,9 +35,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a frame for a shuffled join. Spark judges size by compressed input, and can be off twentyfold."""
+    return rows.hint("merge")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it measures small enough. A larger one is left to a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    """Mark a frame for broadcast if it measures small enough, and otherwise for a shuffled join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else never_broadcast(rows)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -77,16 +82,17 @@ class KeySet:
     """Stored keys that are looked up in a far larger table, by broadcast if they measure small enough."""
 
     def __init__(self, keys: DataFrame) -> None:
+        self.keys = keys
         self.is_small = fits_broadcast(keys)
-        self.keys = F.broadcast(keys) if self.is_small else keys
+        self.join_side = F.broadcast(keys) if self.is_small else never_broadcast(keys)
 
     def members(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have one of the keys."""
-        return with_keys(rows if self.is_small else likely_with_keys(rows, self.keys), self.keys)
+        return with_keys(rows if self.is_small else likely_with_keys(rows, self.keys), self.join_side)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have none of the keys."""
-        return without_keys(rows, self.keys)
+        return without_keys(rows, self.join_side)
 
 
 def join_group_values(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
@@ -98,5 +104,5 @@ def join_group_values(rows: DataFrame, groups: DataFrame, on: str, size: str) ->
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), on, "left")
     is_hot = F.col(size) * HOT_GROUP_LIMIT > groups.agg(F.sum(size)).first()[0]
-    hot = broadcast_if_small(groups.where(is_hot))
-    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(groups.where(~is_hot), on, "left"))
+    hot, cold = broadcast_if_small(groups.where(is_hot)), never_broadcast(groups.where(~is_hot))
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(cold, on, "left"))

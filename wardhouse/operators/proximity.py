@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardhouse.functions.geo import EARTH_RADIUS_METRES, unit_vector
 from wardhouse.functions.times import floor_div
 from wardhouse.operators.components import connected_components
-from wardhouse.operators.joins import join_group_values
+from wardhouse.operators.joins import join_group_values, never_broadcast
 from wardhouse.sources.scratch import checkpoint
 
 # Two cells are compared spot by spot only if that takes no more comparisons than this.
@@ -58,7 +58,7 @@ def cluster_points(points: DataFrame, metres: float, micros: int) -> DataFrame:
     components = connected_components(_links(cells, spots, micros))
 
     members = checkpoint(
-        cells.join(components, F.col("key") == F.col("node"), "left").select(
+        cells.join(never_broadcast(components), F.col("key") == F.col("node"), "left").select(
             "cell", "points", F.col("first.time").alias("start"), F.coalesce("component", "key").alias("cluster")
         )
     )
@@ -114,7 +114,7 @@ def _neighbours(cells: DataFrame) -> DataFrame:
     residents = cells.select(whole.alias("b"), "cell.kind", "cell.slot", *home_block)
     once = (F.col("a.cell.slot") < F.col("b.cell.slot")) | (F.col("a.key") < F.col("b.key"))
     return (
-        askers.join(residents, ["kind", "slot", *_AXES])
+        askers.join(never_broadcast(residents), ["kind", "slot", *_AXES])
         .where(once)
         .select(F.col("a.key").alias("src"), F.col("b.key").alias("dst"), F.col("a.cell").alias("place"), "a", "b")
     )
@@ -147,7 +147,7 @@ def _links(cells: DataFrame, spots: DataFrame, micros: int) -> DataFrame:
             break
         crowded = unsettled.where(F.col("verdict") == "crowded")
         involved = crowded.select(F.explode(F.array("a.cell", "b.cell")).alias("involved")).distinct()
-        spots = checkpoint(spots.join(involved, _cell(bits) == F.col("involved"), "left_semi"))
+        spots = checkpoint(spots.join(never_broadcast(involved), _cell(bits) == F.col("involved"), "left_semi"))
         pairs = _split(crowded, checkpoint(_cells(spots, bits - _SPLIT_BITS)))
     return reduce(DataFrame.unionByName, found)
 
@@ -156,7 +156,7 @@ def _compared(pairs: DataFrame, spots: DataFrame, bits: int, micros: int) -> Dat
     """Keep a pair of cells once for each pair of its spots that is linked."""
 
     def spots_as(name: str) -> DataFrame:
-        return spots.select(F.struct(_cell(bits).alias("cell"), "first", "last", *_AXES).alias(name))
+        return never_broadcast(spots.select(F.struct(_cell(bits).alias("cell"), "first", "last", *_AXES).alias(name)))
 
     return (
         pairs.join(spots_as("p"), F.col("a.cell") == F.col("p.cell"))
@@ -173,5 +173,5 @@ def _split(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     split = pairs.select("src", "dst", "place", F.col("a.cell").alias("a_parent"), F.col("b.cell").alias("b_parent"))
     for side in ("a", "b"):
         whole = F.struct(*parts.columns).alias(side)
-        split = split.join(parts.select(whole, parent.alias(f"{side}_parent")), f"{side}_parent")
+        split = split.join(never_broadcast(parts.select(whole, parent.alias(f"{side}_parent"))), f"{side}_parent")
     return split.select("src", "dst", "place", "a", "b")

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from wardhouse.operators.records import to_typed
 from wardhouse.plans import sql
 from wardhouse.plans.snapshot import SERVED_DAYS, read_fact, read_feeds, read_table, restore
 from wardhouse.reports import history, merge_audits, quality
-from wardhouse.schemas import ATTRIBUTES, FACT, PARSED_COLUMNS, TYPED_COLUMNS
+from wardhouse.schemas import ATTRIBUTES, FACT, PARSED_COLUMNS
 
 EXPECTED_DAYS = DayRange(date(2024, 1, 1), date(2025, 12, 31))
 AS_OF_DAYS = tuple(date(2025, 12, day) for day in (1, 8, 15, 22, 29))
@@ -165,6 +164,39 @@ FROM fact_requests GROUP BY ALL
 """
 
 
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a category over several rows of every report."""
+    return quality.spelling_variants(read_fact(spark, data_dir))
+
+
+CATEGORY_SPELLING_VARIANTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, {name} AS spelling, count(*) AS requests,
+           first({name}) OVER (PARTITION BY lower(nfc_normalize(trim({name}, ' '))) ORDER BY count(*) DESC, {name})
+               AS usual_spelling
+    FROM fact_requests GROUP BY {name} QUALIFY spelling <> usual_spelling
+    """
+    for name in quality.CATEGORIES
+)
+
+
+def closure_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, by agency, the requests whose closing time is implausible or disagrees with their status."""
+    return quality.closure_findings(read_fact(spark, data_dir))
+
+
+CLOSURE_CONSISTENCY_AUDIT_SQL = f"""
+SELECT agency,
+       CASE WHEN closed_at < created_at THEN 'closed_before_created'
+            WHEN closed_at::DATE > timezone('UTC', etl_extracted_at)::DATE + 1 THEN 'closed_in_future'
+            WHEN lower(trim(status, ' ')) = 'closed' AND closed_at IS NULL THEN 'closed_without_time'
+            WHEN lower(trim(status, ' ')) <> 'closed' AND closed_at IS NOT NULL THEN 'open_with_time'
+            ELSE 'ok' END AS finding,
+       count(*) AS requests, sum({sql.HOURS})::BIGINT AS total_hours
+FROM fact_requests GROUP BY ALL
+"""
+
+
 def source_fact_reconciliation(spark: SparkSession, data_dir: str, served: DayRange = SERVED_DAYS) -> DataFrame:
     """Compare the source with the fact to find missing, withdrawn and outdated requests."""
     return merge_audits.reconcile(read_table(spark, data_dir, "api_requests"), read_fact(spark, data_dir), served)
@@ -224,8 +256,7 @@ FROM (
 
 
 def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = map(to_typed, read_feeds(spark, data_dir).values())
-    return reduce(DataFrame.unionByName, staged, read_fact(spark, data_dir).select(*TYPED_COLUMNS))
+    return history.all_versions(read_fact(spark, data_dir), read_feeds(spark, data_dir).values())
 
 
 _ALL_VERSIONS = f"""(

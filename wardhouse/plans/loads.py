@@ -204,8 +204,7 @@ FACT_ADD_INGESTION_SOURCE_SQL = f"SELECT * FROM {sql.merged('legacy_fact', 'stre
 def fact_partitioned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by creation day, clustered by the dashboard's filters, and list the stored days."""
     warehouse = restore(spark, data_dir)
-    warehouse.fact.create()
-    warehouse.fact.append(read_fact(spark, data_dir))
+    maintenance.import_fact(warehouse, read_fact(spark, data_dir))
     return maintenance.describe_stored_days(warehouse)
 
 

@@ -13,6 +13,7 @@ from wardhouse.plans import sql
 from wardhouse.plans.snapshot import CLOCK, MICRO_BATCHES, enqueue, read_fact, read_table, restore, restore_queue
 from wardhouse.reports.resolution import agency_complaint_speed
 from wardhouse.schemas import BATCH, RAW_PAYLOAD
+from wardhouse.session import on_all_cores
 from wardhouse.sources.queue import FolderQueue
 from wardhouse.streaming import monitors
 from wardhouse.streaming.bursts import complaint_bursts
@@ -27,7 +28,7 @@ _MESSAGES = sql.typed(sql.DECODED, "message_id", "published_at")
 def publish_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source record as a message, and read the messages back from the queue."""
     queue = FolderQueue(spark, restore(spark, data_dir).path("queue"))
-    source_rows = read_table(spark, data_dir, "api_requests")
+    source_rows = on_all_cores(read_table(spark, data_dir, "api_requests"))
     publish_records(queue, source_rows.select(to_object(source_rows.columns).alias("record")), clock=CLOCK)
 
     fields = [*RAW_PAYLOAD, "incident_address", "source_dataset_id", SENT_AT]

@@ -1,20 +1,27 @@
 """The history that the fact overwrites, rebuilt from typed versions. A version without a key or stamp has no part."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import HOUR, instant
+from wardhouse.operators.records import to_typed
 from wardhouse.operators.running import greatest_before, rows_before, with_running
 from wardhouse.operators.versions import latest_versions
-from wardhouse.schemas import KEY, STAMP
+from wardhouse.schemas import KEY, STAMP, TYPED_COLUMNS
 from wardhouse.sources.scratch import checkpoint
 
 _END_OF_TIME = 2**63 - 1
 
 
+def all_versions(fact: DataFrame, raw_feeds: Iterable[DataFrame]) -> DataFrame:
+    """Gather the versions that are still to be had: the fact's rows and those of some staged feeds."""
+    return reduce(DataFrame.unionByName, map(to_typed, raw_feeds), fact.select(*TYPED_COLUMNS))
+
+
 def _state() -> Column:
     """Describe a version. The stamp comes first, so the greatest of the earlier ones is the one just before."""
     return F.struct("micros", "status", "agency")

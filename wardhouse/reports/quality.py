@@ -10,16 +10,18 @@ from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZT
 from wardhouse.days import DayRange
 from wardhouse.functions.json_text import KINDS, field_kinds, outline
 from wardhouse.functions.parsing import read_as
-from wardhouse.functions.times import day_of, wall_micros
+from wardhouse.functions.times import day_of, resolution_hours, utc_date, wall_micros
 from wardhouse.operators.calendar import CALENDAR_DAYS
 from wardhouse.operators.gates import check_staging
 from wardhouse.operators.records import parse_records
 from wardhouse.operators.series import most_frequent
-from wardhouse.schemas import KEY, PARSED_COLUMNS, STREAMING
+from wardhouse.schemas import CLUSTER_COLUMNS, KEY, PARSED_COLUMNS, STAMP, STREAMING
 from wardhouse.session import local_frame
 from wardhouse.sources.lake import parse_lines
 from wardhouse.sources.scratch import checkpoint
 
+CATEGORIES = (*CLUSTER_COLUMNS, "descriptor", "location_type", "city", "community_board")
+
 _LOAD_DAY = "source_partition_date"
 
 
@@ -158,3 +160,31 @@ def load_day_findings(fact: DataFrame, calendar_days: DayRange = CALENDAR_DAYS)
     return fact.groupBy("ingestion_source", finding.alias("finding")).agg(
         F.count("*").alias("row_count"), F.min(load_day).alias("first_load_day"), F.max(load_day).alias("last_load_day")
     )
+
+
+def spelling_variants(fact: DataFrame) -> DataFrame:
+    """List the values of each category that differ from a commoner one only in case, padding or Unicode form."""
+    values = fact.unpivot([], list(CATEGORIES), "column_name", "spelling")
+    spellings = values.groupBy("column_name", "spelling").agg(F.count("*").alias("requests"))
+    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("requests"), "spelling"))
+    return spellings.withColumn("usual_spelling", usual).where("spelling != usual_spelling")
+
+
+def closure_findings(fact: DataFrame) -> DataFrame:
+    """Count each agency's requests by what is wrong with their closure, with the hours they add to its mean.
+
+    A closure lies in the future if it is dated more than a day after its row was extracted, which no time zone
+    can explain.
+    """
+    closed, said_closed = F.col("closed_at"), F.lower(F.trim("status")) == "closed"
+    finding = (
+        F.when(closed < F.col("created_at"), "closed_before_created")
+        .when(F.datediff(day_of("closed_at"), utc_date(STAMP)) > 1, "closed_in_future")
+        .when(said_closed & closed.isNull(), "closed_without_time")
+        .when(~said_closed & closed.isNotNull(), "open_with_time")
+        .otherwise("ok")
+    )
+    return fact.groupBy("agency", finding.alias("finding")).agg(
+        F.count("*").alias("requests"), F.sum(resolution_hours()).alias("total_hours")
+    )

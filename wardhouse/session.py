@@ -42,6 +42,12 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a table that has too few files to keep the cluster busy. A large one is not shuffled."""
+    slots = task_slots(scan.sparkSession)
+    return scan.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else scan
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema as an object or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

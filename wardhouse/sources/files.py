@@ -40,14 +40,14 @@ class StoragePath:
         """Create the folder, unless it exists."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def has_match(self, pattern: str) -> bool:
-        """Tell whether a glob pattern matches anything in this folder."""
-        return bool(self.file_system.globStatus((self / pattern).hadoop_path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """List the entries of a folder that match a glob pattern. A folder that does not exist has none."""
+        return [entry.getPath().getName() for entry in self.file_system.globStatus((self / pattern).hadoop_path) or []]
 
-    def children(self) -> list["StoragePath"]:
-        """List a folder; one that does not exist is empty."""
-        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
-        return [self / entry.getPath().getName() for entry in entries]
+    def partitions(self, column: str, values: Iterable[object] | None = None) -> list[str]:
+        """Return the partition folders that exist for some values of a column, or for any."""
+        pattern = "*" if values is None else "{" + ",".join(map(str, values)) + "}"
+        return [f"{self}/{name}" for name in self.names(f"{column}={pattern}")]
 
     def read_text(self) -> str:
         """Return the content of a small file."""
@@ -71,11 +71,6 @@ class StoragePath:
             raise OSError(f"could not rename {self} to {target}")
 
 
-def any_folder(column: str, values: Iterable[object]) -> str:
-    """Return a glob pattern for the partition folders of some values, so that no others are even listed."""
-    return f"{column}={{{','.join(map(str, values))}}}"
-
-
 def even_file_rows(partition_rows: Collection[int], most: int) -> int:
     """Choose a file size that cuts a large partition into files no larger than an average partition.
 
@@ -91,7 +86,7 @@ def large_files_apart(scan: DataFrame) -> DataFrame:
     large day to the first task.
     """
     is_large = F.col("_metadata.file_size") >= _LARGE_FILE_BYTES
-    return scan.where(is_large).select(*scan.columns).union(scan.where(~is_large).select(*scan.columns))
+    return scan.where(is_large).select("*").union(scan.where(~is_large).select("*"))
 
 
 @contextmanager

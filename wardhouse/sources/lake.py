@@ -11,14 +11,7 @@ from wardhouse.days import DayRange
 from wardhouse.operators.records import parse_records
 from wardhouse.schemas import RAW_COLUMNS
 from wardhouse.session import empty_frame, local_frame, task_slots
-from wardhouse.sources.files import (
-    StoragePath,
-    any_folder,
-    batched_listing,
-    even_file_rows,
-    large_files_apart,
-    spread_small_files,
-)
+from wardhouse.sources.files import StoragePath, batched_listing, even_file_rows, large_files_apart, spread_small_files
 
 LARGEST_FILE_ROWS = 500_000
 
@@ -65,12 +58,12 @@ class Lake:
 
     def lines(self, days: Iterable[date] | None = None) -> DataFrame:
         """Return `folder_day` and `line` for some days or for all."""
-        folders = any_folder(_FOLDER, ["*"] if days is None else days)
-        if not StoragePath(self.spark, self.root).has_match(folders):
+        folders = StoragePath(self.spark, self.root).partitions(_FOLDER, days)
+        if not folders:
             return self._named(empty_frame(self.spark, _STORED))
         with batched_listing(self.spark):
             reader = self.spark.read.schema(_STORED).option("basePath", self.root)
-            return self._named(large_files_apart(reader.text(f"{self.root}/{folders}", lineSep="\n")))
+            return self._named(large_files_apart(reader.text(folders, lineSep="\n")))
 
     def records(self, days: Iterable[date] | None = None, fields: Sequence[str] = RAW_COLUMNS) -> DataFrame:
         """Return `folder_day` and some fields, as text, of every readable line."""
@@ -84,7 +77,7 @@ class Lake:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         with batched_listing(self.spark):
-            return self._named(reader.option("basePath", self.root).text(f"{self.root}/{_FOLDER}=*", lineSep="\n"))
+            return self._named(reader.text(self.root, lineSep="\n"))
 
     def write_manifest(self, days: DayRange, manifest: DataFrame) -> None:
         """Store the manifest of an extract beside its days, in place of that of an earlier run of the same range."""

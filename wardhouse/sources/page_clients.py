@@ -28,6 +28,9 @@ from wardhouse.sources.scratch import checkpoint
 # The HTTP statuses after which a request is worth repeating.
 BUSY_STATUSES = (429, 500, 502, 503, 504)
 
+# The header in which the endpoint expects an application's token.
+TOKEN_HEADER = "X-App-Token"
+
 
 @dataclass(frozen=True)
 class HttpPages:
@@ -51,7 +54,7 @@ class HttpPages:
         query = urlencode({f"${name}": value for name, value in clauses.items()})
         request = Request(f"{self.url}?{query}", headers={"Accept": "application/json"})
         if self.token:
-            request.add_unredirected_header("X-App-Token", self.token)
+            request.add_unredirected_header(TOKEN_HEADER, self.token)
         try:
             with self.open_url(request, timeout=self.timeout) as response:
                 records = json.load(response)
@@ -64,7 +67,8 @@ class HttpPages:
             raise SourceBusyError(f"no whole answer: {error}") from error
         if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
             raise ValueError(f"{self.url} did not answer with an array of records")
-        return [json.dumps(record, ensure_ascii=False) for record in records]
+        # Half of a surrogate pair, as left by a text cut inside an emoji, is no UTF-8 and has to stay escaped.
+        return [json.dumps(record, ensure_ascii=False).encode(errors="backslashreplace").decode() for record in records]
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from wardhouse.operators.joins import KeySet
 from wardhouse.operators.versions import not_outranked
 from wardhouse.schemas import extended
 from wardhouse.session import as_schema, empty_frame, task_slots
-from wardhouse.sources.files import StoragePath, any_folder, batched_listing, even_file_rows, large_files_apart
+from wardhouse.sources.files import StoragePath, batched_listing, even_file_rows, large_files_apart
 from wardhouse.sources.scratch import Scratch
 
 # Spark's folder name for a null partition value.
@@ -56,7 +56,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether the table has been created."""
-        return StoragePath(self.spark, self.path).exists()
+        return self._root().exists()
 
     def create(self) -> None:
         """Create the table with its declared columns, unless it exists."""
@@ -76,18 +76,22 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names)
+        return rows.selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).write
 
-    def _load(self, schema: StructType, folders: str | None = None) -> DataFrame:
-        root = StoragePath(self.spark, self.path)
-        if not (root.has_match(folders) if folders else root.exists()):
+    def _root(self) -> StoragePath:
+        return StoragePath(self.spark, self.path)
+
+    def _load(self, schema: StructType, folders: Sequence[str] | None = None) -> DataFrame:
+        """Read the whole table, or only some of its folders, without even listing the others."""
+        if folders is None:
+            folders = [self.path] if self.exists() else []
+        if not folders:
             return empty_frame(self.spark, schema)
         with batched_listing(self.spark):
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            return large_files_apart(reader.parquet(f"{self.path}/{folders}" if folders else self.path))
+            return large_files_apart(self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders))
 
 
 class RewritableTable(Table, ABC):
@@ -104,9 +108,10 @@ class RewritableTable(Table, ABC):
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it was being published, if there is one."""
-        for copy in self._copies().children():
-            if (copy / "READY").exists():
-                self._finish(copy)
+        copies = self._copies()
+        for name in copies.names():
+            if (copies / name / "READY").exists():
+                self._finish(copies / name)
 
     @abstractmethod
     def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
@@ -161,8 +166,10 @@ class DatedTable(RewritableTable):
 
     def read_with_partition(self, dates: Dates | None = None) -> DataFrame:
         """Like `read`, with the date that each row is stored under as a last column."""
-        folders = None if dates is None else any_folder(self.partition, (day or NULL_PARTITION for day in dates))
-        return self._load(extended(self.schema, **{self.partition: DateType()}), folders)
+        schema = extended(self.schema, **{self.partition: DateType()})
+        if dates is None:
+            return self._load(schema)
+        return self._load(schema, self._root().partitions(self.partition, (day or NULL_PARTITION for day in dates)))
 
     def stored_columns(self) -> list[str]:
         """Return the columns that the table's files have between them, which may lag behind the declared ones."""
@@ -271,7 +278,7 @@ class BatchTable(RewritableTable):
 
     def read_batch(self, name: str) -> DataFrame:
         """Return the rows of one batch."""
-        return self._declared(self._load(self.schema, any_folder(self.BATCH, [name])))
+        return self._declared(self._load(self.schema, self._root().partitions(self.BATCH, [name])))
 
     def read_other_batches(self, name: str) -> DataFrame:
         """Return the rows of all batches but one, so that a replay does not take its first attempt for history."""
