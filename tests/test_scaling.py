@@ -73,6 +73,14 @@ def test_the_key_filter_keeps_every_match_and_little_else(spark, monkeypatch):
     assert len(kept) < 1300
 
 
+def test_a_key_search_hands_its_range_to_the_scan(spark, capsys):
+    with Scratch(spark) as scratch:
+        table = scratch.store(local_frame(spark, zip([None, "1", "5", "6", "7", "9"]), "key string"))
+        found = joins.KeySet(local_frame(spark, zip(["5", "7", None]), "key string")).members(table)
+        assert "GreaterThanOrEqual(key,5),LessThanOrEqual(key,7)" in plan_of(found, capsys)
+        assert values(found, "key") == [None, "5", "7"]
+
+
 def test_components_of_long_chains_and_a_hub(spark, monkeypatch):
     monkeypatch.setattr(components, "MOST_EDGES_PER_TASK", 300)
     nodes = [f"é{number}" for number in range(4000)]

@@ -29,10 +29,14 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
 
 
+def _fits(rows: DataFrame) -> Column:
+    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(row_bytes)) <= BROADCAST_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame against the broadcast limit. That reads it once, so pass one that is stored or cheap."""
-    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return rows.agg(_fits(rows)).first()[0]
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -79,15 +83,24 @@ def likely_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 class KeySet:
-    """Stored keys that are looked up in a far larger table, by broadcast if they measure small enough."""
+    """Stored keys that are looked up in a far larger table, by broadcast if they measure small enough.
+
+    The range of each text column goes down to the scan. Request ids grow over time, so a search for the keys of
+    one day can skip the files of most other days by their statistics.
+    """
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
-        self.is_small = fits_broadcast(keys)
+        texts = [field.name for field in keys.schema if field.dataType == StringType()]
+        limits = [F.array(F.try_validate_utf8(F.min(name)), F.try_validate_utf8(F.max(name))) for name in texts]
+        self.is_small, *ranges = keys.agg(_fits(keys), *limits).first()
+        self.ranges = {name: ends for name, ends in zip(texts, ranges, strict=True) if None not in ends}
         self.join_side = F.broadcast(keys) if self.is_small else never_broadcast(keys)
 
     def members(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have one of the keys."""
+        for name, ends in self.ranges.items():
+            rows = rows.where(F.col(name).between(*ends) | F.col(name).isNull())
         return with_keys(rows if self.is_small else likely_with_keys(rows, self.keys), self.join_side)
 
     def others(self, rows: DataFrame) -> DataFrame:
