@@ -67,6 +67,15 @@ def test_a_rerun_replaces_its_own_days_and_an_empty_day_erases_nothing(spark, wa
     assert "no records for 2025-01-16" in caplog.text
 
 
+def test_a_large_day_is_dealt_out_over_several_files_even_if_it_is_all_copies(spark, warehouse):
+    lines = spark.range(60_000).selectExpr(
+        "date_add(DATE '2025-01-15', int(id % 2)) AS folder_day", "if(id % 2 = 0, '{}', string(id)) AS line"
+    )
+    assert warehouse.lake.publish(lines) == {JAN_15: 30_000, JAN_16: 30_000}
+    assert min(len(warehouse.lake.lines([day]).inputFiles()) for day in (JAN_15, JAN_16)) >= 3
+    assert_same_frames(warehouse.lake.lines(), lines)
+
+
 def test_staging_is_replaced_and_keeps_the_time_of_day(spark, warehouse):
     assert stage_from_lake(warehouse) == StagingReport(0, 0)
     # The damaged lines are made up.

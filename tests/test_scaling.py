@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_frames
+from tests.compare import assert_same_frames, assert_same_tables, run_sql
 from tests.rows import values
+from tests.snapshots import write_snapshot
 from wardhouse.operators import components, joins, running
 from wardhouse.operators.running import greatest_before, least_before, rows_before, with_running
 from wardhouse.plans import audits, lake, loads, places, resolution, volume
@@ -43,6 +44,23 @@ def test_running_aggregates_equal_a_plain_window(skewed, monkeypatch, slice_rows
     assert_same_frames(with_running(skewed, ["group"], ["step", "id"], **results), expected)
 
 
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        (audits.request_status_history, audits.REQUEST_STATUS_HISTORY_SQL),
+        (lake.paged_source_read, lake.PAGED_SOURCE_READ_SQL),
+        (places.likely_duplicate_reports, places.LIKELY_DUPLICATE_REPORTS_SQL),
+        (places.recurrence_after_closure, places.RECURRENCE_AFTER_CLOSURE_SQL),
+    ],
+    ids=["history", "pages", "duplicates", "recurrence"],
+)
+def test_results_hold_when_groups_are_cut_into_tiny_slices(spark, tmp_path, monkeypatch, plan, statement):
+    monkeypatch.setattr(running, "SMALLEST_SLICE_ROWS", 3)
+    monkeypatch.setattr(running, "LARGEST_SLICE_ROWS", 3)
+    snapshot = write_snapshot(tmp_path, 400, seed=1)
+    assert_same_tables(plan(spark, str(snapshot)).toArrow(), run_sql(statement, snapshot))
+
+
 def test_hot_groups_are_cut_into_even_slices(skewed, monkeypatch):
     monkeypatch.setattr(running, "LARGEST_SLICE_ROWS", running.SMALLEST_SLICE_ROWS)
     order = ["step", "id"]

@@ -159,6 +159,16 @@ def test_only_new_lake_files_are_loaded(spark, warehouse):
     assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "kept"), ("b", "new")]
 
 
+def test_a_day_that_is_republished_during_a_stop_does_not_block_the_restart(spark, warehouse, fail_after_batch):
+    warehouse.lake.publish(lake_lines(spark, {date(2025, 1, 15): [request("a")]}))
+    fail_after_batch(0)
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        follow_lake(warehouse)
+    warehouse.lake.publish(lake_lines(spark, {date(2025, 1, 15): [request("a", stamp=SECOND, status="new")]}))
+    follow_lake(warehouse)
+    assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "new")]
+
+
 def test_a_watch_that_starts_on_an_empty_lake_sees_its_first_day(spark, warehouse):
     source = TableSource(source_rows(spark, request("a")))
     publisher = threading.Timer(2, extract, [source, warehouse.lake, "2025-01-15"])

@@ -95,10 +95,11 @@ def _cut_points(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     sample = rows.select(F.xxhash64(*group).alias("_group"), F.struct(*order).alias("cut")).sample(fraction, seed=0)
     numbered = sample.withColumn("number", F.row_number().over(Window.partitionBy("_group").orderBy("cut")))
     chosen = numbered.where(F.col("number") % round(slice_rows * fraction) == 0).limit(MOST_CUTS)
-    cuts = chosen.groupBy("_group").agg(F.sort_array(F.collect_list("cut")).alias("_cuts")).toArrow()
-    if not cuts.num_rows:
+    cuts = chosen.groupBy("_group").agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+    fixed = cuts.toArrow()
+    if not fixed.num_rows:
         return None, 0
-    return spark.createDataFrame(cuts), max(map(len, cuts["_cuts"]))
+    return spark.createDataFrame(fixed, cuts.schema), max(map(len, fixed["_cuts"]))
 
 
 def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

@@ -27,9 +27,8 @@ _CALENDAR = f"""(
            printf('%dW%02d', isoyear(d), week(d)) AS dt_iso_weeknumber,
            count(DISTINCT yearweek(d)) OVER so_far AS dt_iso_week_id,
            round(dayofyear(d) / count(*) OVER in_year, 2) AS dt_pct_of_year,
-           radians(90 - 360 * dt_pct_of_year) AS dt_viz_pct_year_radians,
-           sin(radians(360 * dt_pct_of_year)) AS dt_viz_pct_x_pos,
-           cos(radians(360 * dt_pct_of_year)) AS dt_viz_pct_y_pos
+           pi() / 2 - 2 * pi() * dt_pct_of_year AS dt_viz_pct_year_radians,
+           cos(dt_viz_pct_year_radians) AS dt_viz_pct_x_pos, sin(dt_viz_pct_year_radians) AS dt_viz_pct_y_pos
     FROM {sql.days_between("2020-01-01", "2030-12-31", "d")}
     WINDOW in_year AS (PARTITION BY year(d)), in_month AS (PARTITION BY last_day(d)), so_far AS (ORDER BY d)
 )"""
