@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     worthwhile_tasks = min(task_slots(edges.sparkSession), size // FEWEST_EDGES_PER_TASK)
     tasks = max(1, worthwhile_tasks, math.ceil(size / MOST_EDGES_PER_TASK))
     shape = edges.toDF("node", "label", "place").schema.toNullable()
-    labels = checkpoint(edges.repartitionByRange(tasks, "place", "src", "dst").mapInArrow(_label_nodes, shape))
+    dealt = edges.coalesce(1) if tasks == 1 else edges.repartitionByRange(tasks, "place", "src", "dst")
+    labels = checkpoint(dealt.mapInArrow(_label_nodes, shape))
     if tasks == 1:
         return labels.select("node", F.col("label").alias("component"))
 
