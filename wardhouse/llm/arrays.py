@@ -1,5 +1,6 @@
 """Array steps that the Python tasks share: bounded slices of a batch, words, hashes and ragged ranges."""
 
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -56,8 +57,10 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tupl
         yield slice(first, end), texts[first:end].fill_null("").cast(pa.string())
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: str, most_rows: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Gather the rows of each value of an integer column that they are sorted by. A large group comes in parts."""
+def sorted_groups(
+    batches: Iterable[pa.RecordBatch], key: str, most_rows: int = sys.maxsize
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Gather the rows of each value of an integer column that they are sorted by, in parts of `most_rows` at most."""
 
     def fragments() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:

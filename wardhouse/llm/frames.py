@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import SLICE_BYTES, text_slices
+from wardhouse.operators.joins import join_group_values
 from wardhouse.session import session_defaults
 from wardhouse.sources.scratch import Scratch
 
@@ -37,9 +38,14 @@ def over_texts(
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
 
 
+def spare_name() -> str:
+    """Return a column name that no table has."""
+    return f"_{uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns that have their names."""
-    name = f"_{uuid4().hex}"
+    name = spare_name()
     widened = rows.withColumn(name, fields)
     return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)
 
@@ -48,3 +54,13 @@ def store(scratch: Scratch, rows: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, and let the executors drop the shuffle files that it was made from."""
     with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return scratch.store(rows)
+
+
+def join_groups(scratch: Scratch, rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
+    """Keep the rows that have a group, with its columns. Rows of hot groups, by their `size`, are not shuffled."""
+    return join_group_values(rows, store(scratch, groups), on, size).where(F.col(size).isNotNull())
+
+
+def uniform_draw(*values: Column | str) -> Column:
+    """Return a number from 0 up to 1 that looks random, and is the same for the same values."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2**53

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardhouse.llm.corpus import read_table
+from wardhouse.llm.corpus import is_held_out, read_table
 from wardhouse.llm.encoding import ID_TYPE, tokenizer_file
+from wardhouse.llm.html_text import extract_main_text
+from wardhouse.llm.jaccard.join import jaccard_components
+from wardhouse.llm.language import identify_language, train_language_model
+from wardhouse.llm.mixing import Recipe, taken_words
 from wardhouse.llm.packing import pack_documents, sequence_pieces
+from wardhouse.llm.quality_classifier import score_quality, train_quality_model
+from wardhouse.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from wardhouse.llm.token_blocks import read_documents, write_token_blocks
 from wardhouse.llm.token_counts import count_tokens
 from wardhouse.sources.scratch import Scratch
@@ -16,6 +22,9 @@ SEQUENCE_TOKENS = 2048
 BYTE_TOKENIZER, BYTE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, WORD_END_ID = "word_bpe_49k.json", 1
 
+# Sources weigh 1, 2, 3, 1, 2, 3 and so on in the order of their names.
+MIX = Recipe(weights=lambda sources: [1 + number % 3 for number in range(len(sources))], share=1.0, most_epochs=3)
+
 
 def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus as packed token ids, and list from the files each document's place, length and checksum."""
@@ -29,6 +38,75 @@ def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from the documents that are not held out, and name the language of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = identify_language(docs, train_language_model(docs.where(~is_held_out())))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", n_spans)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, sign(len(words))))]
+    ) AS shingles
+    FROM worded
+), postings AS MATERIALIZED (
+    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT one.doc_id AS src, other.doc_id AS dst
+    FROM postings one JOIN postings other USING (shingle)
+    GROUP BY src, dst, one.size, other.size
+    HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT doc_id, dst FROM reached JOIN links ON src = other
+)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
+FROM sets JOIN reached USING (doc_id)
+GROUP BY ALL
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality rules from the labels of the documents that are not held out, and judge every document."""
+    docs = read_table(spark, data_dir, "documents")
+    rules = learn_quality_rules(docs.where(~is_held_out()), read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return apply_quality_rules(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and say how many words the mix takes from each document."""
+    taken = taken_words(read_table(spark, data_dir, "documents"), MIX)
+    return taken.withColumn("first_shard", F.get("shards", 0)).drop("shards")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of the documents that are not held out, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs.where(~is_held_out()), read_table(spark, data_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into training sequences, and list where each piece of each document lies."""
     docs = read_table(spark, data_dir, "documents")
