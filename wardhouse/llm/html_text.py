@@ -110,7 +110,7 @@ def _widen(page: Page, regions: np.ndarray, ratios: np.ndarray, is_prose: np.nda
         loose = regions[[_enclosure(page.lines[number].element) is best for number in regions]]
         dense = loose[ratios[loose] >= cluster_threshold(ratios[loose])]
         first, end, around = dense[0], dense[-1] + 1, best
-    elif best.tag == "article":
+    elif best.tag == "article" or any(line.element.tag == "h1" for line in page.lines[best.first : best.end]):
         first, end, around = best.first, best.end, None
     else:
         parts = [block for block in page.blocks if block is best or _are_alike(block, best)]
