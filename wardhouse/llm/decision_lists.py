@@ -12,8 +12,9 @@ import numpy as np
 MOST_RULES = 16
 MOST_CONDITIONS = 4
 
-# A rule must cover this many bad examples, and this share of what it covers must be bad.
-LEAST_SUPPORT = 2
+# A rule must cover this many bad examples and this share of them all, so that wrong labels make no rules, and at
+# least this share of what it covers must be bad.
+LEAST_SUPPORT, LEAST_RECALL = 2, 0.02
 LEAST_PRECISION = 0.9
 
 
@@ -46,7 +47,7 @@ def learn_rules(measures: Mapping[str, np.ndarray], is_bad: np.ndarray) -> list[
             break
         rule = _prune(rule, measures, is_bad, for_pruning)
         covered = is_left & _covers(rule, measures)
-        if is_bad[covered].sum() < max(LEAST_SUPPORT, LEAST_PRECISION * covered.sum()):
+        if is_bad[covered].sum() < max(LEAST_SUPPORT, LEAST_RECALL * is_bad.sum(), LEAST_PRECISION * covered.sum()):
             break
         rules.append(rule)
         is_left &= ~covered

@@ -54,7 +54,7 @@ def train_quality_model(
     column: str = "quality",
     sample_rows: int = 6_000,
     sample_bytes: int = 16 * 1024 * 1024,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> QualityModel:
     """Learn to tell the documents that `labels` marks with 1 in `column` from those it marks with 0.
 
