@@ -11,13 +11,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
-from wardhouse.llm import encoding, queries
+from wardhouse.llm import piece_memo, queries
 from wardhouse.llm.corpus import read_table
 from wardhouse.llm.encoding import Encoder
 from wardhouse.llm.splicing import spliced_ids
 from wardhouse.llm.token_counts import count_tokens
 
-FRAGMENTS = [*"aeSlt'.,!|<19 \n\t  \x85\x1ć̣éİß漢😀가", " the", "  ", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aeSlt'.,!|<19×÷-/ \n\t  \x85\x1ć̣éİß漢😀가", " the", "  ", "'ll", "<|endoftext|>"]
 tricky_texts = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 30])), max_size=150).map(
     lambda runs: "".join(fragment * times for fragment, times in runs)
 )
@@ -40,6 +40,11 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, encoder, texts):
     assert encoded(encoder, texts, 7) == [[*tokenizer.ids(text), 7] for text in texts]
 
 
+def test_every_latin_letter_and_its_neighbours_are_encoded_right(tokenizer, encoder):
+    texts = [f"{chr(point)} a{chr(point)}b {chr(point)}.\n{chr(point)}'s" for point in range(0x300)]
+    assert encoded(encoder, texts) == list(map(tokenizer.ids, texts))
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(byte_tokenizer):
     definition = json.loads(Path(byte_tokenizer.path).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
@@ -48,8 +53,9 @@ def test_an_unknown_kind_of_tokenizer_gets_whole_texts(byte_tokenizer):
     assert encoded(other, texts) == [other.tokenizer.encode(text).ids for text in texts]
 
 
-def test_a_full_memo_changes_nothing(tokenizer, encoder, monkeypatch):
-    monkeypatch.setattr(encoding, "MEMO_PIECES", 10)
+def test_a_full_memo_changes_nothing(tokenizer, monkeypatch):
+    monkeypatch.setattr(piece_memo, "SLOTS", 10)
+    encoder = Encoder(Path(tokenizer.path).read_text())
     for seed in range(3):
         assert encoded(encoder, [prose(seed, 200)]) == [tokenizer.ids(prose(seed, 200))]
 

@@ -4,8 +4,11 @@ Most of a corpus is the same words again. Where a tokenizer is known never to le
 texts are cut there, and the library encodes each distinct piece once. Any other tokenizer gets whole texts.
 """
 
+import codecs
 import json
 import os
+import re
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
@@ -15,20 +18,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardhouse.llm.arrays import binary_array, bounds_of, bytes_of
+from wardhouse.llm.piece_memo import ID_TYPE, PieceMemo
 from wardhouse.llm.splicing import CHUNK_CHARS, spliced_ids
 
-# Ids are handed out as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
-
 LARGEST_TOKENIZER_BYTES = 64 * 1024 * 1024
 
-# A worker remembers this many pieces of up to this length, in about 150 MB, and then starts afresh.
-MEMO_PIECES = 1_000_000
-MEMO_PIECE_BYTES = 32
-
 # The normalizers and word patterns for which `_piece_starts` holds: those of byte-level BPE, and of BPE with word
 # ends on lower-case text. No match of either pattern runs on from a visible character into white space, or from a
-# letter into a full stop or comma, and neither pattern looks behind.
+# letter into a mark, and neither pattern looks behind.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -41,6 +38,15 @@ _SEPARABLE = [
     ),
 ]
 
+# Under both, a run of Latin-1 letters is one word. It can go straight to the library's model, which is three times
+# faster, once it is spelled in the byte-level alphabet: there, the bytes that do not print stand for U+0100 and up.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
+# Texts are cut before the marks from "!" to this one, so no special string may hold any of them.
+_LAST_MARK = "/"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a tokenizer in a folder, by default in the one that `TOKENIZER_DIR` names."""
@@ -70,7 +76,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.is_separable = _is_separable(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
+        self._is_lower_case, self._tokenize_word = self.tokenizer.normalizer is not None, self.tokenizer.model.tokenize
+        self._memo = PieceMemo(self._piece_ids)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of texts without nulls, each followed by `end_id` if given, and the bounds of each text."""
@@ -79,27 +86,19 @@ class Encoder:
         is_start[text_bounds] = True
         piece_bounds = np.flatnonzero(is_start)
         pieces = binary_array(data, piece_bounds).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
-        raw, raw_bounds = bytes_of(encoded.take(pieces.indices))
+        raw, raw_bounds = bytes_of(self._memo.look_up(pieces.dictionary).take(pieces.indices))
         ids, bounds = raw.view(ID_TYPE), raw_bounds[np.searchsorted(piece_bounds, text_bounds)] // ID_TYPE.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds_of(np.diff(bounds) + 1)
 
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
-        if len(self._memo) > MEMO_PIECES:
-            self._memo.clear()
-        known = self._memo.get
-        return pa.array([known(piece) or self._learn(piece) for piece in pieces], pa.binary())
-
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode()
+    def _piece_ids(self, text: str) -> Sequence[int]:
+        if self.is_separable and _PLAIN_WORD.fullmatch(text):
+            word = (text.lstrip().lower() if self._is_lower_case else text).encode()
+            return [token.id for token in self._tokenize_word(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])]
         if len(text) > CHUNK_CHARS:
-            return np.concatenate(list(spliced_ids(self.tokenizer, text))).tobytes()
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(piece) <= MEMO_PIECE_BYTES:
-            self._memo[piece] = ids
-        return ids
+            return np.concatenate(list(spliced_ids(self.tokenizer, text)))
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _is_separable(definition: dict) -> bool:
@@ -107,7 +106,7 @@ def _is_separable(definition: dict) -> bool:
 
     def stays_whole(token: dict) -> bool:
         reaches_out = token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
-        return not reaches_out and not any(char <= " " or char in ".," for char in token["content"])
+        return not reaches_out and all(char > _LAST_MARK for char in token["content"])
 
     return (
         (definition["normalizer"], definition["pre_tokenizer"]) in _SEPARABLE
@@ -117,13 +116,20 @@ def _is_separable(definition: dict) -> bool:
 
 
 def _piece_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space or line feed after a visible character, and each full stop or comma after an ASCII letter."""
+    """Mark where UTF-8 text can be cut.
+
+    That is from a visible character to a space or line feed, from such a line feed to a letter, and from a letter to
+    a mark. Only ASCII and Latin-1 letters count.
+    """
     is_visible = data > ord(" ")
-    # In UTF-8, all white space outside ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
+    # All white space outside ASCII has two bytes that begin with C2, or three that begin with E1 to E3.
     is_visible[1:] &= data[:-1] != 0xC2
     is_visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_gap, is_stop = (data == ord(" ")) | (data == ord("\n")), (data == ord(".")) | (data == ord(","))
+    # All characters that begin with C3 are letters, but for the signs of multiplication and division.
+    is_letter[1:] |= (data[:-1] == 0xC3) & ((data[1:] | 0x20) != 0xB7)
+    is_line_feed, is_mark = data == ord("\n"), (data > ord(" ")) & (data <= ord(_LAST_MARK))
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = is_visible[:-1] & is_gap[1:] | is_letter[:-1] & is_stop[1:]
+    is_start[1:-1] = is_visible[:-1] & (is_line_feed[1:] | (data[1:] == ord(" "))) | is_letter[:-1] & is_mark[1:]
+    is_start[2:-1] |= is_visible[:-2] & is_line_feed[1:-1] & is_letter[2:]
     return is_start

@@ -24,8 +24,9 @@ from wardhouse.llm.arrays import (
     sorted_groups,
     text_slices,
 )
-from wardhouse.llm.encoding import ID_TYPE, Encoder, share_encoder, worker_encoder
+from wardhouse.llm.encoding import Encoder, share_encoder, worker_encoder
 from wardhouse.llm.frames import whole_text
+from wardhouse.llm.piece_memo import ID_TYPE
 
 _PIECES = "doc_id long, start long, doc_tokens long, ids binary"
 _SEQUENCES = (

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.corpus import is_held_out, read_table
-from wardhouse.llm.encoding import ID_TYPE, tokenizer_file
+from wardhouse.llm.encoding import tokenizer_file
 from wardhouse.llm.html_text import extract_main_text
 from wardhouse.llm.jaccard.join import jaccard_components
 from wardhouse.llm.language import identify_language, train_language_model
 from wardhouse.llm.mixing import Recipe, taken_words
 from wardhouse.llm.packing import pack_documents, sequence_pieces
+from wardhouse.llm.piece_memo import ID_TYPE
 from wardhouse.llm.quality_classifier import score_quality, train_quality_model
 from wardhouse.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from wardhouse.llm.token_blocks import read_documents, write_token_blocks
