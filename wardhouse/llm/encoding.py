@@ -77,7 +77,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.is_separable = _is_separable(json.loads(definition))
         self._is_lower_case, self._tokenize_word = self.tokenizer.normalizer is not None, self.tokenizer.model.tokenize
-        self._memo = PieceMemo(self._piece_ids)
+        self._memo = PieceMemo()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of texts without nulls, each followed by `end_id` if given, and the bounds of each text."""
@@ -86,7 +86,7 @@ class Encoder:
         is_start[text_bounds] = True
         piece_bounds = np.flatnonzero(is_start)
         pieces = binary_array(data, piece_bounds).dictionary_encode()
-        raw, raw_bounds = bytes_of(self._memo.look_up(pieces.dictionary).take(pieces.indices))
+        raw, raw_bounds = bytes_of(self._memo.look_up(pieces.dictionary, self._piece_ids).take(pieces.indices))
         ids, bounds = raw.view(ID_TYPE), raw_bounds[np.searchsorted(piece_bounds, text_bounds)] // ID_TYPE.itemsize
         if end_id is None:
             return ids, bounds

@@ -24,12 +24,11 @@ _SLOT_IDS, _NO_ID = 10, 0xFFFFFFFF
 class PieceMemo:
     """Each piece has one slot, by its hash, and is compared with it byte for byte. A new piece ousts the old one."""
 
-    def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._keys = np.zeros((SLOTS, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((SLOTS, _SLOT_IDS), ID_TYPE)
 
-    def look_up(self, pieces: pa.Array) -> pa.Array:
+    def look_up(self, pieces: pa.Array, encode: Callable[[str], Sequence[int]]) -> pa.Array:
         """Return the ids of each UTF-8 piece as one binary value, encoding those pieces that are not here."""
         data, bounds = bytes_of(pieces)
         keys, is_short = _filled_rows(data, bounds, _KEY_BYTES, _NO_BYTE).view(np.uint64), np.diff(bounds) < _KEY_BYTES
@@ -39,7 +38,7 @@ class PieceMemo:
         rows = self._ids.take(slots[known], axis=0)
         remembered = binary_array(rows[rows != _NO_ID], bounds_of((rows != _NO_ID).sum(axis=1)))
 
-        encoded = list(map(self._encode, pieces.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)))
+        encoded = list(map(encode, pieces.take(new).cast(pa.string()).to_numpy(zero_copy_only=False)))
         ids, id_bounds = np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(list(map(len, encoded)))
         fitting = np.flatnonzero(is_short[new] & (np.diff(id_bounds) <= _SLOT_IDS))
         taken, first = np.unique(slots[new[fitting]], return_index=True)
