@@ -12,11 +12,12 @@ from tests.rows import fact_rows, request, values
 from wardhouse.days import DayRange
 from wardhouse.models.board_effects import board_effects
 from wardhouse.models.forecast import forecast_daily_volume
-from wardhouse.models.predictions import predict_missed_deadlines, predict_resolution_hours
+from wardhouse.models.predictions import AdditiveModel, predict_missed_deadlines, predict_resolution_hours
 from wardhouse.models.themes import resolution_themes
 from wardhouse.models.zones import service_zones
 from wardhouse.plans import models, places, resolution
 from wardhouse.plans.snapshot import REPORT_DAY, read_fact
+from wardhouse.schemas import FACT
 
 SPOT = ["latitude", "longitude"]
 
@@ -83,6 +84,28 @@ def test_predictions_with_nothing_or_little_to_learn_from(spark):
     assert values(risks, "miss_probability") == [1]
 
 
+def generated_fact(spark, size, **columns):
+    """Return requests whose columns are the given SQL expressions of a running `id`, and otherwise null."""
+    given = {"unique_key": "id", **columns}
+    typed = (F.expr(given.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in FACT)
+    return spark.range(size).select(*typed)
+
+
+def test_a_trait_with_very_many_values_keeps_every_effect(spark):
+    fact = generated_fact(spark, 100_010, descriptor="id", status="id % 2")
+    scored = AdditiveModel.fit(fact, F.col("status").cast("double"), F.avg).score(fact)
+    # A value with one row gets 1 / 31 of its difference from the mean.
+    estimates = scored.groupBy(F.round("estimate", 4).alias("estimate")).count()
+    assert values(estimates, "estimate", "count") == [(0.4839, 50_005), (0.5161, 50_005)]
+
+
+@pytest.mark.parametrize(("weeks", "strays"), [(8, 0), (8, 1), (12, 0), (12, 1)])
+def test_the_forecast_of_a_young_warehouse_is_its_steady_volume(spark, weeks, strays):
+    days_ago = f"CAST(if(id < {weeks * 7 * 200}, 1 + id DIV 200, 300) AS INT)"
+    fact = generated_fact(spark, weeks * 7 * 200 + strays, created_at=f"DATE '2025-11-03' - {days_ago}")
+    assert values(forecast_daily_volume(fact, models.FORECAST_DAYS), "forecast_requests") == [pytest.approx(200)] * 28
+
+
 def test_the_forecast_beats_the_mean_of_the_same_weekday(spark, snapshot, fact):
     first = pd.Timestamp(models.FORECAST_DAYS.first)
     counts = pd.crosstab(fact.created_at.dt.normalize(), fact.agency.fillna("none"))
@@ -178,6 +201,21 @@ def test_zones_for_degenerate_layouts(spark, spots):
     check_zones(fact.toArrow().to_pandas(), service_zones(fact))
 
 
+@pytest.mark.parametrize(("rows", "columns"), [(200, 150), (120, 90)])
+def test_zones_on_a_fine_grid_are_no_worse_than_even_cells(spark, rows, columns):
+    place = {"latitude": f"41 + (id DIV {columns}) / 1000", "longitude": f"-52 + id % {columns} / 1000"}
+    fact = generated_fact(spark, rows * columns, **place)
+    check_zones(fact.toArrow().to_pandas(), service_zones(fact))
+
+
+def test_a_rare_outcome_keeps_its_words(spark):
+    # The resolution texts are made up.
+    text = "CASE WHEN id < 10 THEN 'Wasps removed' WHEN id < 6000 THEN 'Fault repaired' ELSE 'Nothing found' END"
+    themes = resolution_themes(generated_fact(spark, 10_000, resolution_description=text))
+    expected = [(10, "removed, wasps"), (4000, "found, nothing"), (5990, "fault, repaired")]
+    assert values(themes, "requests", "theme_terms") == expected
+
+
 def test_themes_follow_outcomes_and_not_agencies(spark):
     # The resolution texts are made up.
     outcomes = {

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from wardhouse.functions.times import resolution_hours
 from wardhouse.sources.scratch import checkpoint
 
+# The regression holds one coefficient per type and board in memory, so more of them than this are refused.
+MOST_LEVELS = 1_000_000
+
 _FACTORS = ["complaint_type", "community_board"]
 
 
@@ -22,7 +25,9 @@ def board_effects(fact: DataFrame) -> DataFrame:
     cells = checkpoint(
         resolved.groupBy(*_FACTORS).agg(F.count("*").alias("rows"), F.sum(F.log1p(resolution_hours())).alias("total"))
     )
-    city_mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0]
+    city_mean, levels = cells.agg(F.sum("total") / F.sum("rows"), sum(map(F.count_distinct, _FACTORS))).first()
+    if levels > MOST_LEVELS:
+        raise ValueError(f"there are {levels} complaint types and boards, and at most {MOST_LEVELS} can be fitted")
     boards = cells.groupBy("community_board").agg(
         F.sum("rows").alias("resolved"), F.exp(F.sum("total") / F.sum("rows") - city_mean).alias("raw_factor")
     )

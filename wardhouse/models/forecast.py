@@ -16,12 +16,18 @@ PROFILE_HALF_LIFE_WEEKS = 26
 # Every weekday starts out with this many requests, which keeps the profile of a small agency flat.
 _PRIOR_REQUESTS = 10
 
+# An agency's history begins where its days stop falling short of this share of its last four weeks' mean, and is
+# never taken to be shorter than two weeks.
+_SUSTAINED_SHARE = 0.25
+_RECENT, _SHORTEST_HISTORY = timedelta(weeks=4), timedelta(weeks=2)
+
 
 def forecast_daily_volume(fact: DataFrame, days: DayRange) -> DataFrame:
     """Forecast some days from the year before them, for every agency seen by then, beside the actual counts.
 
     The forecast is a recent level times a slower weekday profile. Days far above an agency's usual range are
-    clipped first, so that one storm is not forecast to return every week.
+    clipped first, so that one storm is not forecast to return every week. The days before an agency's sustained
+    history are left out, so a young warehouse is not averaged with zeros, even if it has a few stray old dates.
     """
     eve = days.first - timedelta(weeks=HISTORY_WEEKS, days=1)
     # Older requests are booked on the eve of the history. They only show that their agency exists.
@@ -33,10 +39,24 @@ def forecast_daily_volume(fact: DataFrame, days: DayRange) -> DataFrame:
     series = fill_gaps(counts, ["agency"], "day", F.lit(eve), F.lit(days.last))
 
     day, requests = F.col("day"), F.col("requests")
-    in_history = (day > F.lit(eve)) & (day < F.lit(days.first))
+    in_year = (day > F.lit(eve)) & (day < F.lit(days.first))
     agency, weekday = Window.partitionBy("agency"), Window.partitionBy("agency", F.dayofweek(day))
-    ceiling = 2 * F.percentile(F.when(in_history, requests), 0.98).over(agency) + 2
-    clipped = series.withColumn("usual", F.least(requests, ceiling))
+
+    def clip(counted: Column, share: float) -> Column:
+        return F.least(requests, 2 * F.percentile(F.when(counted, requests), share).over(agency) + 2)
+
+    usual = F.when(in_year, F.col("usual"))
+    sustained = _SUSTAINED_SHARE * F.avg(F.when(day >= F.lit(days.first - _RECENT), usual)).over(agency)
+    low_point = F.min(F.when(day < F.lit(days.first - _SHORTEST_HISTORY), F.struct("balance", "day"))).over(agency)
+    in_history = F.col("in_history")
+    clipped = (
+        series.withColumn("usual", clip(in_year, 0.98))
+        .withColumn("surplus", F.zeroifnull(usual - sustained))
+        .withColumn("balance", F.sum("surplus").over(agency.orderBy(day)))
+        .withColumn("in_history", in_year & (day > low_point["day"]))
+        # Against a year of zeros, a history of a week would itself look like a storm.
+        .withColumn("usual", F.greatest("usual", clip(in_history, 0.75)))
+    )
 
     def weight(half_life: int) -> Column:
         weeks_ago = F.floor((F.datediff(F.lit(days.first), day) - 1) / 7)
@@ -45,7 +65,8 @@ def forecast_daily_volume(fact: DataFrame, days: DayRange) -> DataFrame:
     recent, lasting = weight(LEVEL_HALF_LIFE_WEEKS), weight(PROFILE_HALF_LIFE_WEEKS)
     level = F.sum(recent * F.col("usual")).over(agency) / F.sum(recent).over(agency)
     volume = F.sum(lasting * F.col("usual"))
-    profile = (volume.over(weekday) + _PRIOR_REQUESTS) / (volume.over(agency) / 7 + _PRIOR_REQUESTS)
+    even_volume = volume.over(agency) * F.sum(lasting).over(weekday) / F.sum(lasting).over(agency)
+    profile = (volume.over(weekday) + _PRIOR_REQUESTS) / (even_volume + _PRIOR_REQUESTS)
     forecasts = clipped.select(
         "agency",
         day.alias("forecast_day"),

@@ -1,8 +1,8 @@
 """Predicting, from what is known when a request comes in, how long it will take and whether it will be late.
 
 Both models are sums of effects, fitted one trait after another to what the earlier traits left unexplained. That
-takes one aggregate per trait, the model's size is bounded whatever the data holds, and an unseen value of a trait
-simply adds nothing.
+takes one aggregate per trait, whose effects stay in a stored table however many values it has. An unseen value of a
+trait simply adds nothing.
 """
 
 from collections.abc import Callable
@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.text import plain_spelling
 from wardhouse.functions.times import day_of, hour_boundaries, midnight, resolution_hours
+from wardhouse.operators.joins import broadcast_if_small
 from wardhouse.schemas import KEY
-from wardhouse.session import local_frame
-from wardhouse.sources.scratch import Scratch
-
-# A trait has effects for this many of its commonest values at most, which bounds what is broadcast.
-MOST_EFFECTS = 100_000
+from wardhouse.sources.scratch import Scratch, checkpoint
 
 # The traits in the order of fitting, each with the number of rows at which a value gets half its measured effect.
 # The creation day explains away a storm, after which the complaint type is measured once more as on ordinary days.
@@ -68,9 +65,8 @@ class AdditiveModel:
             model = cls(*(value or 0.0 for value in overall))
             for trait, prior_rows in _STAGES:
                 effect = statistic(F.col("label") - F.col("estimate")) * F.count("*") / (F.count("*") + prior_rows)
-                measured = model._estimate(rows).groupBy(trait).agg(effect.alias("effect"), F.count("*").alias("rows"))
-                commonest = measured.orderBy(F.desc("rows"), trait).limit(MOST_EFFECTS).drop("rows")
-                model.stages.append((trait, local_frame(rows.sparkSession, commonest.collect(), commonest.schema)))
+                effects = checkpoint(model._estimate(rows).groupBy(trait).agg(effect.alias("effect")))
+                model.stages.append((trait, broadcast_if_small(effects)))
         return model
 
     def score(self, requests: DataFrame) -> DataFrame:
@@ -81,7 +77,7 @@ class AdditiveModel:
     def _estimate(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn("estimate", F.lit(self.typical))
         for trait, effects in self.stages:
-            rows = rows.join(F.broadcast(effects), trait, "left")
+            rows = rows.join(effects, trait, "left")
             rows = rows.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
         return rows
 

@@ -1,7 +1,8 @@
 """Dividing the open requests into compact zones for crews: k-means with degrees as plane coordinates.
 
 The result of k-means depends on where it starts, and every pass over all spots is a Spark job. So many starts are
-tried on a grid of fixed size that summarizes the spots, and only the best is refined on the spots themselves.
+tried on a grid of fixed size that summarizes the spots, and only the best is refined on the spots themselves. If that
+does not beat plain cells with equal numbers of requests, those cells are refined instead, so it is never worse.
 """
 
 import math
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.geo import SPOT
+from wardhouse.functions.times import floor_div
+from wardhouse.operators.running import rows_before, with_running
 from wardhouse.reports.places import located
 from wardhouse.schemas import KEY
 from wardhouse.session import empty_frame
@@ -23,6 +26,7 @@ LEAST_GAIN = 0.001
 
 _RANDOM_STARTS = 15
 _SUMMARY_PASSES = 50
+_ROUNDING = 1e-6
 
 # The grid is fine where most spots are and coarse far out. These two limit it to 245 cells a side.
 _GRID_FINENESS = 16
@@ -37,7 +41,10 @@ def service_zones(fact: DataFrame, zones: int = 12) -> DataFrame:
         columns = f"{KEY} string, zone_number bigint, centre_latitude double, centre_longitude double"
         return empty_frame(fact.sparkSession, columns)
 
-    centres = _refine(spots, _best_start(*_summarize(spots), zones), zones)
+    centres, cost = _refine(spots, _best_start(*_summarize(spots), zones), zones)
+    even_centres, even_cost = _even_cells(requests, zones)
+    if cost > even_cost * (1 - _ROUNDING):
+        centres, _ = _refine(spots, even_centres, zones)
     zone = F.col("zone")
     return _with_nearest(requests, centres).select(
         KEY,
@@ -58,8 +65,11 @@ def _weighted_means() -> list[Column]:
     return [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in SPOT]
 
 
-def _refine(spots: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
-    """Run Lloyd's algorithm on all spots. While zones are missing, the worst served spot starts a new one."""
+def _refine(spots: DataFrame, centres: np.ndarray, zones: int) -> tuple[np.ndarray, float]:
+    """Run Lloyd's algorithm on all spots, and return the centres with their total squared distance.
+
+    While zones are missing, the worst served spot starts a new one. No step raises the total.
+    """
     measures = [
         F.array(*_weighted_means()).alias("mean"),
         F.count("*").alias("spots"),
@@ -73,12 +83,31 @@ def _refine(spots: DataFrame, centres: np.ndarray, zones: int) -> np.ndarray:
         spare = [zone.worst for zone in found if zone.spots > 1 and zone.worst.distance > 0]
         moves = np.linalg.norm(means - centres, axis=1).round(12)
         gain = moves**2 @ [zone.requests for zone in found]
+        cost = sum(zone.cost for zone in found)
         if len(found) < zones and spare:
             centres = np.vstack([centres, max(spare)[1:]])
-        elif moves.max() > TOLERANCE or gain > LEAST_GAIN * sum(zone.cost for zone in found):
+        elif moves.max() > TOLERANCE or gain > LEAST_GAIN * cost:
             centres = means
         else:
-            return centres
+            return centres, cost
+
+
+def _even_cells(requests: DataFrame, zones: int) -> tuple[np.ndarray, float]:
+    """Cut requests into equal bands by latitude and those by longitude. Return the cells' means and their total."""
+    across = max(count for count in range(1, math.isqrt(zones) + 1) if zones % count == 0)
+    cells = requests.select(KEY, *SPOT, F.lit(0).alias("cell"))
+    sizes = [cells.count()]
+    for axis, parts in zip(SPOT, (zones // across, across), strict=True):
+        ranked = with_running(checkpoint(cells), ["cell"], [axis, KEY], rank=rows_before())
+        size = F.lit(sizes)[F.col("cell")]
+        # The earlier parts take the spare rows.
+        starts = [part * floor_div(size, parts) + F.least(size % parts, F.lit(part)) for part in range(1, parts)]
+        part = sum((F.col("rank") >= start).cast("int") for start in starts)
+        cells = ranked.select(KEY, *SPOT, (F.col("cell") * parts + part).alias("cell"))
+        sizes = [whole // parts + (part < whole % parts) for whole in sizes for part in range(parts)]
+    spread = F.count("*") * sum(map(F.var_pop, SPOT))
+    found = np.array(sorted(cells.groupBy("cell").agg(*map(F.avg, SPOT), spread).collect()))
+    return found[:, 1:3], found[:, 3].sum()
 
 
 def _summarize(spots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +123,11 @@ def _summarize(spots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, zones: int) -> np.ndarray:
-    """Settle a regular layout and several random ones on the summary, and return the centres that serve it best."""
+    """Settle several random layouts on the summary, and return the centres that serve it best."""
     if len(points) <= zones:
         return points
     random = np.random.default_rng(0)
-    starts = [_even_cells(points, weights, zones)]
-    starts += [_spread_out(points, weights, zones, random) for _ in range(_RANDOM_STARTS)]
+    starts = [_spread_out(points, weights, zones, random) for _ in range(_RANDOM_STARTS)]
     settled = (_settle(points, weights, centres) for centres in starts)
     return min(settled, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
 
@@ -108,23 +136,6 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points[:, [0]] - centres[:, 0]) ** 2 + (points[:, [1]] - centres[:, 1]) ** 2
 
 
-def _equal_parts(values: np.ndarray, weights: np.ndarray, parts: int) -> np.ndarray:
-    """Cut weighted values into parts of equal weight, and return the weight that each part takes of each value."""
-    order = np.argsort(values, kind="stable")
-    reached = np.empty_like(weights)
-    reached[order] = np.cumsum(weights[order])
-    limits = np.linspace(0, weights.sum(), parts + 1)[:, None]
-    return np.maximum(np.minimum(reached, limits[1:]) - np.maximum(reached - weights, limits[:-1]), 0)
-
-
-def _even_cells(points: np.ndarray, weights: np.ndarray, zones: int) -> np.ndarray:
-    """Start from bands of latitude, each cut by longitude, that all hold the same number of requests."""
-    across = max(count for count in range(1, math.isqrt(zones) + 1) if zones % count == 0)
-    bands = _equal_parts(points[:, 0], weights, zones // across)
-    cells = [cell for band in bands for cell in _equal_parts(points[:, 1], band, across)]
-    return np.array([np.average(points, axis=0, weights=cell) for cell in cells])
-
-
 def _spread_out(points: np.ndarray, weights: np.ndarray, zones: int, random: np.random.Generator) -> np.ndarray:
     """Start as k-means++ does (Arthur and Vassilvitskii, 2007), favouring points far from those already chosen."""
     chosen, odds = [], weights
