@@ -6,11 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.rows import NOW, deliveries, message, values
+from tests.rows import NOW, deliveries, lake_lines, message, values
 from wardhouse.functions.json_text import field_kinds, to_object, with_fields
 from wardhouse.functions.parsing import read_instant
 from wardhouse.schemas import RAW_PAYLOAD
 from wardhouse.session import local_frame
+from wardhouse.sources.lake import parse_lines
 from wardhouse.sources.queue import kafka_deliveries
 from wardhouse.streaming.messages import decode, encode
 
@@ -58,6 +59,15 @@ def test_fields_are_read_as_text(spark):
     assert (row.unique_key, row.city, row.status, row.agency, row.borough) == ("12", "b", None, "[1,true]", None)
 
 
+def test_numbers_keep_their_text_in_messages_and_lake_lines(spark):
+    texts = ["1.50", "1.5", "12345678.0", "0.00001", "-0", "1e999", "41.123456789012345678", '[1.50,{"a":-0,"b":"7"}]']
+    bodies = [f'{{"city": "a\\":1.0, 2.50]", "unique_key" : {text} , "latitude":{text}}}' for text in texts]
+    expected = sorted((text, text, 'a":1.0, 2.50]') for text in texts)
+    decoded = decode(deliveries(spark, *enumerate(map(str.encode, bodies))))
+    assert values(decoded, "unique_key", "latitude", "city") == expected
+    assert values(parse_lines(lake_lines(spark, {NOW.date(): bodies})), "unique_key", "latitude", "city") == expected
+
+
 def test_an_unreadable_body_gives_no_fields(spark):
     cut_short = decode(deliveries(spark, (1, b'{"unique_key": "1", "status": "Op')))
     assert values(cut_short, "unique_key", "readable") == [(None, False)]

@@ -3,6 +3,9 @@
 Spark's parser stops after the first value and by default accepts single quotes and NaN, so on its own it would
 let a doubled or badly quoted message through as a good one. To see that it has read a text to the end, a mark is
 put there first. The mark is the text's own hash, which the text cannot imitate.
+
+The parser also rewrites numbers, `1.50` as `1.5`. Each is therefore wrapped in a string between two such marks, and
+unwrapped once its field has been read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +20,10 @@ _END_MARK = "_end_mark"
 _MALFORMED = "_malformed"
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MALFORMED}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+# All up to the next number outside a string, and that number if it is a standard one in the place of a value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 # The kinds of JSON value, in alphabetical order.
 KINDS = ("array", "boolean", "null", "number", "object", "string")
@@ -32,9 +39,17 @@ def is_json_value(text: Column) -> Column:
     return F.get(F.from_json(marked, "array<string>", _STANDARD), 1).eqNullSafe(_end_mark(text))
 
 
+def _number_mark(text: Column) -> Column:
+    return F.concat(F.lit("<"), _end_mark(text), F.lit(">"))
+
+
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
-    """Read the named fields of a JSON object as text. Check the result with `is_readable` before using it."""
-    marked = _with_ending(text, F.concat(F.lit(f'"{_END_MARK}":"'), _end_mark(text), F.lit('"}')))
+    """Parse the named fields of a JSON object. Check the result with `is_readable`, and use it with `field_texts`."""
+    wrapping = F.concat(F.lit('$1"'), _number_mark(text), F.lit("$2"), _number_mark(text), F.lit('"'))
+    ended = _with_ending(text, F.concat(F.lit(f'"{_END_MARK}":"'), _end_mark(text), F.lit('"}')))
+    # Only a value that begins like this can be or hold a number.
+    has_numbers = text.rlike(r'"\s*+:\s*+[-\d\[]')
+    marked = F.when(has_numbers, F.regexp_replace(ended, F.lit(_NEXT_NUMBER), wrapping)).otherwise(ended)
     schema = schema_of(**dict.fromkeys([*fields, _END_MARK, _MALFORMED], StringType()))
     return F.from_json(F.when(F.is_valid_utf8(text), marked), schema, _STANDARD)
 
@@ -44,6 +59,19 @@ def is_readable(text: Column, parsed: Column) -> Column:
     return parsed[_END_MARK].eqNullSafe(_end_mark(text)) & parsed[_MALFORMED].isNull()
 
 
+def field_texts(parsed: str, fields: Sequence[str]) -> list[Column]:
+    """Return fields of a column that `parse_object` made: a string's content, or any other value's JSON text."""
+    mark = f"'<', {parsed}.{_END_MARK}, '>'"
+    wrappers = (f"""concat('"', {mark})""", f"""concat({mark}, '"')""", f"concat({mark})")
+
+    def unwrapped(value: str) -> str:
+        for wrapper in wrappers:
+            value = f"replace({value}, {wrapper})"
+        return value
+
+    return [F.expr(f"{unwrapped(f'{parsed}.{name}')} AS {name}") for name in fields]
+
+
 def outline(text: Column) -> Column:
     """Empty the strings and shorten the numbers of valid JSON, so that records of the same layout look alike."""
     name, string, number = rf'("{_STRING_CONTENT}"\s*+:)', f'("){_STRING_CONTENT}(")', r"-?(\d)[\d.eE+-]*+"

@@ -66,6 +66,13 @@ def wall_time(micros: Column) -> Column:
     return midnight(date(1970, 1, 1)) + F.make_dt_interval(days=days, secs=seconds)
 
 
+def stamp_text(moment: datetime | Column) -> Column:
+    """Write a zoned moment as ISO 8601 text. A timestamp column is written in UTC."""
+    if isinstance(moment, datetime):
+        return F.lit(moment.isoformat())
+    return F.concat(F.translate(wall_time(F.unix_micros(moment)).cast("string"), " ", "T"), F.lit("+00:00"))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Divide integers exactly, towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

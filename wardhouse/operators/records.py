@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.days import DayRange
-from wardhouse.functions.json_text import is_readable, parse_object
+from wardhouse.functions.json_text import field_texts, is_readable, parse_object
 from wardhouse.functions.parsing import read_as, read_time
-from wardhouse.functions.times import instant
+from wardhouse.functions.times import instant, stamp_text
 from wardhouse.schemas import KEY, REQUEST_COLUMNS
 
 
@@ -21,14 +21,14 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def parse_records(rows: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
     """Add `readable`, which tells whether the text is one JSON object, and the object's `fields` as text columns.
 
-    An absent or null field is null, a string gives its content and any other value its JSON text as Spark writes
-    it: whole numbers keep their digits, while `1.50` becomes `1.5`. All fields of an unreadable text are null.
+    An absent or null field is null, a string gives its content and any other value its JSON text, with numbers
+    exactly as they were written and without the spaces between nested values. An unreadable text has only nulls.
     """
     record = F.col("_record")
     parsed = with_computed_once(rows, "_record", parse_object(text, fields))
     judged = parsed.withColumn("readable", is_readable(text, record))
     whole = judged.withColumn("_record", F.when(F.col("readable"), record))
-    return whole.select(*rows.columns, "readable", *(f"_record.{name}" for name in fields))
+    return whole.select(*rows.columns, "readable", *field_texts("_record", fields))
 
 
 def creation_day() -> Column:
@@ -43,12 +43,12 @@ def day_slice(raw: DataFrame, days: DayRange, column: str) -> DataFrame:
     return with_computed_once(candidates, column, creation_day()).where(days.holds(F.col(column)))
 
 
-def extract_lineage(day: Column, dataset_id: str, extracted_at: datetime) -> dict[str, Column]:
+def extract_lineage(day: Column, dataset_id: str, extracted_at: datetime | Column) -> dict[str, Column]:
     """Return the three raw lineage columns of a record that is extracted for a day."""
     return {
         "source_dataset_id": F.lit(dataset_id),
         "source_partition_date": day.cast("string"),
-        "etl_extracted_at_utc": F.lit(extracted_at.isoformat()),
+        "etl_extracted_at_utc": stamp_text(extracted_at),
     }
 
 
