@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from pathlib import Path
 
 from wardhouse import schemas
 from wardhouse.operators.records import stamp_load, to_typed
@@ -66,6 +67,17 @@ def deliver(warehouse, *numbered_bodies):
     return queue
 
 
+def spoil_files(table, *partitions):
+    """Overwrite the data pages of a table's partitions and leave the footers, so that only reading a row fails."""
+    files = [file for name in partitions for file in Path(table).glob(f"*={name}/*.parquet")]
+    assert files
+    for file in files:
+        content = file.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
 def values(rows, *columns):
     """Return some columns as a sorted list of tuples, or of plain values if there is one, with times as text."""
     kinds = dict(rows.dtypes)

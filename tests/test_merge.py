@@ -12,7 +12,7 @@ from wardhouse.jobs.merge import MergeRule, merge_raw, refresh_open
 from wardhouse.operators import joins
 from wardhouse.operators.dashboard import daily_summary
 from wardhouse.operators.records import stamp_load, to_typed
-from wardhouse.operators.versions import latest_versions, upsert
+from wardhouse.operators.versions import latest_versions
 from wardhouse.schemas import CLUSTER_COLUMNS, FACT, STREAMING
 from wardhouse.session import empty_frame
 from wardhouse.sources import tables
@@ -57,7 +57,8 @@ def test_a_merge_replaces_whole_rows_and_can_be_repeated(spark, warehouse, monke
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     before = fact_rows(spark, request("a", stamp=THIRD, closed_date="2025-01-20"), request("b"))
     incoming = [request("a"), request("c", None), request("old", "0001-01-01", "0001-01-01")]
-    expected = upsert(before, stamp_load(to_typed(raw_rows(spark, *incoming)), STREAMING, NOW))
+    written = stamp_load(to_typed(raw_rows(spark, *incoming)), STREAMING, NOW)
+    expected = before.where("unique_key = 'b'").unionByName(written)
     warehouse.fact.append(before)
 
     result = merge(warehouse, *incoming)
@@ -72,7 +73,8 @@ def test_a_key_that_changes_day_leaves_its_old_day(spark, warehouse):
     warehouse.fact.append(fact_rows(spark, request("a"), request("b", None), request("c", "2025-01-20")))
     untouched = files_of(warehouse, "2025-01-20")
 
-    assert merge(warehouse, request("a", "2025-01-16"), request("b", "2025-01-16")).dates == {None, JAN_15, JAN_16}
+    moved = merge(warehouse, request("a", "2025-01-16"), request("b", "2025-01-16"))
+    assert moved.dates == {None, "2025-01-15", "2025-01-16"}
     assert stored_days(warehouse) == [("a", "2025-01-16"), ("b", "2025-01-16"), ("c", "2025-01-20")]
     merge(warehouse, request("a", "soon"))
     assert stored_days(warehouse) == [("a", None), ("b", "2025-01-16"), ("c", "2025-01-20")]

@@ -1,10 +1,12 @@
 """Joins that measure a side before broadcasting it, and that stay balanced when one key holds most of the rows."""
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -14,6 +16,10 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # A group is hot if it holds more than one row in this many, so there are always fewer hot groups than this.
 HOT_GROUP_LIMIT = 10_000
 
+# A search hands the scan this many ranges of numeric keys at most, and a quarter as many for all other keys.
+MOST_KEY_RANGES = 32
+
+_MOST_KEY_CLUSTERS = 50_000
 _BYTES_PER_VALUE = 16
 _FILTER_WORDS = BROADCAST_BYTES // (2 * _BYTES_PER_VALUE)
 
@@ -29,14 +35,13 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
 
 
-def _fits(rows: DataFrame) -> Column:
-    row_bytes = sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)
-    return F.zeroifnull(F.sum(row_bytes)) <= BROADCAST_BYTES
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.zeroifnull(F.sum(sum(_value_bytes(rows[field.name], field.dataType) for field in rows.schema)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a frame against the broadcast limit. That reads it once, so pass one that is stored or cheap."""
-    return rows.agg(_fits(rows)).first()[0]
+    return rows.agg(_total_bytes(rows)).first()[0] <= BROADCAST_BYTES
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
@@ -82,31 +87,63 @@ def likely_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), may_match, "left_semi")
 
 
+def split_at_widest_gaps(numbers: Sequence[int], most_parts: int) -> list[slice]:
+    """Cut ascending numbers into a limited number of parts that span as little as possible."""
+    widest_first = sorted(range(1, len(numbers)), key=lambda place: numbers[place - 1] - numbers[place])
+    cuts = [0, *sorted(widest_first[: most_parts - 1]), len(numbers)]
+    return [slice(first, end) for first, end in pairwise(cuts) if first < end]
+
+
 class KeySet:
     """Stored keys that are looked up in a far larger table, by broadcast if they measure small enough.
 
-    The range of each text column goes down to the scan. Request ids grow over time, so a search for the keys of
-    one day can skip the files of most other days by their statistics.
+    A few tight ranges that cover the first text column go down to the scan. Request ids grow over time, so a search
+    skips, by their statistics, the files of the days between its clusters of ids. Odd keys get ranges of their own.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
-        texts = [field.name for field in keys.schema if field.dataType == StringType()]
-        limits = [F.array(F.try_validate_utf8(F.min(name)), F.try_validate_utf8(F.max(name))) for name in texts]
-        self.is_small, *ranges = keys.agg(_fits(keys), *limits).first()
-        self.ranges = {name: ends for name, ends in zip(texts, ranges, strict=True) if None not in ends}
+        self.text = next((F.col(field.name) for field in keys.schema if field.dataType == StringType()), F.lit(""))
+        # Keys that differ only in their last two characters are a cluster. With too many, a length is one.
+        clusters = self._clusters(F.left(self.text, F.length(self.text) - 2), F.length(self.text))
+        if len(clusters) > _MOST_KEY_CLUSTERS:
+            clusters = self._clusters(F.least(F.length(self.text), F.lit(MOST_KEY_RANGES)), self.text.isNull())
+        self.is_small = sum(cluster.size for cluster in clusters) <= BROADCAST_BYTES
+        self.has_null = any(cluster.is_null for cluster in clusters)
+        spans = [(cluster.low, cluster.high) for cluster in clusters if not cluster.is_null]
+        self.ranges = None if any(None in span for span in spans) else _tight_ranges(spans)
         self.join_side = F.broadcast(keys) if self.is_small else never_broadcast(keys)
 
     def members(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have one of the keys."""
-        for name, ends in self.ranges.items():
-            rows = rows.where(F.col(name).between(*ends) | F.col(name).isNull())
+        if self.ranges is not None:
+            in_ranges = (self.text.between(low, high) for low, high in self.ranges)
+            rows = rows.where(reduce(operator.or_, in_ranges, self.text.isNull() & F.lit(self.has_null)))
         return with_keys(rows if self.is_small else likely_with_keys(rows, self.keys), self.join_side)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that have none of the keys."""
         return without_keys(rows, self.join_side)
 
+    def _clusters(self, *alike: Column) -> list[Row]:
+        clusters = self.keys.groupBy(*alike).agg(
+            F.try_validate_utf8(F.min(self.text)).alias("low"),
+            F.try_validate_utf8(F.max(self.text)).alias("high"),
+            F.max(self.text.isNull()).alias("is_null"),
+            _total_bytes(self.keys).alias("size"),
+        )
+        return clusters.orderBy("low").limit(_MOST_KEY_CLUSTERS + 1).collect()
+
+
+def _tight_ranges(spans: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Cover spans of text with few ranges. A leading 1 keeps numbers of different lengths far apart."""
+    numeric = {span: int(f"1{span[0]}") for span in spans if all(re.fullmatch("[0-9]{1,30}", end) for end in span)}
+    by_number, odd = sorted(numeric, key=numeric.get), sorted(set(spans) - numeric.keys())
+    parts = [by_number[part] for part in split_at_widest_gaps(sorted(numeric.values()), MOST_KEY_RANGES)]
+    initials = [ord(low[:1] or "\0") for low, _ in odd]
+    parts += [odd[part] for part in split_at_widest_gaps(initials, MOST_KEY_RANGES // 4)]
+    return [(min(low for low, _ in part), max(high for _, high in part)) for part in parts]
+
 
 def join_group_values(rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
     """Left-join a stored frame of one row per group, whose column `size` says how many rows the group has.

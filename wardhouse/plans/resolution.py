@@ -1,19 +1,24 @@
 """Plans for the dashboard's view and for reports on how fast requests are resolved."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.plans import sql
-from wardhouse.plans.snapshot import REPORT_DAY, read_fact
+from wardhouse.plans.snapshot import REPORT_DAY, read_fact, restore
 from wardhouse.reports import resolution
 from wardhouse.sources.warehouse import DASHBOARD_VIEW, publish_dashboard_view
 
+# A storm day, its month, and a week across the turn of a year.
+PERIODS = (("2025-08-12", "2025-08-12"), ("2025-08-01", "2025-08-31"), ("2024-12-30", "2025-01-05"))
+
 
 def dashboard_view_publish(spark: SparkSession, data_dir: str, view: str = DASHBOARD_VIEW) -> DataFrame:
     """Publish the dashboard's view over the snapshot's fact, and read through it."""
-    publish_dashboard_view(spark, view, f"{data_dir}/fact_requests.parquet")
-    return spark.table(view)
+    publish_dashboard_view(spark, view, f"{data_dir}/fact_requests.parquet", stored_by_day=False)
+    return spark.table(view).drop("created_day")
 
 
 DASHBOARD_VIEW_SQL = f"""
@@ -23,6 +28,23 @@ FROM {sql.DASHBOARD}
 """
 
 
+def dashboard_date_filter(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[str, str]] = PERIODS
+) -> DataFrame:
+    """Store the fact, publish its view, and answer each period, a first and a last day, from its own files."""
+    warehouse = restore(spark, data_dir, fact=True)
+    warehouse.publish_dashboard()
+    return reduce(DataFrame.union, (resolution.period_speed(spark, warehouse.view, *period) for period in periods))
+
+
+DASHBOARD_DATE_FILTER_SQL = f"""
+SELECT first_day, last_day, agency, complaint_type,
+       count(*) AS requests, count(closed_at) AS resolved, avg(hours) AS mean_hours
+FROM (VALUES {", ".join(f"(DATE '{first}', DATE '{last}')" for first, last in PERIODS)}) periods(first_day, last_day)
+JOIN {sql.DASHBOARD} ON created_at::DATE BETWEEN first_day AND last_day GROUP BY ALL
+"""
+
+
 def agency_resolution_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many requests each agency gets, how many it resolves, and how fast."""
     return resolution.agency_speed(read_fact(spark, data_dir))

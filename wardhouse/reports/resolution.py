@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardhouse.days import DayRange
 from wardhouse.functions.times import HOUR, day_of, midnight, month_of, utc_date, wall_micros
 from wardhouse.operators.dashboard import HOURS, dashboard, mean_hours, summed_measures, volume_measures
 from wardhouse.operators.series import histogram, median_of, percentile_of
 from wardhouse.schemas import CLUSTER_COLUMNS, STAMP
+from wardhouse.sources.files import batched_listing
 
 PERCENTS = (50, 90, 99)
 
@@ -120,3 +122,16 @@ def survival_curve(fact: DataFrame) -> DataFrame:
     steps = durations.select("agency", "duration_days", at_risk.alias("at_risk"), "closed").where("closed > 0")
     surviving = 1 - F.col("closed") / F.col("at_risk")
     return steps.withColumn("share_still_open", F.product(surviving).over(agency.orderBy("duration_days")))
+
+
+def period_speed(spark: SparkSession, view: str, first: date | str, last: date | str) -> DataFrame:
+    """Ask the dashboard's view for volume and speed over a period of creation days. Only their files are read."""
+    days = DayRange.of(first, last)
+    query = """
+        SELECT :first AS first_day, :last AS last_day, agency, complaint_type,
+               count(*) AS requests, count(closed_at) AS resolved, avg(resolution_hours) AS mean_hours
+        FROM IDENTIFIER(:view) WHERE created_day >= :first AND created_day <= :last
+        GROUP BY agency, complaint_type
+    """
+    with batched_listing(spark):
+        return spark.sql(query, {"view": view, "first": days.first, "last": days.last})

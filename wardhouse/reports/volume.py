@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import day_of, month_of, weekday_number
@@ -156,3 +156,20 @@ def spike_days(fact: DataFrame, baseline_days: int = 28, deviations: int = 3, fe
         (F.col("total").cast("double") / baseline_days).alias("baseline_mean"),
         (F.sqrt("spread") / baseline_days).alias("baseline_deviation"),
     )
+
+
+def published_row_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Count by feed the rows of a published warehouse, and those that its calendar and its view cover.
+
+    This needs only the names in the catalog, so it also shows what any other session that shares it can see.
+    """
+    return spark.sql(
+        f"""
+        SELECT ingestion_source, count(*) AS total_rows, count(dt_y_m_d) AS calendar_rows,
+               count(shown.unique_key) AS view_rows, count(shown.closed_at) AS resolved_rows
+        FROM {database}.fact_service_requests fact
+        LEFT JOIN {database}.dim_date ON fact.source_partition_date = dt_y_m_d
+        LEFT JOIN {database}.vw_dashboard_service_requests shown ON fact.unique_key = shown.unique_key
+        GROUP BY ingestion_source
+        """
+    )

@@ -1,6 +1,6 @@
 """Paths on any file system that Spark can reach, and rules for sizing, listing and scanning the files of a table."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +49,11 @@ class StoragePath:
         pattern = "*" if values is None else "{" + ",".join(map(str, values)) + "}"
         return [f"{self}/{name}" for name in self.names(f"{column}={pattern}")]
 
+    def write_options(self) -> dict[str, str]:
+        """Return options for writing many Parquet files here. On a local disk they spare each its checksum file."""
+        plain = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+        return plain if self.uri().startswith("file:") else {}
+
     def read_text(self) -> str:
         """Return the content of a small file."""
         stream = self.file_system.open(self.hadoop_path)
@@ -71,12 +76,12 @@ class StoragePath:
             raise OSError(f"could not rename {self} to {target}")
 
 
-def even_file_rows(partition_rows: Collection[int], most: int) -> int:
+def even_file_rows(rows: int, partitions: int, most: int) -> int:
     """Choose a file size that cuts a large partition into files no larger than an average partition.
 
     A write with few partitions is cut up too, so that reading it back is not left to a single task.
     """
-    return min(most, max(_FEWEST_FILE_ROWS, sum(partition_rows) // max(len(partition_rows), _FEWEST_FILES)))
+    return min(most, max(_FEWEST_FILE_ROWS, rows // max(partitions, _FEWEST_FILES)))
 
 
 def large_files_apart(scan: DataFrame) -> DataFrame:

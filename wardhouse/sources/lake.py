@@ -41,7 +41,7 @@ class Lake:
         Each day among them is replaced whole, and no other is touched.
         """
         sizes = dict(lines.groupBy("folder_day").count().collect())
-        file_rows = even_file_rows(sizes.values(), LARGEST_FILE_ROWS)
+        file_rows = even_file_rows(sum(sizes.values()), len(sizes), LARGEST_FILE_ROWS)
         tasks = max(task_slots(self.spark), sum(sizes.values()) // LARGEST_FILE_ROWS)
         # A gzip file cannot be split when it is read, so a large day is dealt out over many. Copies of one line are
         # all dealt alike; rebalancing and the limit on a file's records divide those.

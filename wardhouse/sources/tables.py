@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
@@ -29,7 +29,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 LARGEST_FILE_ROWS = 2_000_000
 
-Dates = Collection[date | None]
+# Dates are carried as their text, because Spark also has dates before the year 1 and after 9999, and Python has not.
+Dates = Collection[date | str | None]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class UpsertResult:
 
     affected: int = 0
     updated: int = 0
-    dates: frozenset[date | None] = frozenset()
+    dates: frozenset[str | None] = frozenset()
 
     @property
     def inserted(self) -> int:
@@ -114,13 +115,17 @@ class RewritableTable(Table, ABC):
                 self._finish(copies / name)
 
     @abstractmethod
-    def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
+    def _publish(self, rows: DataFrame, plan: dict) -> None:
         """Write the copy's rows into the table. Doing so twice must be harmless."""
 
+    def _measures(self) -> list[Column]:
+        """Return the aggregates of the new rows that `_publish` finds in its plan."""
+        return [F.count("*").alias("rows")]
+
     def _rewrite(self, rows: DataFrame, partitions: Sequence[str | None] = ()) -> None:
-        copy = Scratch(self.spark, self._copies())
-        rows.write.parquet(str(copy.folder / "rows"))
-        plan = {"schema": rows.schema.jsonValue(), "partitions": partitions}
+        copy, measured = Scratch(self.spark, self._copies()), Observation()
+        rows.observe(measured, *self._measures()).write.parquet(str(copy.folder / "rows"))
+        plan = {"schema": rows.schema.jsonValue(), "partitions": partitions, "measures": measured.get}
         (copy.folder / "plan.json").write_text(json.dumps(plan))
         (copy.folder / "READY").write_text("")
         self._finish(copy.folder)
@@ -129,7 +134,7 @@ class RewritableTable(Table, ABC):
     def _finish(self, copy: StoragePath) -> None:
         plan = json.loads((copy / "plan.json").read_text())
         rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(str(copy / "rows"))
-        self._publish(rows, plan["partitions"])
+        self._publish(rows, plan)
         (copy / "READY").rename(copy / "PUBLISHED")
 
     def _copies(self) -> StoragePath:
@@ -178,69 +183,92 @@ class DatedTable(RewritableTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Adding none records the declared columns, in a file without rows."""
-        if rows.isEmpty():
+        if not self._write(rows, "append"):
             self._write_no_rows([None], "append")
-        else:
-            super().append(rows)
 
     def replace(self, rows: DataFrame, dates: Dates) -> None:
         """Make `rows` the whole content of their dates, and empty those of `dates` that get no row."""
-        self._rewrite(self._declared(rows), [day and day.isoformat() for day in dates])
+        self._rewrite(self._declared(rows), [day and str(day) for day in dates])
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which may be read from this table, its whole content."""
         self.replace(rows, self._rows_per_date(self.read_with_partition()))
 
+    overwrite = replace_all
+
+    def dates_of(self, rows: DataFrame) -> Dates:
+        """Return the dates under which some rows would be stored."""
+        return self._rows_per_date(rows.select(self.date_of.alias(self.partition))).keys()
+
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], precedence: Sequence[str] = (), withdrawn: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        withdrawn: DataFrame | None = None,
+        *,
+        key_fixes_date: bool = False,
     ) -> UpsertResult:
         """Let `rows` replace the stored rows with their keys, or add them, rewriting only the dates concerned.
 
         With `precedence`, a stored row that is greater in those columns stays instead. Stored rows whose keys are
-        in `withdrawn` go even if nothing replaces them. A key may move to another date, so every date is searched
-        for it, but that search reads only the key columns.
+        in `withdrawn` go even if nothing replaces them. Unless `key_fixes_date`, a key may move to another date, so
+        it is searched for in the key column of every file whose range of keys could hold it.
         """
         self.create()
-        searched = stored = self.read_with_partition()
         with Scratch(self.spark) as scratch:
             incoming = scratch.store(self._dated(rows))
+
+            def touched_keys() -> DataFrame:
+                written = incoming.select(*key)
+                return written if withdrawn is None else written.union(withdrawn.select(*key))
+
+            stored = self.read_with_partition(self.dates_of(touched_keys()) if key_fixes_date else None)
             if precedence:
-                contested = KeySet(incoming.select(*key))
-                searched = self._on_dates(stored, self._rows_per_date(contested.members(stored)))
-                incoming = scratch.store(not_outranked(incoming, contested.members(searched), key, precedence))
-            written = incoming.select(*key)
-            keys = KeySet(written if withdrawn is None else written.union(withdrawn.select(*key)))
-            leaving = self._rows_per_date(keys.members(searched))
-            arriving = self._rows_per_date(incoming)
-            dates = frozenset(leaving) | frozenset(arriving)
-            neighbours = self._on_dates(stored, dates)
-            if leaving or not neighbours.isEmpty():
-                self.replace(keys.others(neighbours).unionByName(incoming), dates)
-            elif dates:
+                rivals = KeySet(incoming.select(*key)).members(stored)
+                rivals = self._on_dates(rivals, self._rows_per_date(rivals))
+                incoming = scratch.store(not_outranked(incoming, rivals, key, precedence))
+            keys = KeySet(touched_keys())
+            result = self._count_moves(keys.members(stored), incoming)
+            neighbours = self._on_dates(stored, result.dates)
+            if result.updated or not neighbours.isEmpty():
+                self.replace(keys.others(neighbours).unionByName(incoming), result.dates)
+            elif result.dates:
                 # Only new dates, as on an ordinary daily load: there is no stored row to protect with a copy.
-                self._publish(incoming, [])
-        return UpsertResult(sum(arriving.values()), sum(leaving.values()), dates)
+                self._publish(incoming, {"partitions": []})
+        return result
 
-    def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
-        dates = {day and date.fromisoformat(day) for day in partitions}
-        sizes = self._rows_per_date(self._dated(rows))
-        self._writer(rows, sizes).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _count_moves(self, leaving: DataFrame, arriving: DataFrame) -> UpsertResult:
+        day = F.col(self.partition).cast("string").alias("day")
+        moves = leaving.select(day, F.lit(False).alias("arrives")).union(arriving.select(day, F.lit(True)))
+        arrived, left, days = moves.agg(F.count_if("arrives"), F.count_if(~F.col("arrives")), _each("day")).first()
+        return UpsertResult(arrived, left, frozenset(day or None for day in days.split(",") if arrived + left))
+
+    def _measures(self) -> list[Column]:
+        return [*super()._measures(), _each(self.date_of.cast("string")).alias("dates")]
+
+    def _publish(self, rows: DataFrame, plan: dict) -> None:
+        self._root().make_folder()
+        dates, filled = set(plan["partitions"]), self._write(rows, "overwrite", plan.get("measures"))
         # A dynamic overwrite passes over a date that gets no rows, which would leave a moved key in both places.
-        if emptied := dates - sizes.keys():
+        if emptied := dates - filled:
             self._write_no_rows(emptied, "overwrite")
         if self.on_replace:
-            self.on_replace(rows, dates | sizes.keys())
-
-    def _writer(self, rows: DataFrame, sizes: dict[date | None, int] | None = None) -> DataFrameWriter:
-        """Cut the rows into even ranges, so that a huge date is shared by many tasks and its files do not overlap."""
-        dated = self._dated(rows)
-        sizes = self._rows_per_date(dated) if sizes is None else sizes
-        total, file_rows = sum(sizes.values()), even_file_rows(sizes.values(), LARGEST_FILE_ROWS)
-        worthwhile_tasks = min(task_slots(self.spark), len(sizes) + total // file_rows)
-        tasks = max(1, worthwhile_tasks, math.ceil(total / LARGEST_FILE_ROWS))
+            self.on_replace(rows, dates | filled)
+
+    def _write(self, rows: DataFrame, mode: str, measures: dict | None = None) -> set[str | None]:
+        """Write rows and return their dates. Even ranges share a huge date among tasks whose files do not overlap."""
+        measures = measures or rows.agg(*self._measures()).first()
+        total, dates = measures["rows"], {day or None for day in measures["dates"].split(",")}
+        if not total:
+            return set()
+        file_rows = even_file_rows(total, len(dates), LARGEST_FILE_ROWS)
+        tasks = max(min(task_slots(self.spark), len(dates) + total // file_rows), math.ceil(total / LARGEST_FILE_ROWS))
         order = [self.partition, *self.sort_by]
-        writer = dated.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
-        return writer.partitionBy(self.partition).option("maxRecordsPerFile", file_rows * 3 // 2)
+        writer = self._dated(rows).repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
+        options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": file_rows * 3 // 2}
+        writer.options(**options, **self._root().write_options()).parquet(self.path, mode, self.partition)
+        return dates
 
     def _write_no_rows(self, dates: Dates, mode: str) -> None:
         """Give each date a file without rows. That takes a tiny job per date, so they run side by side."""
@@ -262,8 +290,26 @@ class DatedTable(RewritableTable):
         listed = day.isin([str(value) for value in dates if value])
         return rows.where(listed | day.isNull() if None in dates else listed)
 
-    def _rows_per_date(self, rows: DataFrame) -> dict[date | None, int]:
-        return dict(rows.groupBy(self.partition).count().collect())
+    def _rows_per_date(self, rows: DataFrame) -> dict[str | None, int]:
+        return dict(rows.groupBy(F.col(self.partition).cast("string")).count().collect())
+
+
+def _each(day: Column | str) -> Column:
+    """Aggregate dates as text to one list of the distinct ones, joined by commas, in which null is the empty text."""
+    return F.array_join(F.collect_set(F.coalesce(day, F.lit(""))), ",")
+
+
+class LiveTable(Table):
+    """A small table that is replaced while others read it. The old rows stay until the new ones are written."""
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace all contents with rows that are not read from this table."""
+        # A dynamic overwrite swaps the folder in at the very end, but does nothing without rows.
+        swap = "static" if rows.isEmpty() else "dynamic"
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", swap).parquet(self.path)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._declared(rows).withColumn("edition", F.lit("current")).write.partitionBy("edition")
 
 
 class BatchTable(RewritableTable):
@@ -272,6 +318,14 @@ class BatchTable(RewritableTable):
     BATCH = "batch"
     UNBATCHED = "base"
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows outside any batch. Adding none records the declared columns, in a file without rows."""
+        self._declared(rows).write.mode("append").parquet(f"{self.path}/{self.BATCH}={self.UNBATCHED}")
+
+    def exists(self) -> bool:
+        """Tell whether the table has any file, from which a reader could learn its columns."""
+        return bool(self._root().partitions(self.BATCH))
+
     def add_batch(self, name: str, rows: DataFrame) -> None:
         """Store the rows of one batch."""
         self._declared(rows).write.mode("overwrite").parquet(f"{self.path}/{self.BATCH}={name}")
@@ -289,8 +343,9 @@ class BatchTable(RewritableTable):
         """Make `rows`, which may be read from this table, its whole content."""
         self._rewrite(self._declared(rows))
 
-    def _publish(self, rows: DataFrame, partitions: Sequence[str | None]) -> None:
+    def _publish(self, rows: DataFrame, plan: dict) -> None:
         self.overwrite(rows)
+        Table.create(self)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._declared(rows).withColumn(self.BATCH, F.lit(self.UNBATCHED)).write.partitionBy(self.BATCH)

@@ -12,7 +12,7 @@ from wardhouse.functions.times import day_of
 from wardhouse.operators.calendar import CALENDAR_DAYS, date_dimension
 from wardhouse.operators.dashboard import SUMMARY, VIEW_COLUMNS, VIEW_CONDITION, daily_summary
 from wardhouse.session import local_frame
-from wardhouse.sources.files import batched_listing
+from wardhouse.sources.files import StoragePath, batched_listing
 from wardhouse.sources.lake import Lake
 from wardhouse.sources.tables import BatchTable, DatedTable, Dates, Table
 
@@ -20,6 +20,9 @@ FACT_TABLE = "fact_service_requests"
 CALENDAR_TABLE = "dim_date"
 DASHBOARD_VIEW = "vw_dashboard_service_requests"
 
+# The cast gives the column its type while the fact has no dated row, and vanishes once it has.
+_STORED_DAY = "CAST(created_day AS DATE) AS created_day"
+
 
 class Warehouse:
     """A warehouse under one root folder. Its lake lies there too, unless `lake` names another place.
@@ -96,6 +99,33 @@ class Warehouse:
         self.summary.read().createOrReplaceTempView("dashboard_summary")
         self.publish_dashboard()
 
+    def publish_catalog(self, database: str) -> None:
+        """Give the main tables and the dashboard's view lasting names in a database of Spark's catalog.
+
+        Each name is a stored view of its table's folder. So every session that shares the catalog sees each finished
+        merge, and no writer has to tell the catalog of new days. Publishing again changes no row.
+        """
+        for table in (self.fact, self.daily_staging, self.stream_staging):
+            table.create()
+        if not StoragePath(self.spark, self.path(CALENDAR_TABLE)).exists():
+            self.build_calendar()
+        location = StoragePath(self.spark, self.path("catalog")).uri().replace("'", "%27")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+        columns = {
+            FACT_TABLE: [*schemas.FACT.names, _STORED_DAY],
+            CALENDAR_TABLE: ["*"],
+            "daily_staging": schemas.DAILY_STAGING.names,
+            "stream_staging": schemas.RAW.names,
+        }
+        with batched_listing(self.spark):
+            # The files from before an upgrade lack a column, and unless told otherwise Spark looks at only one file.
+            is_mixed = not set(schemas.FACT.names) <= set(self.spark.read.parquet(self.fact.path).columns)
+            for name, listed in columns.items():
+                options = f"WITH ('mergeSchema' = '{is_mixed and name == FACT_TABLE}')"
+                query = f"SELECT {', '.join(listed)} FROM {_files(self.path(name))} {options}"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+        publish_dashboard_view(self.spark, f"{database}.{DASHBOARD_VIEW}", self.fact.path)
+
     def build_summary(self) -> None:
         """Build the daily summary from the whole fact. From then on, every merge refreshes the days it touches."""
         self.fact.create()
@@ -103,14 +133,21 @@ class Warehouse:
 
     def _refresh_summary(self, fact_rows: DataFrame, days: Dates) -> None:
         if self.summary.exists():
-            touched = local_frame(self.spark, zip(days), "created_day date")
-            self.summary.upsert(daily_summary(fact_rows), ["created_day"], withdrawn=touched)
+            touched = local_frame(self.spark, zip(days), "day string").select(day_of("day").alias("created_day"))
+            self.summary.upsert(daily_summary(fact_rows), ["created_day"], withdrawn=touched, key_fixes_date=True)
+
 
+def publish_dashboard_view(spark: SparkSession, name: str, fact_path: str, stored_by_day: bool = True) -> None:
+    """Define the dashboard's view over a stored fact. It is kept as SQL, so each query sees the latest merge.
 
-def publish_dashboard_view(spark: SparkSession, name: str, fact_path: str) -> None:
-    """Define the dashboard's view over a stored fact. It is kept as SQL, so each query sees the latest merge."""
+    Its last column is `created_day`. If the fact is stored by day, a filter on that reads only those days' files.
+    """
     kind = "VIEW" if "." in name else "TEMPORARY VIEW"
-    files = "parquet.`" + fact_path.replace("`", "``") + "`"
-    query = f"SELECT {', '.join(VIEW_COLUMNS)} FROM {files} WHERE {VIEW_CONDITION}"
+    day = _STORED_DAY if stored_by_day else "CAST(created_at AS DATE) AS created_day"
+    query = f"SELECT {', '.join(VIEW_COLUMNS)}, {day} FROM {_files(fact_path)} WHERE {VIEW_CONDITION}"
     with batched_listing(spark):
         spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
+
+
+def _files(path: str) -> str:
+    return "parquet.`" + path.replace("`", "``") + "`"
