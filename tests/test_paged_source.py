@@ -2,12 +2,14 @@
 
 import io
 import json
+import socket
 import subprocess
 import sys
 from collections import Counter
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
@@ -16,8 +18,9 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from tests.rows import request, source_rows, values
+from tests.rows import NOW, request, source_rows, values
 from wardhouse.days import DayRange
+from wardhouse.jobs.extract import extract
 from wardhouse.sources import paged
 from wardhouse.sources.page_clients import HttpPages, StoredPages, store_pages
 from wardhouse.sources.paged import PagedSource, Retries, SourceBusyError
@@ -60,7 +63,7 @@ def test_a_day_ends_at_its_first_short_or_empty_page(spark, tmp_path):
     assert fetched.count() == sum(sizes)
     requests = Counter(int(note.name.split("_")[0]) for note in tmp_path.iterdir())
     assert [requests[day] for day in (1, 2, 3, 4)] == [1, 1, 2, 3]
-    assert 14 <= requests[5] <= 21
+    assert 14 <= requests[5] <= 15
 
 
 def test_rows_beyond_a_short_page_are_not_part_of_the_day(spark, tmp_path):
@@ -102,6 +105,23 @@ def test_a_stored_export_is_served_in_stable_order(spark, tmp_path, page_size):
     assert [json.loads(record) for (record,) in source.read_newest(2).collect()] == records[:-3:-1]
 
 
+def test_each_page_gets_its_own_stamp(spark, warehouse):
+    client = store_pages(source_rows(spark, *map(request, "abc")), DayRange.of("2025-01-15"), warehouse.path("pages"))
+    source = PagedSource(spark, client, 2, clock=lambda page: NOW + timedelta(seconds=page / 2))
+    extract(source, warehouse.lake, "2025-01-15")
+    stamps = [stamp for _, stamp in values(warehouse.lake.records(), "unique_key", "etl_extracted_at_utc")]
+    assert stamps == ["2025-06-01T00:00:00.5+00:00"] * 2 + ["2025-06-01T00:00:01+00:00"]
+
+
+def test_connecting_gets_less_time_than_reading(monkeypatch):
+    # The socket and its answer are made up.
+    connect = Mock(**{"return_value.makefile.return_value": io.BytesIO(b"HTTP/1.0 200 OK\r\n\r\n[]")})
+    monkeypatch.setattr(socket, "create_connection", connect)
+    assert HttpPages("http://source.invalid").fetch(None, 1, 0) == []
+    assert connect.call_args.args[1] == 15
+    connect.return_value.settimeout.assert_called_once_with(300)
+
+
 def http_client(answer, seen):
     def open_url(request, timeout):
         seen.append(request)

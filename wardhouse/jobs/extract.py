@@ -44,11 +44,13 @@ def extract(
     """Publish one day or a range of days to the lake and return the manifest.
 
     Records keep all their fields, also those the warehouse does not know. A day without records is an error: it
-    is logged, marked in the manifest and publishes nothing, so an earlier extract of that day stays.
+    is logged, marked in the manifest and publishes nothing, so an earlier extract of that day stays. Unless a
+    `clock` is given, the records of a paged source are stamped with the moment at which their page arrived.
     """
     days = DayRange.of(first, last)
     records = source.read_days(days)
-    line = with_fields(F.col("record"), extract_lineage(F.col("day"), dataset_id, read_clock(clock)))
+    stamp = F.col("fetched_at") if clock is None and "fetched_at" in records.columns else read_clock(clock)
+    line = with_fields(F.col("record"), extract_lineage(F.col("day"), dataset_id, stamp))
     sizes = lake.publish(records.select(F.col("day").alias("folder_day"), line.alias("line")))
     counts = local_frame(lake.spark, sizes.items(), "day date, count bigint")
     lake.write_manifest(days, build_manifest(counts, days, lake))

@@ -5,10 +5,10 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date, timedelta
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import urlencode
-from urllib.request import Request, urlopen
+from urllib.request import AbstractHTTPHandler, HTTPHandler, HTTPSHandler, Request, build_opener
 
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -31,6 +31,37 @@ BUSY_STATUSES = (429, 500, 502, 503, 504)
 # The header in which the endpoint expects an application's token.
 TOKEN_HEADER = "X-App-Token"
 
+# A host that is down should fail fast, while a large page may take minutes to come.
+CONNECT_SECONDS = 15.0
+READ_SECONDS = 300.0
+
+_ALL_DAYS = "all"
+
+
+class _QuickConnect(AbstractHTTPHandler):
+    """Gives up on connecting after `CONNECT_SECONDS`, and applies the request's own timeout only to reading."""
+
+    def do_open(self, http_class: type[HTTPConnection], req: Request, **settings: object) -> HTTPResponse:
+        class Connection(http_class):
+            def connect(self) -> None:
+                self.timeout = CONNECT_SECONDS
+                super().connect()
+                self.sock.settimeout(req.timeout)
+
+        return super().do_open(Connection, req, **settings)
+
+
+class _QuickHttp(_QuickConnect, HTTPHandler):
+    pass
+
+
+class _QuickHttps(_QuickConnect, HTTPSHandler):
+    pass
+
+
+def _open_url(request: Request, timeout: float) -> HTTPResponse:
+    return build_opener(_QuickHttp, _QuickHttps).open(request, timeout=timeout)
+
 
 @dataclass(frozen=True)
 class HttpPages:
@@ -38,13 +69,16 @@ class HttpPages:
 
     url: str
     token: str | None = field(default=None, repr=False)
-    timeout: float = 300.0
-    open_url: Callable = urlopen
-
-    def fetch(self, day: date, limit: int, offset: int) -> list[str]:
-        """Return one page of a day."""
+    timeout: float = READ_SECONDS
+    open_url: Callable = _open_url
+
+    def fetch(self, day: date | None, limit: int, offset: int) -> list[str]:
+        """Return one page of a day, or of all records."""
+        page = {"order": "created_date ASC, unique_key ASC", "limit": limit, "offset": offset}
+        if day is None:
+            return self._get(**page)
         created = f"created_date >= '{day}T00:00:00.000' AND created_date < '{day + timedelta(days=1)}T00:00:00.000'"
-        return self._get(where=created, order="created_date ASC, unique_key ASC", limit=limit, offset=offset)
+        return self._get(where=created, **page)
 
     def newest(self, limit: int) -> list[str]:
         """Return the records that were created last."""
@@ -81,11 +115,12 @@ class StoredPages:
     uri: str
     block_size: int = PAGE_SIZE
 
-    def fetch(self, day: date, limit: int, offset: int) -> list[str]:
-        """Return one page of a day."""
+    def fetch(self, day: date | None, limit: int, offset: int) -> list[str]:
+        """Return one page of a day, or of all records if the export was stored without days."""
         first, skipped = divmod(offset, self.block_size)
         numbers = range(first, (offset + limit - 1) // self.block_size + 1)
-        records = [record for number in numbers for record in self._block(f"block={day}_{number:012d}")]
+        names = (f"block={day or _ALL_DAYS}_{number:012d}" for number in numbers)
+        records = [record for name in names for record in self._block(name)]
         return records[skipped : skipped + limit]
 
     def newest(self, limit: int) -> list[str]:
@@ -105,21 +140,25 @@ class StoredPages:
         return block.sort_by("offset")["record"].to_pylist()
 
 
-def store_pages(raw: DataFrame, days: DayRange, folder: str, block_size: int = PAGE_SIZE) -> StoredPages:
-    """Lay out the raw records of some days in a new folder, by creation time and then key, null keys last."""
+def store_pages(raw: DataFrame, days: DayRange | None, folder: str, block_size: int = PAGE_SIZE) -> StoredPages:
+    """Lay out the raw records of some days, or all as one, in a new folder: by creation time and key, nulls last."""
+    chosen = day_slice(raw, days, "_day") if days else raw.withColumn("_day", F.lit(_ALL_DAYS))
+    created = read_time(F.col("created_date"))
     # The arrival number tells identical records apart, and the checkpoint keeps it from changing on a retry.
     records = checkpoint(
-        day_slice(raw, days, "_day").select(
-            F.col("_day").alias("day"),
+        chosen.select(
+            F.col("_day").cast("string").alias("day"),
             to_object(raw.columns).alias("record"),
-            read_time(F.col("created_date")).alias("created_at"),
+            created.isNull().alias("undated"),
+            created.alias("created_at"),
             F.col(KEY).isNull().alias("keyless"),
             KEY,
             F.monotonically_increasing_id().alias("arrival"),
         )
     )
-    numbered = with_running(records, ["day"], ["created_at", "keyless", KEY, "arrival"], offset=rows_before())
-    block = F.format_string("%s_%012d", F.col("day").cast("string"), F.floor(F.col("offset") / block_size))
+    order = ["undated", "created_at", "keyless", KEY, "arrival"]
+    numbered = with_running(records, ["day"], order, offset=rows_before())
+    block = F.format_string("%s_%012d", "day", F.floor(F.col("offset") / block_size))
     blocks = numbered.select("offset", "record", block.alias("block"))
     with spread_small_files(raw.sparkSession):
         blocks.repartition("block").write.partitionBy("block").parquet(folder)

@@ -1,9 +1,9 @@
-"""Reading a source that serves one day at a time in pages, with the executors doing the fetching."""
+"""Reading a source that serves a day, or all that it has, in pages, with the executors doing the fetching."""
 
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 from typing import Protocol
 
@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.days import DayRange
+from wardhouse.operators.joins import join_null_safe
 from wardhouse.session import local_frame, task_slots
 from wardhouse.sources.scratch import checkpoint
 
 PAGE_SIZE = 50_000
 
-_FETCHED = "day date, page bigint, position bigint, record string"
+_FETCHED = "day date, page bigint, position bigint, record string, fetched_at timestamp"
 
 
 class SourceBusyError(Exception):
@@ -30,8 +31,8 @@ class SourceBusyError(Exception):
 class PageClient(Protocol):
     """Access to a paged source. It is sent to the executors, so it must be picklable."""
 
-    def fetch(self, day: date, limit: int, offset: int) -> list[str]:
-        """Return the JSON text of up to `limit` of a day's records, in order of creation time and then key."""
+    def fetch(self, day: date | None, limit: int, offset: int) -> list[str]:
+        """Return the JSON text of up to `limit` records of a day, or of all, by creation time and then key."""
 
     def newest(self, limit: int) -> list[str]:
         """Return the JSON text of the records that were created last."""
@@ -54,12 +55,17 @@ class Retries:
         return request()
 
 
+def _present_moment(_page: int) -> datetime:
+    return datetime.now(UTC)
+
+
 @dataclass(frozen=True)
 class PagedSource:
     """A request source behind a `PageClient`.
 
     `connections` limits how many pages are fetched at once, and `pause` is a wait in seconds after each full
-    page. Both are there to respect the source's rate limit.
+    page. Both are there to respect the source's rate limit. `clock` is asked, with a page's number, for the
+    stamp of each page as it arrives.
     """
 
     spark: SparkSession
@@ -68,18 +74,34 @@ class PagedSource:
     retries: Retries = Retries()
     connections: int | None = None
     pause: float = 0.0
+    clock: Callable[[int], datetime] = _present_moment
 
     def read_days(self, days: DayRange) -> DataFrame:
-        """Return `day` and `record`, with the `page` and the `position` in the day, both counted from 1.
+        """Return `day` and `record`, with the `page` and the `position` in the day, both from 1, and `fetched_at`."""
+        return self._read(list(days))
+
+    def read_all(self) -> DataFrame:
+        """Return every record, also one without a readable creation time, like `read_days` but without a day."""
+        return self._read([None]).drop("day")
 
-        A day ends at its first short page, so its length is not known beforehand. Pages are therefore fetched in
-        waves over the days that have not ended, and the waves widen so that a huge day is soon read by many tasks.
-        Each wave is stored: the source is asked for a page once, whatever happens to the result afterwards.
+    def read_newest(self, count: int) -> DataFrame:
+        """Return `record` for the requests that were created last, of which one request can fetch a page at most."""
+        if count > self.page_size:
+            raise ValueError(f"at most {self.page_size} newest records can be fetched; read whole days instead")
+        records = self.retries.call(partial(self.client.newest, count))
+        return local_frame(self.spark, zip(records), "record string")
+
+    def _read(self, open_days: list[date | None]) -> DataFrame:
+        """Fetch pages in waves over the days that have not ended.
+
+        A day ends at its first short page, so its length is not known beforehand. The waves widen so that a huge day
+        is soon read by many tasks, but never look further ahead than the connections reach at once. Each wave is
+        stored: the source is asked for a page once, whatever happens to the result afterwards.
         """
-        waves = []
-        open_days, next_page = list(days), 1
+        waves, next_page = [], 1
         while open_days:
-            pages = range(next_page, next_page + max(1, next_page // 2))
+            look_ahead = min(next_page // 2, self._tasks() // len(open_days))
+            pages = range(next_page, next_page + max(1, look_ahead))
             fetched = self._fetch(open_days, pages)
             sizes = {(day, page): size for day, page, size in fetched.groupBy("day", "page").count().collect()}
             last_pages = {
@@ -89,28 +111,29 @@ class PagedSource:
             # A source that grows while it is read may serve rows beyond the short page that ended their day.
             if any(page > last_pages[day] for day, page in sizes):
                 ends = local_frame(self.spark, last_pages.items(), "day date, last_page bigint")
-                fetched = fetched.join(ends, "day").where("page <= last_page").drop("last_page")
+                fetched = join_null_safe(fetched, ends, ["day"], "inner").where("page <= last_page").drop("last_page")
             waves.append(fetched)
             open_days, next_page = [day for day in open_days if last_pages[day] == pages.stop], pages.stop
         return reduce(DataFrame.unionByName, waves)
 
-    def read_newest(self, count: int) -> DataFrame:
-        """Return `record` for the requests that were created last, of which one request can fetch a page at most."""
-        if count > self.page_size:
-            raise ValueError(f"at most {self.page_size} newest records can be fetched; read whole days instead")
-        records = self.retries.call(partial(self.client.newest, count))
-        return local_frame(self.spark, zip(records), "record string")
+    def _tasks(self) -> int:
+        return self.connections or task_slots(self.spark)
 
-    def _fetch(self, days: list[date], pages: range) -> DataFrame:
+    def _fetch(self, days: list[date | None], pages: range) -> DataFrame:
         requests = [(day, page) for day in days for page in pages]
-        tasks = min(len(requests), self.connections or task_slots(self.spark))
-        fetch = partial(_fetch_pages, self.client, self.page_size, self.retries, self.pause)
+        tasks = min(len(requests), self._tasks())
+        fetch = partial(_fetch_pages, self.client, self.page_size, self.retries, self.pause, self.clock)
         spread = local_frame(self.spark, requests, "day date, page bigint").repartition(tasks)
         return checkpoint(spread.mapInArrow(fetch, _FETCHED))
 
 
 def _fetch_pages(
-    client: PageClient, size: int, retries: Retries, pause: float, requests: Iterator[pa.RecordBatch]
+    client: PageClient,
+    size: int,
+    retries: Retries,
+    pause: float,
+    clock: Callable[[int], datetime],
+    requests: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in requests:
         for day, page in zip(batch["day"], batch["page"], strict=True):
@@ -122,6 +145,7 @@ def _fetch_pages(
                     "page": pa.repeat(page, len(records)),
                     "position": pa.array(range(offset + 1, offset + 1 + len(records)), pa.int64()),
                     "record": pa.array(records, pa.string()),
+                    "fetched_at": pa.repeat(pa.scalar(clock(page.as_py()), pa.timestamp("us", "UTC")), len(records)),
                 }
             )
             if len(records) == size:
