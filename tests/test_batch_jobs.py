@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_frames
-from tests.rows import NOW, THIRD, frame, lake_lines, request, source_rows, values
+from tests.rows import NOW, THIRD, fact_rows, frame, lake_lines, request, source_rows, values
 from wardhouse.days import DayRange
 from wardhouse.jobs import run_log
 from wardhouse.jobs.batch_load import LoadFailedError, backfill, load_day, load_log, rebuild_from_lake
@@ -145,13 +145,26 @@ def test_a_backfill_equals_loading_the_days_one_by_one(spark, warehouse, tmp_pat
     report = backfill(warehouse, requests, JAN_15, JAN_18, clock=NOW)
 
     stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
-    for day in DayRange(JAN_15, JAN_18):
-        load_day(stepwise, requests, day, clock=NOW)
+    one_by_one = [load_day(stepwise, requests, day, clock=NOW).days[0] for day in DayRange(JAN_15, JAN_18)]
+    assert list(report.days) == one_by_one
+    assert [day.failed_step for day in report.days] == [None, "extract", None, "staging_gate"]
     assert report.skipped_days == [JAN_16, JAN_18]
     assert values(warehouse.fact.read(), "source_partition_date") == ["2025-01-15", "2025-01-17"]
     assert_same_frames(warehouse.fact.read(), stepwise.fact.read())
 
 
+def test_a_later_day_does_not_cover_up_for_an_earlier_one(spark, warehouse):
+    stored = [request("undated", None), request("stray"), *[request("twice", "2025-02-01")] * 2]
+    warehouse.fact.append(fact_rows(spark, *stored))
+    repairs = [request("undated", "2025-01-16"), request("twice", "2025-01-17"), request("stray", "2025-01-17")]
+    report = backfill(warehouse, source(spark, request("a"), *repairs), JAN_15, JAN_17, clock=NOW)
+    assert [day.failed_rules for day in report.days] == [
+        ("day_count_matches", "keys_unique", "created_filled"),
+        ("keys_unique",),
+        (),
+    ]
+
+
 def test_a_rebuild_takes_the_last_sound_day_whatever_the_stamps(spark, warehouse):
     lines = {
         JAN_15: [request("7", stamp=THIRD, status="first")],

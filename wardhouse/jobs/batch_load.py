@@ -1,7 +1,7 @@
 """The batch feed from end to end: source, lake, staging, staging gate, merge, warehouse gate.
 
-A daily load is a backfill of one day. All days of a range go through each step together, so a year takes as many
-Spark jobs as a day, and the result is that of loading the days one by one in date order.
+A daily load is a backfill of one day. All days of a range go through each step together, so a year takes hardly
+more Spark jobs than a day. The fact and the gates' verdicts are those of loading the days one by one in date order.
 """
 
 import logging
@@ -16,12 +16,20 @@ from wardhouse.days import read_clock
 from wardhouse.jobs.extract import extract
 from wardhouse.jobs.merge import upsert_fact
 from wardhouse.jobs.staging import stage_from_lake
-from wardhouse.operators.gates import STAGING_RULES, WAREHOUSE_RULES, check_staging, check_warehouse, failed_rules
+from wardhouse.operators.gates import (
+    STAGING_RULES,
+    WAREHOUSE_RULES,
+    check_staging,
+    check_warehouse,
+    daily_changes,
+    failed_rules,
+)
 from wardhouse.operators.records import stamp_load, to_typed
 from wardhouse.operators.versions import last_loaded
 from wardhouse.schemas import BATCH, DATASET_ID
 from wardhouse.session import local_frame
 from wardhouse.sources.requests import RequestSource
+from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.tables import Table, UpsertResult
 from wardhouse.sources.warehouse import Warehouse
 
@@ -113,9 +121,8 @@ def backfill(
     dataset_id: str = DATASET_ID,
 ) -> LoadReport:
     """Load a range of days. A day that is empty or fails the staging gate is skipped whole and stops no other."""
-    now = read_clock(clock)
-    manifest = extract(source, warehouse.lake, first, last, clock=now, dataset_id=dataset_id)
-    return _load_from_lake(warehouse, dict(manifest.select("target_date", "row_count").collect()), now)
+    manifest = extract(source, warehouse.lake, first, last, clock=clock, dataset_id=dataset_id)
+    return _load_from_lake(warehouse, dict(manifest.select("target_date", "row_count").collect()), read_clock(clock))
 
 
 def rebuild_from_lake(warehouse: Warehouse, *, clock: datetime | None = None) -> LoadReport:
@@ -133,9 +140,14 @@ def _load_from_lake(warehouse: Warehouse, expected_rows: dict[date, int], now: d
     merge = UpsertResult()
     if passing := [outcome for outcome in staged if not outcome.failed_step]:
         rows = warehouse.daily_staging.read().where(F.col("folder_day").isin([str(outcome.day) for outcome in passing]))
-        versions = last_loaded(to_typed(rows, keep=["folder_day"]), ["folder_day"])
-        merge = upsert_fact(warehouse, stamp_load(versions, BATCH, now))
-        outcomes += _check_merged(warehouse.fact.read(), passing)
+        versions = to_typed(rows, keep=["folder_day"])
+        warehouse.fact.create()
+        with Scratch(warehouse.spark) as scratch:
+            changes = None
+            if len(passing) > 1:
+                changes = scratch.store(daily_changes(warehouse.fact.read(), versions, "folder_day"))
+            merge = upsert_fact(warehouse, stamp_load(last_loaded(versions, ["folder_day"]), BATCH, now))
+            outcomes += _check_merged(warehouse.fact.read(), passing, changes)
 
     report = LoadReport(tuple(sorted(outcomes)), merge)
     table = load_log(warehouse)
@@ -158,11 +170,11 @@ def _stage_and_check(warehouse: Warehouse, expected_rows: dict[date, int]) -> li
     ]
 
 
-def _check_merged(fact: DataFrame, merged: list[DayOutcome]) -> list[DayOutcome]:
+def _check_merged(fact: DataFrame, merged: list[DayOutcome], changes: DataFrame | None) -> list[DayOutcome]:
     # These days passed the staging gate, so each has as many keys as rows.
     keys = [(outcome.day, outcome.staged_rows) for outcome in merged]
     loads = local_frame(fact.sparkSession, keys, "run_day date, staging_keys bigint")
     return [
         DayOutcome(verdict.run_day, verdict.staging_keys).judged(WAREHOUSE_GATE, failed_rules(verdict, WAREHOUSE_RULES))
-        for verdict in check_warehouse(fact, loads).collect()
+        for verdict in check_warehouse(fact, loads, changes).collect()
     ]

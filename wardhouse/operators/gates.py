@@ -4,12 +4,14 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from wardhouse.operators.joins import KeySet
 from wardhouse.operators.records import to_typed
 from wardhouse.operators.versions import latest_versions
 from wardhouse.schemas import KEY
+from wardhouse.session import local_frame
 
 STAGING_RULES = ("not_empty", "count_matches", "keys_filled", "keys_unique")
 WAREHOUSE_RULES = ("not_empty", "day_count_matches", "keys_unique", "keys_filled", "created_filled")
@@ -46,9 +48,35 @@ def check_staging(staged: DataFrame, expected: DataFrame, load: str) -> DataFram
     )
 
 
-def check_warehouse(fact: DataFrame, loads: DataFrame) -> DataFrame:
-    """Judge the fact after a merge. `loads` has one row per load, with its `run_day` and its `staging_keys`."""
-    return _with_warehouse_verdicts(_with_fact_counts(fact, loads))
+def check_warehouse(fact: DataFrame, loads: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Judge the fact after a merge. `loads` has one row per load, with its `run_day` and its `staging_keys`.
+
+    If several days were merged at once, pass their `daily_changes`. Each day is then judged by the fact as it would
+    have stood right after that day, so a later day can neither fail it nor cover up for it.
+    """
+    counts = _with_fact_counts(fact, loads)
+    return _with_warehouse_verdicts(counts if changes is None else _without_later_days(counts, changes))
+
+
+def daily_changes(fact: DataFrame, versions: DataFrame, day: str) -> DataFrame:
+    """Say what merging typed rows day by day adds to the fact's counts. Call it, and store it, before the merge.
+
+    `versions` has one row per key and `day` at most. A row counts from its own day until the next one of its key.
+    """
+    traits = [KEY, _LOAD_DAY, F.col("created_at").isNull().alias("undated")]
+    stored = KeySet(versions.select(KEY)).members(fact).select(*traits, F.lit(None).cast("date").alias("since"))
+    newest_first = Window.partitionBy(KEY).orderBy(F.desc_nulls_last("since"))
+    lives = stored.union(versions.select(*traits, day)).select(
+        "*",
+        F.min("since").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("until"),
+        F.coalesce("since", F.lag("since").over(newest_first)).isNull().alias("repeats_key"),
+    )
+    steps = lives.selectExpr("*", "stack(2, since, 1, until, -1) AS (run_day, step)").where("run_day IS NOT NULL")
+    return steps.groupBy("run_day", _LOAD_DAY).agg(
+        F.sum("step").alias("total_rows"),
+        F.sum(F.when(~F.col("repeats_key"), F.col("step"))).alias("distinct_keys"),
+        F.sum(F.when(F.col("undated"), F.col("step"))).alias("null_created_at"),
+    )
 
 
 def preview_warehouse_check(fact: DataFrame, staged: DataFrame, loads: DataFrame, load: str) -> DataFrame:
@@ -91,17 +119,40 @@ def preview_warehouse_check(fact: DataFrame, staged: DataFrame, loads: DataFrame
 
 
 def _with_fact_counts(fact: DataFrame, loads: DataFrame) -> DataFrame:
-    totals = fact.agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct(KEY).alias("distinct_keys"),
-        F.count_if(F.col(KEY).isNull()).alias("null_keys"),
-        F.count_if(F.col("created_at").isNull()).alias("null_created_at"),
-    ).first()
-    per_day = fact.groupBy(F.col(_LOAD_DAY).alias("run_day")).count()
-    return loads.join(per_day, "run_day", "left").select(
+    """Add the fact's totals and its rows of each load's day. One scan counts both by key and by day."""
+    groups = fact.groupingSets([[KEY], [_LOAD_DAY]], KEY, _LOAD_DAY).agg(
+        (F.grouping(KEY) == 0).alias("by_key"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("created_at").isNull()).alias("undated"),
+    )
+    totals = {
+        "total_rows": F.sum("rows"),
+        "distinct_keys": F.count(KEY),
+        "null_keys": F.sum(F.when(F.col(KEY).isNull(), F.col("rows")).otherwise(0)),
+        "null_created_at": F.sum("undated"),
+    }
+    counted = groups.groupBy("by_key", _LOAD_DAY).agg(*(total.alias(name) for name, total in totals.items())).collect()
+    whole = next((row for row in counted if row.by_key), dict.fromkeys(totals, 0))
+    days = [(row[_LOAD_DAY], row.total_rows) for row in counted if not row.by_key]
+    return loads.join(local_frame(fact.sparkSession, days, "run_day date, day_rows bigint"), "run_day", "left").select(
         *loads.columns,
-        F.coalesce("count", F.lit(0)).alias("day_rows"),
-        *(F.lit(total).cast("long").alias(name) for name, total in totals.asDict().items()),
+        F.coalesce("day_rows", F.lit(0)).alias("day_rows"),
+        *(F.lit(whole[name]).cast("long").alias(name) for name in totals),
+    )
+
+
+def _without_later_days(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Take back from each day's counts what the later days changed. The window has one row per day."""
+    totals = ("total_rows", "distinct_keys", "null_created_at")
+    by_day = changes.groupBy("run_day").agg(*(F.sum(name).alias(f"more_{name}") for name in totals))
+    to_earlier_days = changes.where(F.col("run_day") > F.col(_LOAD_DAY)).groupBy(F.col(_LOAD_DAY).alias("run_day"))
+    later = Window.orderBy(F.desc("run_day")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.join(by_day, "run_day", "left")
+        .join(to_earlier_days.agg(F.sum("total_rows").alias("more_day_rows")), "run_day", "left")
+        .withColumn("day_rows", F.col("day_rows") - F.zeroifnull("more_day_rows"))
+        .withColumns({name: F.col(name) - F.zeroifnull(F.sum(f"more_{name}").over(later)) for name in totals})
+        .select(*counts.columns)
     )
 
 

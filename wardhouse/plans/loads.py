@@ -1,22 +1,34 @@
 """Plans that load, merge into or maintain a stored warehouse. Most return its whole fact table."""
 
+import logging
+from datetime import timedelta
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.days import DayRange
+from wardhouse.functions.parsing import read_date
 from wardhouse.jobs import maintenance
 from wardhouse.jobs.batch_load import backfill, load_day, load_log, rebuild_from_lake
 from wardhouse.jobs.merge import MergeRule, merge_raw, merge_stream_staging, refresh_open
 from wardhouse.jobs.run_log import work_off_runs
+from wardhouse.jobs.sync import EmptySourceError, sync_with_source
 from wardhouse.operators.records import to_typed
 from wardhouse.operators.versions import latest_versions
 from wardhouse.plans import sql
 from wardhouse.plans.lake import STAGING_GATE_SQL
-from wardhouse.plans.snapshot import CLOCK, read_fact, read_feeds, read_table, restore
-from wardhouse.schemas import BATCH, LEGACY_FACT, RAW_COLUMNS, TYPED_COLUMNS
+from wardhouse.plans.snapshot import CLOCK, SERVED_DAYS, read_fact, read_feeds, read_table, restore
+from wardhouse.reports.volume import published_row_counts
+from wardhouse.schemas import ATTRIBUTES, BATCH, LEGACY_FACT, RAW_COLUMNS, TYPED_COLUMNS
 from wardhouse.sources.page_clients import store_pages
 from wardhouse.sources.paged import PagedSource
 from wardhouse.sources.requests import TableSource
+from wardhouse.sources.scratch import Scratch
+
+log = logging.getLogger(__name__)
+
+PAGE_INTERVAL = timedelta(seconds=2)
 
 
 def _passing_sql(rows: str, load: str) -> str:
@@ -100,15 +112,24 @@ def lake_rebuild_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LAKE_REBUILD_OUTCOMES_SQL = f"""
-WITH fact AS ({FACT_REBUILD_FROM_LAKE_SQL}),
+WITH versions AS (
+    SELECT folder_day AS since, source_partition_date, created_at,
+           lead(folder_day - 1, 1, DATE '9999-12-31') OVER (PARTITION BY unique_key ORDER BY folder_day) AS through
+    FROM {sql.typed(_SOUND_LAKE_DAYS, "folder_day")}
+),
+after_day AS (
+    SELECT folder_day, count(*) FILTER (source_partition_date = folder_day) AS day_rows,
+           count(*) FILTER (created_at IS NULL) AS undated
+    FROM (SELECT DISTINCT since AS folder_day FROM versions) JOIN versions ON folder_day BETWEEN since AND through
+    GROUP BY ALL
+),
 broken AS (
     SELECT folder_day, staged_rows,
            concat_ws(',', if(not_empty, NULL, 'not_empty'), if(count_matches, NULL, 'count_matches'),
                      if(keys_filled, NULL, 'keys_filled'), if(keys_unique, NULL, 'keys_unique')) AS in_staging,
-           concat_ws(',', if(staged_rows = (SELECT count(*) FROM fact WHERE source_partition_date = folder_day),
-                             NULL, 'day_count_matches'),
-                     (SELECT any_value('created_filled') FROM fact WHERE created_at IS NULL)) AS in_warehouse
-    FROM ({STAGING_GATE_SQL}) WHERE expected_rows > 0
+           concat_ws(',', if(staged_rows = day_rows, NULL, 'day_count_matches'),
+                     if(undated = 0, NULL, 'created_filled')) AS in_warehouse
+    FROM ({STAGING_GATE_SQL}) LEFT JOIN after_day USING (folder_day) WHERE expected_rows > 0
 )
 SELECT folder_day, staged_rows,
        CASE WHEN in_staging <> '' THEN 'staging_gate' WHEN in_warehouse <> '' THEN 'warehouse_gate' END AS failed_step,
@@ -260,3 +281,66 @@ SELECT *, CASE WHEN unique_key IS NULL THEN 'null_key'
                ELSE 'unreadable_created' END AS reason
 FROM stream_staging WHERE unique_key IS NULL OR {sql.time_of("created_date")} IS NULL
 """
+
+
+def source_snapshot_sync(spark: SparkSession, data_dir: str, served: DayRange = SERVED_DAYS) -> DataFrame:
+    """Read the whole source page by page, repair the fact from it, and return the fact."""
+    warehouse = restore(spark, data_dir, fact=True)
+    client = store_pages(read_table(spark, data_dir, "api_requests"), None, warehouse.path("source_pages"))
+    source = PagedSource(spark, client, clock=lambda page: CLOCK + (page - 1) * PAGE_INTERVAL)
+    try:
+        sync_with_source(warehouse, source, served)
+    except EmptySourceError as error:
+        log.error("%s", error)
+    return warehouse.fact.read()
+
+
+_SAME_PAYLOAD = " AND ".join(f"new.{name} IS NOT DISTINCT FROM old.{name}" for name in ATTRIBUTES)
+_SYNCED_ROWS = sql.loaded("changed", "batch", "(SELECT max(etl_extracted_at) FROM listed)")
+SOURCE_SNAPSHOT_SYNC_SQL = f"""
+WITH paged AS MATERIALIZED (
+    SELECT *, 'city-req1' AS source_dataset_id, moment::DATE::VARCHAR AS source_partition_date,
+           (TIMESTAMP '2026-01-02' + to_seconds(
+               2 * ((row_number() OVER (ORDER BY moment NULLS LAST, unique_key NULLS LAST) - 1) // 50000)
+           ))::VARCHAR AS etl_extracted_at_utc
+    FROM (SELECT *, {sql.time_of("created_date")} AS moment FROM api_requests)
+),
+listed AS MATERIALIZED {sql.typed("paged")},
+changed AS (
+    SELECT * FROM {sql.latest("(SELECT * FROM listed WHERE created_at IS NOT NULL)")} new
+    ANTI JOIN fact_requests old ON new.unique_key = old.unique_key AND {_SAME_PAYLOAD}
+)
+SELECT * FROM {sql.upserted("fact_requests", _SYNCED_ROWS)}
+WHERE NOT EXISTS (FROM listed) OR created_at IS NOT NULL
+  AND (year(created_at) <> 2025 OR unique_key IN (SELECT unique_key FROM listed))
+"""
+
+
+def warehouse_shared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse in the catalog, and let a second session count its rows before and after each merge."""
+    warehouse, database = restore(spark, data_dir, fact=True, stream_staging=True), f"wardhouse_{uuid4().hex}"
+    extracts = read_table(spark, data_dir, "daily_staging")
+    warehouse.daily_staging.append(extracts.withColumn("folder_day", read_date(F.col("source_partition_date"))))
+    warehouse.publish_catalog(database)
+    reader, answers = spark.newSession(), Scratch(spark)
+
+    def seen(moment: str) -> DataFrame:
+        return answers.store(published_row_counts(reader, database).select(F.lit(moment).alias("moment"), "*"))
+
+    published = seen("published")
+    merge_raw(warehouse, warehouse.daily_staging.read(), BATCH, clock=CLOCK)
+    after_batch = seen("after_batch")
+    merge_stream_staging(warehouse, clock=CLOCK)
+    return published.union(after_batch).union(seen("after_stream"))
+
+
+WAREHOUSE_SHARED_CATALOG_SQL = f"""
+WITH after_batch AS MATERIALIZED ({BATCH_STAGING_MERGE_SQL})
+SELECT moment, ingestion_source, count(*) AS total_rows, count(*) FILTER ({sql.IN_CALENDAR}) AS calendar_rows,
+       count(created_at) AS view_rows, count(created_at) FILTER (closed_at IS NOT NULL) AS resolved_rows
+FROM (
+    SELECT 'published' AS moment, * FROM fact_requests
+    UNION ALL BY NAME SELECT 'after_batch' AS moment, * FROM after_batch
+    UNION ALL BY NAME SELECT 'after_stream' AS moment, * FROM {sql.merged("after_batch", "stream_staging", "streaming")}
+) GROUP BY ALL
+"""
