@@ -188,7 +188,8 @@ def closure_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSURE_CONSISTENCY_AUDIT_SQL = f"""
 SELECT agency,
        CASE WHEN closed_at < created_at THEN 'closed_before_created'
-            WHEN closed_at::DATE > timezone('UTC', etl_extracted_at)::DATE + 1 THEN 'closed_in_future'
+            WHEN closed_at::DATE > timezone('UTC', least(etl_extracted_at, etl_loaded_at))::DATE + 1
+                THEN 'closed_in_future'
             WHEN lower(trim(status, ' ')) = 'closed' AND closed_at IS NULL THEN 'closed_without_time'
             WHEN lower(trim(status, ' ')) <> 'closed' AND closed_at IS NOT NULL THEN 'open_with_time'
             ELSE 'ok' END AS finding,

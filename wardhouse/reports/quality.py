@@ -174,13 +174,14 @@ def spelling_variants(fact: DataFrame) -> DataFrame:
 def closure_findings(fact: DataFrame) -> DataFrame:
     """Count each agency's requests by what is wrong with their closure, with the hours they add to its mean.
 
-    A closure lies in the future if it is dated more than a day after its row was extracted, which no time zone
-    can explain.
+    A closure lies in the future if it is dated more than a day after its row was extracted or loaded, which no
+    time zone can explain. The load time counts too, since a stamp may be missing or lie in the future itself.
     """
     closed, said_closed = F.col("closed_at"), F.lower(F.trim("status")) == "closed"
+    known_on = F.least(utc_date(STAMP), utc_date("etl_loaded_at"))
     finding = (
         F.when(closed < F.col("created_at"), "closed_before_created")
-        .when(F.datediff(day_of("closed_at"), utc_date(STAMP)) > 1, "closed_in_future")
+        .when(F.datediff(day_of("closed_at"), known_on) > 1, "closed_in_future")
         .when(said_closed & closed.isNull(), "closed_without_time")
         .when(~said_closed & closed.isNotNull(), "open_with_time")
         .otherwise("ok")
