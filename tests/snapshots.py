@@ -23,6 +23,7 @@ SPOTS = [(41.3, -52.2), (41.3, -52.2), (41.3005, -52.2), (41.305, -52.205), (0.0
 NO_SPOTS = [(0.0, 0.0), (None, 7.0), (413.0, -52.2), (float("nan"), 7.0)]
 DAYS = [datetime(2025, 8, 12), datetime(2025, 3, 9), datetime(2025, 11, 24), datetime(2024, 12, 31, 23)]
 RARE_DAYS = [datetime(2019, 12, 31), datetime(2020, 1, 1), datetime(2030, 12, 31, 23), datetime(2024, 8, 1), None]
+EXTREME_TIMES = ["0001-01-01T00:00:00", "9999-12-31T23:59:59"]
 TICK = timedelta(microseconds=1)
 WAITS = [timedelta(hours=hours) + ticks * TICK for hours in (0, 1, 2, 168, 720) for ticks in (-1, 0, 0, 1)]
 STAMPS = [datetime(2025, 12, day, tzinfo=UTC) - early for day in (1, 8, 29) for early in (TICK, timedelta())]
@@ -42,6 +43,7 @@ def write_snapshot(folder, size, seed=0):
         "stream_staging": [_raw_row(chance, _any_key(chance, keys[:40])) for _ in range(size)],
         "queue_messages": [_delivery(chance, keys[:60], number) for number in range(size)],
     }
+    tables["queue_messages"] += [_extreme_delivery(number) for number in range(min(size, 4))]
     for name in ("stream_staging", "queue_messages"):
         tables[name] += tables[name][::5]
     for name, rows in tables.items():
@@ -128,3 +130,10 @@ def _delivery(chance, keys, number):
     body = _json_text(chance, row | {"streamed_at_utc": row["etl_extracted_at_utc"]}).encode()
     published = chance.choice(STAMPS) + chance.choice(WAITS)
     return {"message_id": number, "published_at": published, "body": chance.choice([body] * 60 + [b"\xff" + body])}
+
+
+def _extreme_delivery(number):
+    time = EXTREME_TIMES[number % 2]
+    fields = {"unique_key": str(number), "created_date": time, "closed_date": time, "streamed_at_utc": "2026-01-01"}
+    body = json.dumps(fields | {"incident_zip": "", "complaint_type": "Noise"}).encode()
+    return {"message_id": -1 - number, "published_at": STAMPS[0], "body": body}

@@ -11,6 +11,11 @@ from tests.compare import assert_same_tables, run_sql
 from tests.snapshots import write_snapshot
 from wardhouse.plans import audits, lake, loads, models, places, resolution, streams, volume
 
+
+def short_timed_session(spark, data_dir):
+    return streams.stream_timed_session(spark, data_dir, seconds=40)
+
+
 STATED_PLANS = {
     plan: getattr(module, f"{name.upper()}_SQL")
     for module in (audits, lake, loads, places, resolution, streams, volume)
@@ -19,7 +24,7 @@ STATED_PLANS = {
 } | {
     places.approx_chronic_locations: places.CHRONIC_LOCATIONS_SQL,
     resolution.dashboard_view_publish: resolution.DASHBOARD_VIEW_SQL,
-    streams.stream_timed_session: streams.STREAM_SESSION_LOAD_SQL,
+    short_timed_session: f"SELECT *, 'time_limit' AS session_ended_by FROM ({streams.STREAM_SESSION_LOAD_SQL})",
 }
 
 OPEN_PLANS = [

@@ -2,12 +2,27 @@
 
 import threading
 import time
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import FIRST, NOW, SECOND, THIRD, deliver, fact_rows, lake_lines, message, request, source_rows, values
+from tests.rows import (
+    FIRST,
+    NOW,
+    SECOND,
+    THIRD,
+    deliver,
+    fact_rows,
+    lake_lines,
+    message,
+    request,
+    source_rows,
+    spoil_files,
+    values,
+)
+from tests.snapshots import EXTREME_TIMES
 from wardhouse.jobs.extract import extract
 from wardhouse.jobs.maintenance import compact_stream_staging
 from wardhouse.sources.queue import FolderQueue
@@ -16,7 +31,7 @@ from wardhouse.streaming import listening, monitors, state
 from wardhouse.streaming.bursts import complaint_bursts
 from wardhouse.streaming.consumer import land_messages, run_session
 from wardhouse.streaming.incremental import follow_lake, follow_queue
-from wardhouse.streaming.listening import Listening, listen
+from wardhouse.streaming.listening import TIMED_SESSION, Listening, listen
 from wardhouse.streaming.messages import publish_newest
 
 
@@ -68,6 +83,15 @@ def test_every_delivery_lands_once_and_every_reject_is_kept_once(warehouse, run_
     assert rejected == [(2, "not_json", b"{"), (4, "not_utf8", b"\xff")]
 
 
+def test_a_stop_with_deliveries_waiting_leaves_them_for_the_restart(warehouse):
+    deliver(warehouse, (1, message("a")))
+    queue = deliver(warehouse, (2, message("b")))
+    assert land_messages(warehouse, queue, Listening(batch_limit=1)) == "batch_limit"
+    assert values(warehouse.stream_staging.read(), "unique_key") == ["a"]
+    assert land_messages(warehouse, queue, Listening(batch_limit=1)) == "drained"
+    assert values(warehouse.stream_staging.read(), "unique_key") == ["a", "b"]
+
+
 def test_landing_goes_on_after_a_compaction(warehouse):
     land_messages(warehouse, deliver(warehouse, (1, message("a")), (2, message("a"))))
     compact_stream_staging(warehouse)
@@ -103,9 +127,16 @@ def test_a_failed_listener_still_merges_what_has_landed(warehouse, fail_after_ba
 
 def test_a_live_session_takes_in_messages_until_its_time_is_up(spark, warehouse):
     queue = deliver(warehouse, (1, message("waiting")))
-    publisher = threading.Timer(2, deliver, [warehouse, (2, message("sent meanwhile"))])
+
+    def send_after_a_lull():
+        while not any(query.lastProgress for query in spark.streams.active):
+            time.sleep(0.1)
+        time.sleep(3)
+        deliver(warehouse, (2, message("sent meanwhile")))
+
+    publisher = threading.Thread(target=send_after_a_lull, daemon=True)
     publisher.start()
-    report = run_session(warehouse, queue, Listening(live=True, time_limit=8, interval=0.2))
+    report = run_session(warehouse, queue, replace(TIMED_SESSION, time_limit=16))
     publisher.join()
     assert report.ended_by == "time_limit"
     assert values(warehouse.fact.read(), "unique_key") == ["sent meanwhile", "waiting"]
@@ -159,7 +190,7 @@ def test_only_new_lake_files_are_loaded(spark, warehouse):
     assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "kept"), ("b", "new")]
 
 
-def test_a_day_that_is_republished_during_a_stop_does_not_block_the_restart(spark, warehouse, fail_after_batch):
+def test_a_day_that_is_republished_during_a_stop_does_not_block_the_restart(spark, warehouse, fail_after_batch, caplog):
     warehouse.lake.publish(lake_lines(spark, {date(2025, 1, 15): [request("a")]}))
     fail_after_batch(0)
     with pytest.raises(StreamingQueryException, match="made-up"):
@@ -167,6 +198,7 @@ def test_a_day_that_is_republished_during_a_stop_does_not_block_the_restart(spar
     warehouse.lake.publish(lake_lines(spark, {date(2025, 1, 15): [request("a", stamp=SECOND, status="new")]}))
     follow_lake(warehouse)
     assert values(warehouse.fact.read(), "unique_key", "status") == [("a", "new")]
+    assert sum("is gone" in line and "created_date=2025-01-15" in line for line in caplog.messages) == 1
 
 
 def test_a_watch_that_starts_on_an_empty_lake_sees_its_first_day(spark, warehouse):
@@ -234,3 +266,71 @@ def test_a_late_report_joins_two_bursts(warehouse, run_with_replay, journals):
     two = run_with_replay(complaint_bursts, reports(c="02-01T01:00", d="02-01T01:30", a="02-01T01:40"))
     assert spans(two) == [("01-31 22:00", "01-31 23:00", 2), ("02-01 01:00", "02-01 01:40", 3)]
     assert spans(complaint_bursts(warehouse, reports(e="02-01T00:00"))) == [("01-31 22:00", "02-01 01:40", 5)]
+
+
+TOPIC = {"incident_zip": "00083", "complaint_type": "Noise"}
+
+
+def follow_into_fact(warehouse, queue):
+    follow_queue(warehouse, queue)
+    return warehouse.fact.read()
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(monitors.sliding_complaint_counts, 8), (monitors.agency_board, 1), (complaint_bursts, 2), (follow_into_fact, 4)],
+)
+def test_the_first_and_last_moments_of_the_calendar_stop_no_stream(warehouse, run_with_replay, monkeypatch, job, rows):
+    monkeypatch.setattr(state, "BATCHES_PER_FOLD", 1)
+    for key in "ab":
+        queue = deliver(warehouse, *((0, message(key + time, time, **TOPIC)) for time in EXTREME_TIMES))
+    assert run_with_replay(job, queue).count() == rows
+
+
+def history():
+    """Return the keys and days of some requests in each of five months, with ids that grow over time."""
+    return [(str(9_996_000 + 1500 * month + n), f"2025-0{month}-15") for month in range(1, 6) for n in range(3)]
+
+
+def small_batch(warehouse, **fields):
+    """Deliver new versions of the oldest and the newest request, and two odd keys."""
+    late = [history()[0], history()[-1], ("", "2025-05-15"), ("0", "2025-05-15")]
+    return deliver(warehouse, *((0, message(*pair, SECOND, **TOPIC, **fields)) for pair in late))
+
+
+def test_a_small_batch_reads_only_its_own_files_of_the_fact(spark, warehouse):
+    warehouse.fact.append(fact_rows(spark, *(request(*pair) for pair in history())))
+    spoil_files(warehouse.fact.path, "2025-0[234]-*")
+    queue = small_batch(warehouse, closed_date="2025-06-01")
+    assert values(monitors.closure_notices(warehouse, queue), "unique_key") == ["10003502", "9997500"]
+    follow_queue(warehouse, queue)
+    closed = warehouse.fact.read(["2025-01-15", "2025-05-15"]).where("closed_at IS NOT NULL")
+    assert values(closed, "unique_key") == ["", "0", "10003502", "9997500"]
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "where", "requests"),
+    [
+        (monitors.agency_board, ["stream_progress/agency_board/counted_settled"], "true", [4, 13]),
+        (
+            monitors.sliding_complaint_counts,
+            ["stream_progress/sliding_complaint_counts/counts_settled", "sliding_complaint_counts"],
+            "period_start = TIMESTAMP_NTZ '2025-05-15'",
+            [5],
+        ),
+        (
+            complaint_bursts,
+            ["stream_progress/complaint_bursts/reports_settled", "complaint_bursts"],
+            "burst_start = TIMESTAMP_NTZ '2025-05-15'",
+            [5],
+        ),
+    ],
+    ids=["board", "sliding", "bursts"],
+)
+def test_a_small_batch_reads_only_its_own_files_of_a_monitor(warehouse, monkeypatch, job, tables, where, requests):
+    monkeypatch.setattr(state, "BATCHES_PER_FOLD", 1)
+    deliver(warehouse, *((0, message(*pair, **TOPIC)) for pair in history()))
+    job(warehouse, deliver(warehouse, (0, message(*history()[0], **TOPIC))))
+    for table in tables:
+        spoil_files(warehouse.path(table), "2025-0[234]-*")
+    assert values(job(warehouse, small_batch(warehouse, status="Closed")).where(where), "requests") == requests

@@ -68,13 +68,9 @@ def restore(
 
 
 def restore_queue(warehouse: Warehouse, data_dir: str) -> FolderQueue:
-    """Return a new queue on which all of a snapshot's deliveries are waiting, in no particular order."""
-    return enqueue(warehouse, read_table(warehouse.spark, data_dir, "queue_messages"), MICRO_BATCHES)
-
-
-def enqueue(warehouse: Warehouse, deliveries: DataFrame, batches: int = 1) -> FolderQueue:
-    """Put deliveries on a warehouse's queue, in enough files to keep the cluster busy for some micro-batches."""
+    """Return a new queue with all of a snapshot's deliveries, in enough files to keep the cluster busy."""
     files_per_batch = task_slots(warehouse.spark)
     queue = FolderQueue(warehouse.spark, warehouse.path("queue"), files_per_batch)
-    queue.deliveries.append(deliveries.repartition(files_per_batch * batches))
+    deliveries = read_table(warehouse.spark, data_dir, "queue_messages")
+    queue.deliveries.append(deliveries.repartition(files_per_batch * MICRO_BATCHES))
     return queue

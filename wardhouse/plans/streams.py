@@ -10,17 +10,18 @@ from wardhouse.functions.json_text import to_object
 from wardhouse.jobs.merge import merge_raw
 from wardhouse.operators.records import parse_records
 from wardhouse.plans import sql
-from wardhouse.plans.snapshot import CLOCK, MICRO_BATCHES, enqueue, read_fact, read_table, restore, restore_queue
+from wardhouse.plans.snapshot import CLOCK, MICRO_BATCHES, read_fact, read_table, restore, restore_queue
 from wardhouse.reports.resolution import agency_complaint_speed
-from wardhouse.schemas import BATCH, RAW_PAYLOAD
+from wardhouse.schemas import BATCH, PAYLOAD, RAW_PAYLOAD
 from wardhouse.session import on_all_cores
 from wardhouse.sources.queue import FolderQueue
 from wardhouse.streaming import monitors
 from wardhouse.streaming.bursts import complaint_bursts
 from wardhouse.streaming.consumer import land_messages, run_session
 from wardhouse.streaming.incremental import follow_lake, follow_queue
-from wardhouse.streaming.listening import TIMED_SESSION
+from wardhouse.streaming.listening import TIMED_SESSION, UNTIL_DRAINED, Listening
 from wardhouse.streaming.messages import SENT_AT, publish_records
+from wardhouse.streaming.replay import replay_source
 
 _MESSAGES = sql.typed(sql.DECODED, "message_id", "published_at")
 
@@ -37,13 +38,11 @@ def publish_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the earlier half of the deliveries, stop, restart for the later half, and return stream staging."""
+    """Land one micro-batch, stop while deliveries are still waiting, restart, and return stream staging."""
     warehouse = restore(spark, data_dir)
-    deliveries = read_table(spark, data_dir, "queue_messages")
-    published = F.unix_micros("published_at")
-    halfway = F.lit(deliveries.agg(F.percentile_approx(published, 0.5)).first()[0])
-    for arrived in (published <= halfway, published > halfway):
-        land_messages(warehouse, enqueue(warehouse, deliveries.where(arrived)), clock=CLOCK)
+    queue = restore_queue(warehouse, data_dir)
+    for listening in (Listening(batch_limit=1), UNTIL_DRAINED):
+        land_messages(warehouse, queue, listening, clock=CLOCK)
     return warehouse.stream_staging.read()
 
 
@@ -80,17 +79,41 @@ STREAM_SESSION_LOAD_SQL = "SELECT * FROM " + sql.merged(
 )
 
 
-def stream_timed_session(spark: SparkSession, data_dir: str, idle_seconds: float = 1.0) -> DataFrame:
-    """Listen to a live queue for up to 150 seconds, merge what has landed, and return the fact.
+def stream_timed_session(spark: SparkSession, data_dir: str, seconds: float = TIMED_SESSION.time_limit) -> DataFrame:
+    """Listen to a live queue for 150 seconds, however quiet it is, merge what has landed, and return the fact.
 
-    Nobody publishes to a restored queue, so the session also ends once that has been quiet for `idle_seconds`.
+    A last column, `session_ended_by`, tells whether the `time_limit` or a `failure` of the listener ended it.
     """
     warehouse = restore(spark, data_dir, fact=True, stream_staging=True)
-    listening = replace(TIMED_SESSION, idle_limit=idle_seconds)
-    run_session(warehouse, restore_queue(warehouse, data_dir), listening, clock=CLOCK)
+    listening = replace(TIMED_SESSION, time_limit=seconds)
+    report = run_session(warehouse, restore_queue(warehouse, data_dir), listening, clock=CLOCK)
+    return warehouse.fact.read().withColumn("session_ended_by", F.lit(report.ended_by))
+
+
+def source_replay_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the whole source as messages, each with its own stamp, land and merge them, and return the fact."""
+    warehouse = restore(spark, data_dir, fact=True)
+    source_rows = on_all_cores(read_table(spark, data_dir, "api_requests"))
+    report = replay_source(warehouse, FolderQueue(spark, warehouse.path("queue")), source_rows, clock=CLOCK)
+    report.session.raise_if_failed()
     return warehouse.fact.read()
 
 
+_REPLAYED = f"""(
+    SELECT *, 'city-req1' AS source_dataset_id, left(nullif(created_date, ''), 10) AS source_partition_date,
+           (TIMESTAMP '2026-01-02' + to_seconds(row_number() OVER newest_first - 1))::VARCHAR AS etl_extracted_at_utc
+    FROM api_requests raw
+    WINDOW newest_first AS (
+        ORDER BY {sql.time_of("created_date")} DESC NULLS LAST,
+                 {", ".join(f"{sql.value_of(column)} NULLS LAST" for column in PAYLOAD)}
+    )
+)"""
+_REPLAY_END = f"{sql.CLOCK} + to_seconds((SELECT count(*) FROM api_requests) - 1)"
+SOURCE_REPLAY_TO_FACT_SQL = "SELECT * FROM " + sql.upserted(
+    "fact_requests", sql.loaded(sql.latest(sql.typed(_REPLAYED)), "streaming", _REPLAY_END)
+)
+
+
 def both_feeds_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up an empty warehouse, load both feeds, and report volume and speed from the dashboard's view."""
     warehouse = restore(spark, data_dir)

@@ -1,27 +1,34 @@
 """Bursts of the same complaint in one postal code, detected while messages arrive.
 
-Spark's session windows would need a watermark, and cannot count distinct requests. Here all reports are kept, and
-each micro-batch works out again only the stretch of time around its own reports.
+Spark's session windows would need a watermark, and cannot count distinct requests. Here all reports are kept by day,
+and each micro-batch works out again only the runs within reach of its own reports. Every join is on a topic and a
+time slot, so a busy topic is spread over the cluster.
 """
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.times import day_of, floor_div, wall_micros
-from wardhouse.operators.joins import broadcast_if_small, join_group_values
+from wardhouse.functions.times import DAY, day_of, floor_div, wall_micros, wall_time
+from wardhouse.operators.joins import broadcast_if_small, join_group_values, split_at_widest_gaps
 from wardhouse.schemas import KEY
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.scratch import Scratch
+from wardhouse.sources.tables import DatedTable
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.listening import UNTIL_DRAINED, Batch, Listening, listen
 from wardhouse.streaming.messages import typed_messages
-from wardhouse.streaming.state import Journal
+from wardhouse.streaming.state import DatedJournal
 
 LONGEST_PAUSE = timedelta(minutes=60)
 FEWEST_REQUESTS = 2
 
+_SLOT_MICROS = LONGEST_PAUSE // timedelta(microseconds=1)
+_MOST_STRETCHES = 16
+
 _TOPIC = ["incident_zip", "complaint_type"]
 _REPORT = f"{KEY} string, incident_zip string, complaint_type string, created_at timestamp_ntz"
 _RUN = "incident_zip string, complaint_type string, burst_start timestamp_ntz, burst_end timestamp_ntz, requests bigint"
@@ -32,23 +39,29 @@ def complaint_bursts(warehouse: Warehouse, queue: MessageQueue, listening: Liste
 
     Runs of a single request are stored too, because a late report may yet extend them or join two into one.
     """
-    progress = warehouse.progress_path("complaint_bursts")
-    reports = Journal(warehouse.spark, f"{progress}/reports", _REPORT, lambda noted: noted.distinct())
-    run_key = [*_TOPIC, "burst_start"]
-    runs = warehouse.monthly_table("complaint_bursts", _RUN, day_of("burst_start"), run_key)
+    spark, progress = warehouse.spark, warehouse.progress_path("complaint_bursts")
+    report_key, run_key = [*_TOPIC, "created_at", KEY], [*_TOPIC, "burst_start"]
+    reports = DatedJournal(
+        spark, f"{progress}/reports", _REPORT, lambda noted: noted.distinct(), report_key, day_of("created_at")
+    )
+    # Spark skips files by the statistics of a date column, but not by those of a wall-clock time.
+    run_days = {"first_day": day_of("burst_start"), "last_day": day_of("burst_end")}
+    stored_run = f"{_RUN}, first_day date, last_day date"
+    runs = warehouse.monthly_table("complaint_bursts", stored_run, day_of("burst_start"), run_key)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
         new_reports = reports.note(batch, arrived.distinct())
-        with Scratch(warehouse.spark) as scratch:
-            stored = runs.read()
-            stretches = broadcast_if_small(scratch.store(_affected_stretches(new_reports, stored)))
-            outdated = stored.join(stretches, _TOPIC).where("burst_start BETWEEN since AND until")
-            affected = reports.entries().join(stretches, _TOPIC).where("created_at BETWEEN since AND until")
-            runs.upsert(find_runs(affected, scratch), run_key, withdrawn=outdated)
+        with Scratch(spark) as scratch:
+            outdated = scratch.store(_runs_within_reach(new_reports, runs))
+            covered = _each_slot(outdated, _slot("burst_start"), _slot("burst_end")).select(*_TOPIC, "slot")
+            days = reports.settled.dates_of(covered.select(wall_time(F.col("slot") * _SLOT_MICROS).alias("created_at")))
+            earlier = _in_slots(reports.before(batch, days).withColumn("slot", _slot("created_at")), covered)
+            found = find_runs(earlier.unionByName(new_reports), scratch).withColumns(run_days)
+            runs.upsert(found, run_key, withdrawn=outdated, key_fixes_date=True)
 
     runs.recover()
     listen(typed_messages(queue.subscribe()).select(KEY, *_TOPIC, "created_at").dropna(), update, progress, listening)
-    return runs.read().where(F.col("requests") >= FEWEST_REQUESTS)
+    return runs.read().where(F.col("requests") >= FEWEST_REQUESTS).drop(*run_days)
 
 
 def find_runs(reports: DataFrame, scratch: Scratch) -> DataFrame:
@@ -57,8 +70,7 @@ def find_runs(reports: DataFrame, scratch: Scratch) -> DataFrame:
     No long pause fits into a time slot of its own length. So slots are chained and not reports, and the window
     sees one row per hour however many reports a topic has.
     """
-    slot_number = floor_div(wall_micros("created_at"), LONGEST_PAUSE // timedelta(microseconds=1))
-    slotted = reports.select(KEY, "created_at", F.struct(*_TOPIC, slot_number.alias("number")).alias("slot"))
+    slotted = reports.select(KEY, "created_at", F.struct(*_TOPIC, _slot("created_at").alias("number")).alias("slot"))
     slots = slotted.groupBy("slot").agg(
         F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count("*").alias("reports")
     )
@@ -75,19 +87,31 @@ def find_runs(reports: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _affected_stretches(arrived: DataFrame, runs: DataFrame) -> DataFrame:
-    """Return for each topic the time span of its new reports, widened to cover the stored runs within their reach.
+def _slot(time: str) -> Column:
+    return floor_div(wall_micros(time), _SLOT_MICROS)
+
+
+def _each_slot(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    return rows.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
+def _in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(slots), [*_TOPIC, "slot"], "left_semi").drop("slot")
 
-    A topic has less than one run per hour, so however busy it is, it cannot skew this join.
+
+def _runs_within_reach(arrived: DataFrame, runs: DatedTable) -> DataFrame:
+    """Return the stored runs that touch the slot of a new report of their topic, or a slot next to it.
+
+    The scan gets one stretch of days for each cluster of arrivals, so one late report does not bring in the weeks
+    between it and the others.
     """
-    spans = arrived.groupBy(*_TOPIC).agg(F.min("created_at").alias("since"), F.max("created_at").alias("until"))
-    not_before = F.col("burst_end") >= F.col("since") - LONGEST_PAUSE
-    not_after = F.col("burst_start") <= F.col("until") + LONGEST_PAUSE
-    return (
-        spans.join(runs, _TOPIC, "left")
-        .groupBy(*_TOPIC)
-        .agg(
-            F.min(F.least("since", F.when(not_before, F.col("burst_start")))).alias("since"),
-            F.max(F.greatest("until", F.when(not_after, F.col("burst_end")))).alias("until"),
-        )
-    )
+    near = _each_slot(arrived, _slot("created_at") - 1, _slot("created_at") + 1).select(*_TOPIC, "slot")
+    days = sorted(day for (day,) in near.select(floor_div(F.col("slot") * _SLOT_MICROS, DAY)).distinct().collect())
+
+    def overlaps(stretch: list[int]) -> Column:
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in (stretch[0], stretch[-1]))
+        return (F.col("last_day") >= first) & (F.col("first_day") <= last)
+
+    stretches = (overlaps(days[part]) for part in split_at_widest_gaps(days, _MOST_STRETCHES))
+    candidates = runs.read().where(reduce(operator.or_, stretches, F.col("last_day").isNull()))
+    return _in_slots(_each_slot(candidates, _slot("burst_start"), _slot("burst_end")), near).distinct()

@@ -54,8 +54,9 @@ def land_messages(
         try:
             staging.add_batch(batch.name, decoded.where("readable"))
             unreadable = decoded.where("NOT readable").select(*rejected.schema.names)
-            if not unreadable.isEmpty():
-                known = rejected.read_other_batches(batch.name)
+            first, last = unreadable.agg(F.min("message_id"), F.max("message_id")).first()
+            if first is not None:
+                known = rejected.read_other_batches(batch.name).where(F.col("message_id").between(first, last))
                 rejected.add_batch(batch.name, unreadable.distinct().join(known, "message_id", "left_anti"))
         finally:
             decoded.unpersist()

@@ -6,13 +6,16 @@ arrives late never wins, and it does not matter how the input is cut into batche
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.jobs.merge import MergeRule, merge_raw
 from wardhouse.schemas import BATCH, DATASET_ID, KEY, RAW_COLUMNS, STREAMING
+from wardhouse.sources.files import StoragePath
 from wardhouse.sources.lake import parse_lines
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.warehouse import Warehouse
@@ -42,18 +45,36 @@ def follow_lake(
     files_per_batch: int | None = None,
     clock: datetime | None = None,
 ) -> Counter[str]:
-    """Merge each lake file into the fact once, without a gate, and return how many lines were skipped and why."""
+    """Merge each lake file into the fact once, without a gate, and return how many lines were skipped and why.
+
+    A file that is gone by the time of its micro-batch, as when its day was published again, is logged and passed over.
+    """
+
+    def warn_of_vanished_files(batch: Batch) -> None:
+        listings = StoragePath(warehouse.spark, warehouse.progress_path("lake_merge")) / "sources/0"
+        found = [str(listings / name) for name in listings.names(f"{{{batch.number},{batch.number}.compact}}")]
+        listed = warehouse.spark.read.schema("path string, batchId bigint").json(found)
+        for file in listed.where(F.col("batchId") == batch.number).toLocalIterator():
+            if not StoragePath(warehouse.spark, unquote(file.path)).exists():
+                log.warning("the lake file %s is gone, and its lines may not have been merged", file.path)
+
     lines = parse_lines(warehouse.lake.watch(files_per_batch))
     judged = lines.withColumn("reason", F.when(~F.col("readable"), "unreadable"))
-    return _follow(warehouse, judged, BATCH, "lake_merge", listening, clock)
+    return _follow(warehouse, judged, BATCH, "lake_merge", listening, clock, warn_of_vanished_files)
 
 
 def _follow(
-    warehouse: Warehouse, raw: DataFrame, feed: str, name: str, listening: Listening, clock: datetime | None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    feed: str,
+    name: str,
+    listening: Listening,
+    clock: datetime | None,
+    after_merge: Callable[[Batch], None] = lambda _: None,
 ) -> Counter[str]:
     skipped: Counter[str] = Counter()
 
-    def merge(rows: DataFrame, _: Batch) -> None:
+    def merge(rows: DataFrame, batch: Batch) -> None:
         rows.persist()
         try:
             merge_raw(warehouse, rows, feed, rule=MergeRule.LATEST_VERSION, clock=clock)
@@ -61,6 +82,7 @@ def _follow(
             skipped.update(dict(reasons.collect()))
         finally:
             rows.unpersist()
+        after_merge(batch)
 
     warehouse.fact.create()
     listen(raw.select(*RAW_COLUMNS, "reason"), merge, warehouse.progress_path(name), listening)

@@ -30,13 +30,15 @@ class Listening:
     """When a stream stops.
 
     Unless it is `live`, it stops once it has drained what was waiting at its start. A live stream looks for new
-    input every `interval` seconds and stops after `idle_limit` seconds without any. Both stop at `time_limit`.
+    input every `interval` seconds and stops after `idle_limit` seconds without any. Both stop at `time_limit`,
+    and when a micro-batch beyond `batch_limit` is due, which is then left for the next start.
     """
 
     live: bool = False
     time_limit: float = math.inf
     idle_limit: float = math.inf
     interval: float = 1.0
+    batch_limit: float = math.inf
 
 
 UNTIL_DRAINED = Listening()
@@ -63,10 +65,10 @@ def listen(
 ) -> str:
     """Pass each micro-batch to `handle`, resuming from saved progress, and return why the stream ended.
 
-    That is `drained`, `idle` or `time_limit`. A failure is raised once the stream has been shut down.
+    That is `drained`, `idle`, `time_limit` or `batch_limit`. A failure is raised once the stream has been shut down.
     """
     spark = stream.sparkSession
-    sink = _Sink(handle)
+    sink = _Sink(handle, listening.batch_limit)
     trigger = {"processingTime": f"{listening.interval} seconds"} if listening.live else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_path).trigger(**trigger)
     # Spark cannot adapt the number of state partitions later on, so the default follows the size of the cluster.
@@ -84,23 +86,27 @@ def listen(
 class _Sink:
     """Calls the handler, and lets another thread wait until no call is under way or will begin."""
 
-    def __init__(self, handle: Handler) -> None:
+    def __init__(self, handle: Handler, batch_limit: float) -> None:
         self.handle = handle
+        self.batches_left = batch_limit
         self.stream_id: Future[str] = Future()
         self.busy = threading.Lock()
-        self.closed = False
+        self.closed = threading.Event()
         self.last_active = time.monotonic()
 
     def write(self, rows: DataFrame, number: int) -> None:
+        self.batches_left -= 1
+        if self.batches_left < 0:
+            self.closed.wait()
         with self.busy:
-            if self.closed:
+            if self.closed.is_set():
                 # Returning quietly would mark the batch as done, and its messages would be lost.
                 raise InterruptedError("the session is over; this batch is left for the next one")
             self.handle(rows, Batch(self.stream_id.result(), number))
             self.last_active = time.monotonic()
 
     def close(self) -> None:
-        self.closed = True
+        self.closed.set()
         with self.busy:
             pass
 
@@ -110,6 +116,8 @@ def _wait(query: StreamingQuery, sink: _Sink, listening: Listening) -> str:
     while not query.awaitTermination(_POLL_SECONDS):
         if time.monotonic() >= deadline:
             return "time_limit"
+        if sink.batches_left < 0:
+            return "batch_limit"
         if time.monotonic() - sink.last_active >= listening.idle_limit and _found_nothing(query):
             return "idle"
     return "drained"

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.days import read_clock
 from wardhouse.functions.json_text import is_json_value, with_fields
+from wardhouse.functions.times import stamp_text
 from wardhouse.operators.records import drop_null_keys, parse_records, to_typed
 from wardhouse.schemas import DATASET_ID, DELIVERY, RAW_COLUMNS, RAW_PAYLOAD
 from wardhouse.sources.queue import MessageQueue
@@ -16,9 +17,12 @@ SENT_AT = "streamed_at_utc"
 REPLAY_COUNT = 100
 
 
-def encode(records: DataFrame, sent_at: datetime, dataset_id: str = DATASET_ID) -> DataFrame:
-    """Turn each `record` into a message `body`: its own fields and two envelope fields, as UTF-8 JSON."""
-    envelope = {"source_dataset_id": F.lit(dataset_id), SENT_AT: F.lit(sent_at.isoformat())}
+def encode(records: DataFrame, sent_at: datetime | Column, dataset_id: str = DATASET_ID) -> DataFrame:
+    """Turn each `record` into a message `body`: its own fields and two envelope fields, as UTF-8 JSON.
+
+    `sent_at` is one moment for all, or a timestamp column that gives each message its own.
+    """
+    envelope = {"source_dataset_id": F.lit(dataset_id), SENT_AT: stamp_text(sent_at)}
     return records.select(with_fields(F.col("record"), envelope).cast("binary").alias("body"))
 
 

@@ -13,23 +13,25 @@ from wardhouse.operators.versions import greatest_per_group, latest_versions
 from wardhouse.schemas import KEY
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.scratch import Scratch
+from wardhouse.sources.tables import LiveTable
 from wardhouse.sources.warehouse import Warehouse
 from wardhouse.streaming.listening import UNTIL_DRAINED, Batch, Listening, listen
 from wardhouse.streaming.messages import SENT_AT, decode, typed_messages
-from wardhouse.streaming.state import Journal, first_sightings
+from wardhouse.streaming.state import DatedJournal, Journal, first_sightings
 
 PERIOD = "24 hours"
 SLIDE = "6 hours"
 
 _BOARD_COUNTS = "agency string, status string, requests bigint, resolved bigint"
-_COUNTED_VERSION = f"{KEY} string, number bigint, agency string, status string, dated boolean, {HOURS} bigint"
+_COUNTED_VERSION = f"{KEY} string, number bigint, agency string, status string, created_day date, {HOURS} bigint"
 
 
 def feed_health(warehouse: Warehouse, queue: MessageQueue, listening: Listening = UNTIL_DRAINED) -> DataFrame:
     """Count deliveries and distinct, rejected and keyless messages by UTC hour of publication, with the worst delay."""
     counts = ["deliveries", "messages", "rejected", "keyless"]
     columns = f"hour_start timestamp, {', '.join(f'{name} bigint' for name in counts)}, max_delay_micros bigint"
-    table, progress = warehouse.table("feed_health", columns), warehouse.progress_path("feed_health")
+    table = LiveTable(warehouse.spark, warehouse.path("feed_health"), columns)
+    progress = warehouse.progress_path("feed_health")
 
     def totals(hours: DataFrame) -> DataFrame:
         worst_delay = F.max("max_delay_micros").alias("max_delay_micros")
@@ -70,11 +72,19 @@ def sliding_complaint_counts(
     def totals(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*group).agg(F.sum("requests").alias("requests"))
 
-    journal = Journal(warehouse.spark, f"{progress}/counts", columns, totals)
+    def latest(counts: DataFrame) -> DataFrame:
+        return greatest_per_group(counts, group, ["number", "requests"])
+
+    noted = f"{columns}, number bigint"
+    journal = DatedJournal(warehouse.spark, f"{progress}/counts", noted, latest, group, day_of("period_start"))
 
     def update(new_requests: DataFrame, batch: Batch) -> None:
-        changed = journal.note(batch, totals(new_requests.withColumn("requests", F.lit(1))))
-        table.upsert(totals(with_keys(journal.entries(), changed.select(*group))), group)
+        with Scratch(warehouse.spark) as scratch:
+            added = scratch.store(totals(new_requests.withColumn("requests", F.lit(1))))
+            earlier = latest(with_keys(journal.before(batch, journal.settled.dates_of(added)), added.select(*group)))
+            current = totals(added.unionByName(earlier.drop("number")))
+            current = journal.note(batch, current.withColumn("number", F.lit(batch.number).cast("long")))
+        table.upsert(current, group, key_fixes_date=True)
 
     period = F.window("created_at", PERIOD, SLIDE)
     in_periods = typed_messages(queue.subscribe()).withColumn("period_start", period["start"]).select(*group, KEY)
@@ -95,16 +105,18 @@ def agency_board(
     board = warehouse.table("agency_board", f"{_BOARD_COUNTS}, mean_hours double")
 
     def last_counted(versions: DataFrame) -> DataFrame:
-        return greatest_per_group(versions, [KEY], ["number", *group, "dated", HOURS])
+        return greatest_per_group(versions, [KEY], ["number", *group, "created_day", HOURS])
 
     def totals(figures: DataFrame) -> DataFrame:
         return figures.groupBy(*group).agg(*summed_measures()).where("requests > 0")
 
     def measured(versions: DataFrame, sign: int) -> DataFrame:
-        figures = versions.where("dated").groupBy(*group).agg(*volume_measures())
+        figures = versions.where("created_day IS NOT NULL").groupBy(*group).agg(*volume_measures())
         return figures.withColumns({name: F.col(name) * sign for name in figures.columns if name not in group})
 
-    counted = Journal(spark, f"{progress}/counted", _COUNTED_VERSION, last_counted)
+    counted = DatedJournal(
+        spark, f"{progress}/counted", _COUNTED_VERSION, last_counted, [KEY], F.col("created_day"), key_fixes_day=False
+    )
     changes = Journal(spark, f"{progress}/changes", f"{_BOARD_COUNTS}, total_hours bigint", totals)
 
     def update(touched: DataFrame, batch: Batch) -> None:
@@ -114,7 +126,7 @@ def agency_board(
         board.overwrite(totals(changes.entries()).select("*", mean_hours()))
 
     versions = latest_versions(typed_messages(queue.subscribe(), clock), needed=["created_at", "closed_at", *group])
-    slim = versions.select(KEY, *group, F.col("created_at").isNotNull().alias("dated"), resolution_hours().alias(HOURS))
+    slim = versions.select(KEY, *group, day_of("created_at").alias("created_day"), resolution_hours().alias(HOURS))
     listen(slim, update, progress, listening, "update")
     return board.read()
 
@@ -137,7 +149,8 @@ def closure_notices(
         requests = warehouse.fact.read() if fact is None else fact
         still_open = requests.where(F.col("closed_at").isNull()).select(KEY, "agency", "created_at", "due_at")
         with Scratch(warehouse.spark) as scratch:
-            closed = still_open.join(broadcast_if_small(scratch.store(closures)), KEY)
+            closures = scratch.store(closures)
+            closed = KeySet(closures.select(KEY)).members(still_open).join(broadcast_if_small(closures), KEY)
             verdicts = {HOURS: resolution_hours(), "missed_due": F.col("closed_at") > F.col("due_at")}
             notices.upsert(closed.withColumns(verdicts), [KEY])
 

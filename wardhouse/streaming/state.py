@@ -1,12 +1,13 @@
 """What a monitor remembers from one micro-batch to the next."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardhouse.sources.tables import BatchTable
+from wardhouse.session import empty_frame
+from wardhouse.sources.tables import BatchTable, DatedTable, Dates
 from wardhouse.streaming.listening import Batch
 
 BATCHES_PER_FOLD = 50
@@ -35,19 +36,68 @@ class Journal:
     ) -> None:
         self.table = BatchTable(spark, path, schema)
         self.fold = fold
+        self._folded_for: Batch | None = None
         self.table.recover()
 
     def note(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Store a batch's entries, in place of any from an earlier attempt at it, and return them as stored."""
-        if batch.number and batch.number % BATCHES_PER_FOLD == 0:
-            self.table.replace_all(self.fold(self.before(batch)))
+        self._fold_if_due(batch)
         self.table.add_batch(batch.name, rows)
         return self.table.read_batch(batch.name)
 
     def before(self, batch: Batch) -> DataFrame:
         """Return the entries of the earlier batches."""
+        self._fold_if_due(batch)
         return self.table.read_other_batches(batch.name)
 
     def entries(self) -> DataFrame:
         """Return all entries."""
         return self.table.read()
+
+    def _fold_if_due(self, batch: Batch) -> None:
+        """Fold at a batch's first use of the journal, since folding replaces the files that a later use has listed."""
+        if batch.number and batch.number % BATCHES_PER_FOLD == 0 and batch != self._folded_for:
+            self._settle(self.fold(self.table.read_other_batches(batch.name)))
+            self._folded_for = batch
+
+    def _settle(self, folded: DataFrame) -> None:
+        self.table.replace_all(folded)
+
+
+class DatedJournal(Journal):
+    """A journal that grows with the feed, and of which a micro-batch needs only a few keys or days.
+
+    `fold` must keep one entry per `key`, which replaces any earlier one. Folded entries move to a table by `day`,
+    where only their own days are rewritten. All files are sorted by key, so a search by key can skip most.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        fold: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        day: Column,
+        key_fixes_day: bool = True,
+    ) -> None:
+        super().__init__(spark, path, schema, fold)
+        self.key, self.key_fixes_day = key, key_fixes_day
+        self.settled = DatedTable(spark, f"{path}_settled", schema, "day", day, key)
+        self.settled.recover()
+
+    def note(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Store a batch's entries, in place of any from an earlier attempt at it, and return them as stored."""
+        return super().note(batch, rows.sortWithinPartitions(*self.key))
+
+    def before(self, batch: Batch, days: Dates | None = None) -> DataFrame:
+        """Return the entries of the earlier batches. With `days`, the folded entries of other days are left out."""
+        return super().before(batch).union(self.settled.read(days))
+
+    def entries(self) -> DataFrame:
+        """Return all entries."""
+        return self.settled.read().union(super().entries())
+
+    def _settle(self, folded: DataFrame) -> None:
+        self.settled.upsert(folded, self.key, key_fixes_date=self.key_fixes_day)
+        self.table.replace_all(empty_frame(self.table.spark, self.table.schema))
