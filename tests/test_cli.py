@@ -66,6 +66,10 @@ def test_the_other_jobs_leave_the_fact_whole(warehouse, export):
         ("follow-queue", *queue),
         ("follow-lake",),
         ("monitor", "agency-board", *queue),
+        ("replay", export, *queue),
+        ("sync", "2025-01-01", "2025-12-31", "--source", export),
+        ("publish", "from_command_line"),
+        ("period", "2025-01-15"),
         *zip(["upgrade", "reorganize", "compact", "quarantine"]),
     ]
     assert [command for command in commands if run(warehouse, *command)] == []

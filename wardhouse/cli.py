@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from wardhouse.days import DayRange, parse_day, read_clock
-from wardhouse.jobs import batch_load, maintenance, merge, staging
+from wardhouse.jobs import batch_load, maintenance, merge, staging, sync
 from wardhouse.jobs.extract import extract
 from wardhouse.jobs.run_log import work_off_runs
 from wardhouse.models import board_effects, forecast, predictions, themes, zones
@@ -19,12 +19,13 @@ from wardhouse.operators.records import to_typed
 from wardhouse.reports import backlog, history, merge_audits, places, quality, resolution, volume
 from wardhouse.schemas import BATCH, DATASET_ID, FACT, STREAMING
 from wardhouse.session import build_session
-from wardhouse.sources.page_clients import HttpPages
+from wardhouse.sources.page_clients import HttpPages, store_pages
 from wardhouse.sources.paged import PagedSource
 from wardhouse.sources.queue import FolderQueue, KafkaQueue, MessageQueue
 from wardhouse.sources.requests import RequestSource, TableSource
+from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.warehouse import DASHBOARD_VIEW, Warehouse
-from wardhouse.streaming import bursts, consumer, incremental, messages, monitors
+from wardhouse.streaming import bursts, consumer, incremental, messages, monitors, replay
 from wardhouse.streaming.listening import Listening
 
 log = logging.getLogger("wardhouse")
@@ -179,6 +180,21 @@ def _refresh_open(house: Warehouse, options: Options) -> None:
     merge.refresh_open(house, house.spark.read.parquet(options.export), dataset_id=options.dataset_id)
 
 
+def _sync(house: Warehouse, options: Options) -> None:
+    """Repair the fact from the whole source, which serves the given days."""
+    source = _source(house, options)
+    with Scratch(house.spark) as scratch:
+        if isinstance(source, TableSource):
+            source = PagedSource(house.spark, store_pages(source.raw, None, str(scratch.folder / "pages")))
+        sync.sync_with_source(house, source, DayRange.of(options.first, options.last), dataset_id=options.dataset_id)
+
+
+def _replay(house: Warehouse, options: Options) -> None:
+    """Send a whole export through the queue and stream staging into the fact."""
+    raw = house.spark.read.parquet(options.export)
+    replay.replay_source(house, _queue(house, options), raw, dataset_id=options.dataset_id).session.raise_if_failed()
+
+
 def _produce(house: Warehouse, options: Options) -> None:
     """Publish the source's newest records as messages."""
     queue, source = _queue(house, options), _source(house, options)
@@ -236,6 +252,18 @@ def _quarantine(house: Warehouse, _: Options) -> None:
     maintenance.quarantine(house, house.stream_staging.read())
 
 
+def _publish(house: Warehouse, options: Options) -> DataFrame:
+    """Give the tables and the view lasting names in a database of Spark's catalog."""
+    house.publish_catalog(options.database)
+    return volume.published_row_counts(house.spark, options.database)
+
+
+def _period(house: Warehouse, options: Options) -> DataFrame:
+    """Show volume and speed for a period of creation days, reading only those days."""
+    house.publish_dashboard()
+    return resolution.period_speed(house.spark, house.view, options.first, options.last or options.first)
+
+
 def _report(house: Warehouse, options: Options) -> DataFrame:
     """Run a report."""
     return REPORTS[options.name](house, options.day)
@@ -292,6 +320,8 @@ def build_parser() -> argparse.ArgumentParser:
     runs.add_argument("--staged", required=True, help="the rows that the runs extracted, as Parquet")
     add("merge", _merge, rule).add_argument("feed", choices=[BATCH, STREAMING])
     add("refresh-open", _refresh_open).add_argument("export", help="the source's records, as Parquet")
+    add("sync", _sync, days, source)
+    add("replay", _replay, queue).add_argument("export", help="the source's records, as Parquet")
     add("produce", _produce, source, queue).add_argument("--count", type=int, default=messages.REPLAY_COUNT)
     add("consume", _consume, queue, listening, rule)
     add("follow-queue", _follow_queue, queue, listening)
@@ -303,6 +333,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("summarize", _summarize)
     add("compact", _compact)
     add("quarantine", _quarantine)
+    add("publish", _publish).add_argument("database")
+    add("period", _period, days)
     report = add("report", _report)
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--day", type=parse_day, default=date.today(), help="the report day; today by default")
