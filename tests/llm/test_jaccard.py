@@ -93,11 +93,13 @@ def test_groups_equal_those_of_all_pairs_with_small_tiles_and_several_passes(spa
 def test_pairs_equal_those_of_all_pairs_at_other_settings(spark, texts):
     sets = [shingles(text, 3) for text in texts]
     firsts = [found if sets.index(found) == number else set() for number, found in enumerate(sets)]
-    members, pairs = join.jaccard_join(documents(spark, texts), shingle_words=3, percent=60)
+    members, pairs = links = join.jaccard_join(documents(spark, texts), shingle_words=3, percent=60)
     expected = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in all_links(firsts, 60)]
     assert sorted(pair[:3] for pair in pairs.collect()) == expected
     keys = [row.set_key for row in sorted(members.collect())]
     assert list(map(keys.index, keys)) == list(map(sets.index, sets))
+    n_links = np.bincount(np.ravel(all_links(sets, 60)), minlength=len(sets))
+    assert [row.n_links for row in sorted(links.link_counts().collect())] == n_links.tolist()
 
 
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):

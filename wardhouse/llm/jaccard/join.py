@@ -53,6 +53,16 @@ class Links(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Return each document's `doc_id` and `n_links`, the number of other documents that it links with."""
+        scratch = Scratch(self.members.sparkSession)
+        copies = self.members.where(F.col("n_shingles") > 0).groupBy("set_key").agg(F.count("*").alias("copies"))
+        ends = self.pairs.select(F.col("src_key").alias("owner"), F.col("dst_key").alias("set_key"))
+        ends = ends.union(self.pairs.select("dst_key", "src_key")).union(copies.select("set_key", "set_key"))
+        reach = ends.join(never_broadcast(copies), "set_key").groupBy("owner").sum("copies").toDF("set_key", "reach")
+        counted = join_group_values(self.members, store(scratch, reach), "set_key", "reach")
+        return counted.select("doc_id", F.zeroifnull(F.col("reach") - 1).alias("n_links"))
+
 
 def jaccard_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> Links:
     """Return each document's `doc_id`, `n_shingles` and `set_key`, and every link between two different sets.
