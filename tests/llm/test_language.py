@@ -65,6 +65,7 @@ def test_without_training_rows_no_language_is_known(spark):
     nothing = train_language_model(documents(spark, []))
     (row,) = identify_language(documents(spark, ["some text"]), nothing).collect()
     assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
+    assert [row.text for row in keep_identified(documents(spark, ["é", "1", None]), nothing, 0.5).collect()] == ["é"]
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):

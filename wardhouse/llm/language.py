@@ -133,9 +133,14 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float) -> DataFrame:
-    """Keep, unchanged, the rows to which `identify_language` would give a language with at least this score."""
+    """Keep, unchanged, the rows to which `identify_language` would give a language with at least this score.
+
+    A model that knows no language has no ground to reject a text, so it keeps all that have a letter.
+    """
     if least_score <= 0:
         raise ValueError("least_score must be positive, since 0 is the score of a text without a language")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(_labels(docs, model)["score"] >= least_score)
 
 
