@@ -35,7 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or have no main language among those that `lang` teaches.
 
-    A document with a null `lang` is judged like any other. If no document teaches a language, none is kept.
+    A document with a null `lang` is judged like any other. If none teaches a language, all texts with a letter stay.
     """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())), LEAST_LANGUAGE_SHARE)
 
