@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.frames import uniform_draw, whole_text
-from wardhouse.operators.joins import broadcast_if_small
+from wardhouse.operators.joins import fits_broadcast, likely_with_keys, never_broadcast
 from wardhouse.sources.scratch import Scratch
 
 MOST_CLASSES = 256
@@ -17,8 +17,11 @@ def labelled_texts(scratch: Scratch, docs: DataFrame, labels: DataFrame, column:
     """
     vote = F.sum(F.when(F.col(column) == 1, 1).when(F.col(column) == 0, -1))
     votes = labels.groupBy("doc_id").agg(vote.alias("vote")).where(F.col("vote") != 0)
-    decided = scratch.store(votes.select("doc_id", (F.col("vote") > 0).cast("int").alias("label")))
-    return docs.select("doc_id", whole_text().alias("text")).join(broadcast_if_small(decided), "doc_id")
+    decided = scratch.store(votes.select(F.col("doc_id").cast("long"), (F.col("vote") > 0).cast("int").alias("label")))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    if fits_broadcast(decided):
+        return texts.join(F.broadcast(decided), "doc_id")
+    return likely_with_keys(texts, decided.select("doc_id")).join(never_broadcast(decided), "doc_id")
 
 
 def balanced_sample(rows: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
