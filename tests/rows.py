@@ -1,6 +1,7 @@
 """Small inputs for the tests. Every request, message and damaged text in the tests is made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -67,15 +68,19 @@ def deliver(warehouse, *numbered_bodies):
     return queue
 
 
-def spoil_files(table, *partitions):
-    """Overwrite the data pages of a table's partitions and leave the footers, so that only reading a row fails."""
-    files = [file for name in partitions for file in Path(table).glob(f"*={name}/*.parquet")]
-    assert files
-    for file in files:
-        content = file.read_bytes()
+@contextmanager
+def unreadable(tables, partitions):
+    """Overwrite, for a while, the data pages of some partitions. The footers stay, so only reading a row fails."""
+    found = [list(Path(table).glob(f"*={partitions}/*.parquet")) for table in tables]
+    assert all(found)
+    contents = {file: file.read_bytes() for files in found for file in files}
+    for file, content in contents.items():
         footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
         file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
-        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
 
 
 def values(rows, *columns):

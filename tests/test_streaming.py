@@ -19,7 +19,7 @@ from tests.rows import (
     message,
     request,
     source_rows,
-    spoil_files,
+    unreadable,
     values,
 )
 from tests.snapshots import EXTREME_TIMES
@@ -300,11 +300,11 @@ def small_batch(warehouse, **fields):
 
 def test_a_small_batch_reads_only_its_own_files_of_the_fact(spark, warehouse):
     warehouse.fact.append(fact_rows(spark, *(request(*pair) for pair in history())))
-    spoil_files(warehouse.fact.path, "2025-0[234]-*")
     queue = small_batch(warehouse, closed_date="2025-06-01")
-    assert values(monitors.closure_notices(warehouse, queue), "unique_key") == ["10003502", "9997500"]
-    follow_queue(warehouse, queue)
-    closed = warehouse.fact.read(["2025-01-15", "2025-05-15"]).where("closed_at IS NOT NULL")
+    with unreadable([warehouse.fact.path], "2025-0[234]-*"):
+        assert values(monitors.closure_notices(warehouse, queue), "unique_key") == ["10003502", "9997500"]
+        follow_queue(warehouse, queue)
+    closed = warehouse.fact.read().where("closed_at IS NOT NULL")
     assert values(closed, "unique_key") == ["", "0", "10003502", "9997500"]
 
 
@@ -331,6 +331,6 @@ def test_a_small_batch_reads_only_its_own_files_of_a_monitor(warehouse, monkeypa
     monkeypatch.setattr(state, "BATCHES_PER_FOLD", 1)
     deliver(warehouse, *((0, message(*pair, **TOPIC)) for pair in history()))
     job(warehouse, deliver(warehouse, (0, message(*history()[0], **TOPIC))))
-    for table in tables:
-        spoil_files(warehouse.path(table), "2025-0[234]-*")
-    assert values(job(warehouse, small_batch(warehouse, status="Closed")).where(where), "requests") == requests
+    with unreadable(map(warehouse.path, tables), "2025-0[234]-*"):
+        result = job(warehouse, small_batch(warehouse, status="Closed"))
+    assert values(result.where(where), "requests") == requests

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.rows import EARLIER, NOW, fact_rows, raw_rows, request, source_rows, spoil_files, values
+from tests.rows import EARLIER, NOW, fact_rows, raw_rows, request, source_rows, unreadable, values
 from wardhouse.days import DayRange
 from wardhouse.jobs.maintenance import upgrade_fact
 from wardhouse.jobs.merge import merge_raw
@@ -96,9 +96,9 @@ def test_a_period_reads_only_its_own_days_and_shows_later_merges(spark, warehous
     warehouse.set_up()
     requests = [request("a", closed_date="2025-01-15T12:30:00"), request("b"), request("c", "2025-01-16")]
     merge_raw(warehouse, raw_rows(spark, *requests), STREAMING)
-    spoil_files(warehouse.fact.path, "2025-01-16")
-    period = period_speed(spark, warehouse.view, "2025-01-15", "2025-01-15")
-    assert values(period, "requests", "resolved", "mean_hours") == [(2, 1, 2.0)]
+    with unreadable([warehouse.fact.path], "2025-01-16"):
+        period = period_speed(spark, warehouse.view, "2025-01-15", "2025-01-15")
+        assert values(period, "requests", "resolved", "mean_hours") == [(2, 1, 2.0)]
     period.explain("formatted")
     (pruning,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
     assert ">= 2025-01-15" in pruning and "<= 2025-01-15" in pruning
