@@ -75,6 +75,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.greatest_id = max(self.tokenizer.get_vocab().values())
         self.is_separable = _is_separable(json.loads(definition))
         self._is_lower_case, self._tokenize_word = self.tokenizer.normalizer is not None, self.tokenizer.model.tokenize
         self._memo = PieceMemo()

@@ -30,7 +30,7 @@ from wardhouse.llm.arrays import (
 )
 from wardhouse.llm.crf import forward_backward
 from wardhouse.llm.frames import over_texts, whole_text, with_fields
-from wardhouse.llm.training import balanced_sample
+from wardhouse.llm.training import balanced_sample, fit_in_task
 
 UNDETERMINED = "und"
 
@@ -114,10 +114,13 @@ def train_language_model(
     Every language gets an equal share of the sample, however rare it is. Rows with a null `lang` or without a letter
     teach nothing; if there are no others, the model knows no language.
     """
-    labelled = docs.select("doc_id", whole_text().alias("text"), F.col("lang").alias("label"))
-    sample = balanced_sample(labelled.where(F.col("label").isNotNull()), sample_rows, sample_bytes).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
-    return fit_chains(sample["text"].combine_chunks(), sample["label"].to_pylist(), steps_per_language)
+
+    def fit(sample: pa.Table) -> LanguageModel:
+        sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
+        return fit_chains(sample["text"].combine_chunks(), sample["label"].to_pylist(), steps_per_language)
+
+    labelled = docs.select("doc_id", whole_text().alias("text"), F.col("lang").alias("label")).dropna(subset="label")
+    return LanguageModel(*fit_in_task(balanced_sample(labelled, sample_rows, sample_bytes), fit))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -24,7 +24,7 @@ from wardhouse.llm.arrays import (
     sorted_groups,
     text_slices,
 )
-from wardhouse.llm.encoding import Encoder, share_encoder, worker_encoder
+from wardhouse.llm.encoding import share_encoder, worker_encoder
 from wardhouse.llm.frames import whole_text
 from wardhouse.llm.piece_memo import ID_TYPE
 
@@ -64,23 +64,24 @@ def pack_documents(
     if min(capacity, hidden_size, group_pieces) < 1:
         raise ValueError("capacity, hidden_size and group_pieces must be positive")
     shared = share_encoder(docs.sparkSession, tokenizer_path)
-    vocabulary = Encoder(shared.value["definition"]).tokenizer.get_vocab()
-    shuffled_type = np.min_scalar_type(max(end_id, *vocabulary.values()))
 
     # A token seldom has less than a byte, so this errs towards small groups.
     most_pieces = docs.agg(F.sum(1 + F.zeroifnull(F.octet_length("text")) / capacity)).first()[0]
     groups = math.ceil((most_pieces or 1) / group_pieces)
 
+    def shuffled_type() -> np.dtype:
+        return np.min_scalar_type(max(end_id, worker_encoder(shared).greatest_id))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 ids, bounds = worker_encoder(shared).encode(texts, end_id)
-                yield _cut_to_capacity(batch["doc_id"][rows], ids.astype(shuffled_type), bounds, capacity)
+                yield _cut_to_capacity(batch["doc_id"][rows], ids.astype(shuffled_type()), bounds, capacity)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = {}
         for group, pieces in sorted_groups(batches, "group", 2 * group_pieces):
-            sequences = _pack_group(pieces, shuffled_type, capacity, hidden_size, pad_id)
+            sequences = _pack_group(pieces, shuffled_type(), capacity, hidden_size, pad_id)
             sequence_ids = next_id.get(group, group) + groups * np.arange(sequences.num_rows)
             next_id[group] = sequence_ids[-1] + groups
             yield sequences.add_column(0, "sequence_id", pa.array(sequence_ids))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import bytes_of, extend_hash, hash_values, owners_of, sorted_set, split_words, text_slices
 from wardhouse.llm.frames import over_texts
-from wardhouse.llm.training import balanced_sample, labelled_texts
+from wardhouse.llm.training import balanced_sample, fit_in_task, labelled_texts
 from wardhouse.sources.scratch import Scratch
 
 # Each kind of n-gram is hashed to this many bits, which fixes the size of a model at 8 MB.
@@ -66,8 +66,12 @@ def train_quality_model(
     with Scratch(docs.sparkSession) as scratch:
         labelled = labelled_texts(scratch, docs, labels, column)
         ratios = log_count_ratios(_count_features(labelled))
-        sample = balanced_sample(labelled, sample_rows, sample_bytes).toArrow().sort_by("draw")
-    return fit_weights(sample["text"].combine_chunks(), sample["label"].to_numpy(), ratios, penalty)
+
+        def fit(sample: pa.Table) -> QualityModel:
+            sample = sample.sort_by("draw")
+            return fit_weights(sample["text"].combine_chunks(), sample["label"].to_numpy(), ratios, penalty)
+
+        return QualityModel(*fit_in_task(balanced_sample(labelled, sample_rows, sample_bytes), fit))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -119,7 +123,8 @@ def fit_weights(texts: pa.Array, labels: np.ndarray, ratios: np.ndarray, penalty
         text, feature = indicators(some)
         values = _scaled(text, feature, ratios)
         for first, end in pairwise(np.searchsorted(text, np.arange(len(some) + 1))):
-            examples.append((np.append(feature[first:end], FEATURES), np.append(values[first:end], 1.0)))
+            with_bias = np.append(feature[first:end], FEATURES), np.append(values[first:end], 1)
+            examples.append((with_bias[0].astype(np.int32), with_bias[1].astype(np.float32)))
     costs = penalty * len(labels) / (2 * np.bincount(labels)[labels])
     weights = dual_coordinate_descent(examples, 2.0 * labels - 1, costs, FEATURES + 1)
     return QualityModel(ratios, weights[:-1], float(weights[-1]))

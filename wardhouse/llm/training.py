@@ -1,7 +1,12 @@
 """Labelled rows, and the bounded samples of them that classifiers are fitted on."""
 
+import pickle
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardhouse.llm.frames import uniform_draw, whole_text
 from wardhouse.operators.joins import fits_broadcast, likely_with_keys, never_broadcast
@@ -42,3 +47,14 @@ def balanced_sample(rows: DataFrame, most_rows: int, most_bytes: int) -> DataFra
     bytes_before = F.zeroifnull(F.sum(F.octet_length("text")).over(earlier))
     fits = (F.count("*").over(earlier) < rows_each) & (bytes_before < share * most_bytes)
     return drawn.distinct().withColumn("fits", fits).where("fits").select("draw", "text", "label")
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
+    """Fit a model to a bounded sample in one task, so that the submitting process holds only the model's parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.record_batch({"parts": [pickle.dumps(tuple(fit(pa.Table.from_batches(held))))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "parts binary").collect()
+    return pickle.loads(fitted[0].parts) if fitted else tuple(fit(to_arrow_schema(sample.schema).empty_table()))
