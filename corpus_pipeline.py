@@ -66,8 +66,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus's documents. Each result is written to the shared folder and read from there."""
-    docs, results = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    """Apply the stages to a corpus's documents.
+
+    Each result is written to a new folder in the shared one and read from there, and removed once the next is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store(results, stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        docs = store(current, stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = current
     return docs
