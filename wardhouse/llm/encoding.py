@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardhouse.llm.arrays import binary_array, bounds_of, bytes_of
+from wardhouse.llm.frames import use_small_batches
 from wardhouse.llm.piece_memo import ID_TYPE, PieceMemo
 from wardhouse.llm.splicing import CHUNK_CHARS, spliced_ids
 
@@ -57,6 +58,7 @@ def share_encoder(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file to the executors, so that only the submitting machine needs to have it."""
     if os.path.getsize(path) > LARGEST_TOKENIZER_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file")
+    use_small_batches(spark)
     return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import binary_array, bounds_of, bytes_of, extend_hash, ranges, text_slices
-from wardhouse.llm.frames import over_texts, whole_text
+from wardhouse.llm.frames import over_texts, use_small_batches, whole_text
 
 WINDOW_BYTES = 32
 ENTROPY_CLASSES = 1001
@@ -50,6 +50,7 @@ def rank_entropies(docs: DataFrame) -> np.ndarray:
                 windows += np.bincount(_window_classes(*_padded_bytes(texts)), minlength=len(windows))
         yield pa.record_batch({"entropy": np.arange(ENTROPY_CLASSES), "windows": windows[:-1]})
 
+    use_small_batches(docs.sparkSession)
     per_task = docs.select(whole_text().alias("text")).mapInArrow(count, "entropy long, windows long")
     totals = dict(per_task.groupBy("entropy").sum("windows").collect())
     return np.argsort(sorted(range(ENTROPY_CLASSES), key=lambda entropy: (totals.get(entropy, 0), -entropy)))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import SLICE_BYTES, text_slices
@@ -26,6 +26,17 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few slices of text at a time, unless the session has a setting of its own.
+
+    By default a batch has up to 64 MB, and each side holds several copies of it outside the heap. The setting is read
+    when a plan runs, so it has to outlast the call that builds the plan.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, 7 * SLICE_BYTES // 4)
+
+
 def over_texts(
     compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -34,6 +45,7 @@ def over_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in text_slices(texts, slice_bytes)])
 
+    use_small_batches(SparkSession.active())
     # Otherwise Spark copies the call into every filter on its result, and runs it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import bytes_of, extend_hash, hash_values, owners_of, sorted_set, split_words, text_slices
-from wardhouse.llm.frames import over_texts
+from wardhouse.llm.frames import over_texts, use_small_batches
 from wardhouse.llm.training import balanced_sample, fit_in_task, labelled_texts
 from wardhouse.sources.scratch import Scratch
 
@@ -183,6 +183,7 @@ def _count_features(labelled: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "bad": counts[0, seen], "good": counts[1, seen]})
 
+    use_small_batches(labelled.sparkSession)
     per_task = labelled.select("text", "label").mapInArrow(count, "feature long, bad long, good long")
     feature, *sums = (column.to_numpy() for column in per_task.groupBy("feature").sum("bad", "good").toArrow().columns)
     totals = np.zeros((2, FEATURES))

@@ -1,6 +1,8 @@
 """Labelled rows, and the bounded samples of them that classifiers are fitted on."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -55,6 +57,15 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             yield pa.record_batch({"parts": [pickle.dumps(tuple(fit(pa.Table.from_batches(held))))]})
+        held.clear()
+        _return_free_memory()
 
     fitted = sample.repartition(1).mapInArrow(run, "parts binary").collect()
     return pickle.loads(fitted[0].parts) if fitted else tuple(fit(to_arrow_schema(sample.schema).empty_table()))
+
+
+def _return_free_memory() -> None:
+    """Hand freed memory back to the system. The worker lives on, and its allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
