@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import SLICE_BYTES, text_slices
+from wardhouse.llm.memory import release_session_memory
 from wardhouse.operators.joins import join_group_values
 from wardhouse.session import session_defaults
 from wardhouse.sources.scratch import Scratch
@@ -63,9 +64,11 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def store(scratch: Scratch, rows: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder, and let the executors drop the shuffle files that it was made from."""
+    """Write a frame to the shared folder, and let go of the shuffle files and the memory that making it took."""
     with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return scratch.store(rows)
+        stored = scratch.store(rows)
+    release_session_memory(rows.sparkSession)
+    return stored
 
 
 def join_groups(scratch: Scratch, rows: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """Labelled rows, and the bounded samples of them that classifiers are fitted on."""
 
-import ctypes
 import pickle
-import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -11,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardhouse.llm.frames import uniform_draw, whole_text
+from wardhouse.llm.memory import release_python_memory, release_session_memory
 from wardhouse.operators.joins import fits_broadcast, likely_with_keys, never_broadcast
 from wardhouse.sources.scratch import Scratch
 
@@ -58,14 +57,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
         if held := list(batches):
             yield pa.record_batch({"parts": [pickle.dumps(tuple(fit(pa.Table.from_batches(held))))]})
         held.clear()
-        _return_free_memory()
+        release_python_memory()
 
     fitted = sample.repartition(1).mapInArrow(run, "parts binary").collect()
+    release_session_memory(sample.sparkSession)
     return pickle.loads(fitted[0].parts) if fitted else tuple(fit(to_arrow_schema(sample.schema).empty_table()))
-
-
-def _return_free_memory() -> None:
-    """Hand freed memory back to the system. The worker lives on, and its allocators would keep it."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
