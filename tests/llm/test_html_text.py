@@ -59,6 +59,42 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body>") == ARTICLE
 
 
+SPLIT_LAYOUTS = {
+    "sections": "<main><section>{h1}{a}</section><section>{h2}{b}{c}</section></main>",
+    "divs": "<div><div>{h1}{a}</div><div>{h2}{b}{c}</div></div>",
+    "divs in the body": "<div>{h1}{a}</div><div>{h2}{b}{c}</div>",
+    "unlike parts": '<div class="lead">{h1}{a}</div><aside>{a}</aside><section class="rest">{h2}{b}{c}</section>',
+    "wrapped parts": "<main><section><div>{h1}{a}</div></section><section><div>{h2}{b}{c}</div></section></main>",
+    "nested parts": "<div>{h1}{a}</div><div><section>{h2}{b}</section><section>{c}</section></div>",
+    "loose start": "{h1}{a}<section>{h2}{b}{c}</section>",
+    "loose end": "<div><div>{h1}{a}</div>{h2}{b}{c}</div>",
+    "inner text": "<main><section>{h1}{a}</section><section>{h2}<div>{b}{c}</div></section></main>",
+}
+
+
+@pytest.mark.parametrize("lengths", [(50, 50, 50), (400, 20, 10), (20, 300, 300)])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_containers_is_joined(layout, lengths):
+    a, b, c = (prose(seed, length) for seed, length in enumerate(lengths, 10))
+    article = SPLIT_LAYOUTS[layout].format(h1=HEADLINE, h2="<h2>More</h2>", a=f"<p>{a}", b=f"<p>{b}", c=f"<p>{c}")
+    page = f"{MENU}{article}<div>{COMMENTS}</div><footer>{NOTE}</footer>"
+    assert main_text(page) == " ".join(f"{TITLE} {a} More {b} {c}".split())
+
+
+@pytest.mark.parametrize("part", ["<section>{}</section>", "<div>{}</div>", '<div class="text">{}</div>'])
+def test_any_number_of_parts_without_headings_follows_the_headline(part):
+    texts = [prose(seed, 50) for seed in range(40)]
+    first, *later = (each("<p>{}</p>", texts[start : start + 2]) for start in range(0, len(texts), 2))
+    page = f"{MENU}<div>{each(part, [HEADLINE + first, *later])}<div>{COMMENTS}</div></div>"
+    assert main_text(page) == " ".join(" ".join([TITLE, *texts]).split())
+
+
+def test_headings_do_not_bring_in_comments_or_a_side_column():
+    thread = each("<div><h4>Reader</h4><p>{}</p></div>", [prose(seed, 60) for seed in range(5)])
+    assert main_text(f"<div>{HEADLINE}{BODY}</div><div><h2>Opinions</h2>{thread}</div>") == ARTICLE
+    assert main_text(f"<table><tr><td>{HEADLINE}{BODY}<td><h3>About us</h3><p>{NOTE}</table>") == ARTICLE
+
+
 def test_references_are_decoded_once_and_only_blocks_are_parted():
     page = "<article><p>a<b>b</b>&amp;lt; &#233;\n\t c<!-- no --><p hidden>no<ul><li>d<li>e</ul><pre> f\n g</pre>"
     assert main_text(page) == "ab&lt; é c d e f g"

@@ -2,11 +2,11 @@
 
 Each line gets the ratio of its characters to its tags. The ratios are smoothed with a Gaussian kernel, so that a
 line counts with its neighbours, and clustered into a high and a low group. The high lines are the content regions.
-The strongest is then widened to the element that encloses it, which brings in the headings and short paragraphs
-that no ratio can tell from a menu. What the markup says of a line only weighs its ratio.
+The strongest and those that continue it are then widened to the elements that enclose them, which brings in the
+headings and short paragraphs that no ratio can tell from a menu. What the markup says of a line only weighs its ratio.
 """
 
-from collections import Counter
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out, and character references are decoded. Null, an empty page, or one of such parts alone gives the empty text.
-    Of equally strong regions the first wins. Each row is read on its own, without a shuffle, so repeated rows stay
-    and an empty table stays empty. The result replaces a column of its name.
+    An article may span any number of containers, but an `article` element stands alone, and of equally strong ones
+    the first wins. Each row is read on its own, without a shuffle, so repeated rows stay and an empty table stays
+    empty. The result replaces a column of its name.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:
@@ -45,10 +46,7 @@ def main_text(html: str) -> str:
     is_prose = _prose_lines(page)
     if not is_prose.any():
         return ""
-    ratios = _tag_ratios(page.lines, is_prose)
-    smoothed = smooth(ratios) * is_prose
-    regions = np.flatnonzero(smoothed >= cluster_threshold(smoothed))
-    first, end = _widen(page, regions, ratios, is_prose)
+    first, end = _widen(page, _tag_ratios(page.lines, is_prose), is_prose)
     return " ".join(page.lines[number].text for number in range(first, end) if is_prose[number])
 
 
@@ -89,32 +87,50 @@ def _is_link_entry(line: Line) -> bool:
 
 
 def _tag_ratios(lines: list[Line], is_prose: np.ndarray) -> np.ndarray:
-    with_headline = {line.element.container for line in lines if line.element.tag == "h1"}
-
     def ratio(line: Line) -> float:
         element = line.element
         weight = (_ARTICLE_WEIGHT if element.article else 1) * (_CONTENT_WEIGHT if element.in_content else 1)
-        weight *= _HEADLINE_WEIGHT if element.container in with_headline and element.tag != "h1" else 1
         return weight * len(line.text) / max(line.tags, 1)
 
     return np.array(list(map(ratio, lines))) * is_prose
 
 
-def _widen(page: Page, regions: np.ndarray, ratios: np.ndarray, is_prose: np.ndarray) -> tuple[int, int]:
-    """Return the first and the end line of the article around the strongest content region."""
-    strength = Counter()
-    for number in regions:
-        strength[_enclosure(page.lines[number].element)] += ratios[number]
-    best = max(strength, key=strength.get)
-    if best.parent is None:
-        loose = regions[[_enclosure(page.lines[number].element) is best for number in regions]]
-        dense = loose[ratios[loose] >= cluster_threshold(ratios[loose])]
-        first, end, around = dense[0], dense[-1] + 1, best
-    elif best.tag == "article" or any(line.element.tag == "h1" for line in page.lines[best.first : best.end]):
-        first, end, around = best.first, best.end, None
-    else:
-        parts = [block for block in page.blocks if block is best or _are_alike(block, best)]
-        first, end, around = parts[0].first, parts[-1].end, best.parent.container
+def _regions(page: Page, ratios: np.ndarray, is_prose: np.ndarray) -> tuple[dict[Element, np.ndarray], float]:
+    """Return the lines of the high cluster by their enclosures, and the ratio at which that cluster starts."""
+    smoothed = smooth(ratios) * is_prose
+    threshold, regions = cluster_threshold(smoothed), defaultdict(list)
+    for number in np.flatnonzero(smoothed >= threshold):
+        regions[_enclosure(page.lines[number].element)].append(number)
+    return {enclosure: np.array(numbers) for enclosure, numbers in regions.items()}, threshold
+
+
+def _strongest(page: Page, ratios: np.ndarray, is_prose: np.ndarray) -> tuple[Element, int, int]:
+    """Return the enclosure of the strongest content region, with its first and its end line."""
+    with_headline = {line.element.container for line in page.lines if line.element.tag == "h1"}
+    is_beside = [line.element.container in with_headline and line.element.tag != "h1" for line in page.lines]
+    ratios = ratios * np.where(is_beside, _HEADLINE_WEIGHT, 1)
+    regions, _ = _regions(page, ratios, is_prose)
+    best = max(regions, key=lambda enclosure: ratios[regions[enclosure]].sum())
+    if best.parent:
+        return best, best.first, best.end
+    loose = regions[best]
+    dense = loose[ratios[loose] >= cluster_threshold(ratios[loose])]
+    return best, dense[0], dense[-1] + 1
+
+
+def _widen(page: Page, ratios: np.ndarray, is_prose: np.ndarray) -> tuple[int, int]:
+    """Return the first and the end line of the article: the strongest content region and all that continues it."""
+    best, first, end = _strongest(page, ratios, is_prose)
+    around = None
+    if best.tag != "article":
+        first, end = _join_parts(page, best, first, end, ratios, is_prose)
+        around = best
+        while around.first > first or around.end < end:
+            around = around.parent.container
+        if around is best and best.parent:
+            outer = best.parent.container
+            has_headline = any(line.element.tag == "h1" for line in page.lines[first:end])
+            around = None if has_headline and (best.tag == "main" or not outer.parent) else outer
 
     def carries_on(number: int) -> bool:
         element = page.lines[number].element
@@ -127,6 +143,66 @@ def _widen(page: Page, regions: np.ndarray, ratios: np.ndarray, is_prose: np.nda
     return first, end
 
 
+def _join_parts(
+    page: Page, best: Element, first: int, end: int, ratios: np.ndarray, is_prose: np.ndarray
+) -> tuple[int, int]:
+    """Extend the lines of the strongest region over all parts of its article, within its `main` if it has one.
+
+    Parts are the content regions beside `best` or beside an element around it, and the siblings that look like a
+    part. A region that lies deeper must be a chapter, because that is where the entries of a thread of comments lie.
+    """
+    path = [best]
+    while path[-1].parent and path[-1].tag != "main":
+        path.append(path[-1].parent.container)
+    scope, on_path, prose = path[-1], set(path), bounds_of(is_prose)
+
+    def prose_in(block: Element) -> int:
+        return prose[block.end] - prose[block.first]
+
+    def is_chapter(block: Element) -> bool:
+        """A chapter is a section, or opens with a high heading over text of its own. A table cell is a column."""
+        if block.tag in ("section", "td") or prose_in(block) < 2:
+            return block.tag == "section"
+        heading, text = (line.element for line in page.lines[block.first : block.first + 2])
+        return heading.tag in ("h1", "h2", "h3") and _enclosure(heading) is _enclosure(text)
+
+    # Each container with prose, and the outermost one that adds none to it.
+    wrappers = {}
+    for block in page.blocks[1:]:
+        if block.container is block and prose_in(block) and scope.first <= block.first < scope.end:
+            outer = block.parent.container
+            wrappers[block] = wrappers.get(outer, block) if prose_in(outer) == prose_in(block) else block
+
+    parts = {best, *(block for block in path if block.tag == "section")}
+    regions, threshold = _regions(page, ratios, is_prose)
+    for enclosure, numbers in regions.items():
+        dense = numbers[ratios[numbers] >= threshold]
+        if not len(dense):
+            continue
+        if enclosure in on_path and not enclosure.in_content:
+            first, end = min(first, dense[0]), max(end, dense[-1] + 1)
+        elif enclosure in wrappers:
+            if enclosure in on_path or wrappers[enclosure].parent.container in on_path or is_chapter(enclosure):
+                parts.add(enclosure)
+
+    looks = {_look(part) for part in parts if part.tag == "section" or part.classes}
+    for block in wrappers:
+        if block in parts or _look(block) in looks:
+            first, end = min(first, block.first), max(end, block.end)
+
+    # However short their lines are, chapters count if they follow on at once or lead back to the headline.
+    chapters = [block for block in wrappers if block not in on_path and is_chapter(block)]
+    for block in chapters:
+        if prose[block.first] <= prose[end] < prose[block.end]:
+            end = block.end
+    start, headlines = first, bounds_of(is_prose & [line.element.tag == "h1" for line in page.lines])
+    for block in reversed(chapters):
+        if headlines[first] == headlines[end] and prose[block.first] < prose[start] <= prose[block.end]:
+            start = block.first
+            first = start if headlines[start] < headlines[first] else first
+    return first, end
+
+
 def _enclosure(element: Element) -> Element:
     """Return the article that an element is in, or else the nearest container of several lines."""
     container = element.article or element.container
@@ -135,7 +211,6 @@ def _enclosure(element: Element) -> Element:
     return container
 
 
-def _are_alike(one: Element, other: Element) -> bool:
-    """Tell whether two elements look like parts of one article: siblings that are sections, or of one class."""
-    same_look = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
-    return same_look and (one.tag == "section" or bool(one.classes))
+def _look(element: Element) -> tuple[Element | None, str, str]:
+    """Return what like siblings have in common."""
+    return element.parent, element.tag, element.classes
