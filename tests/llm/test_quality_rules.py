@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, prose, words
@@ -44,6 +45,38 @@ def test_a_conjunction_and_a_second_rule_are_found_and_noise_is_pruned():
     assert [sorted(map(str, rule)) for rule in rules] == [["x > 6.5"], ["y <= 2.5", "z > 4.5"]]
 
 
+def rejected(rules, measures):
+    return np.any([np.all([condition.holds(measures) for condition in rule], axis=0) for rule in rules], axis=0)
+
+
+@pytest.mark.parametrize("rare", [3, 59])
+def test_a_rare_kind_of_junk_gets_its_rule(rare):
+    kinds = np.random.default_rng(0).permutation(np.repeat([0, 1, 2], [3000, 3000 - rare, rare]))
+    measures = {"x": (kinds == 1).astype(float), "y": (kinds == 2).astype(float)}
+    assert [list(map(str, rule)) for rule in learn_rules(measures, kinds > 0)] == [["x > 0.5"], ["y > 0.5"]]
+
+
+def test_learning_goes_on_after_a_refused_rule():
+    kinds = np.repeat([0, 1, 2], [3000, 1000, 30])
+    measures = {"x": (kinds == 1).astype(float), "y": (kinds == 2).astype(float)}
+    is_bad = (kinds == 1) & (np.arange(len(kinds)) % 2 == 0) | (kinds == 2)
+    assert learn_rules(measures, is_bad) == [(Condition("y", True, 0.5),)]
+
+
+def test_every_kind_of_junk_gets_a_rule_however_many_there_are():
+    kinds = np.repeat(np.arange(25), [1000] + [30] * 24)
+    measures = {f"x{kind}": (kinds == kind).astype(float) for kind in range(1, 25)}
+    assert np.array_equal(rejected(learn_rules(measures, kinds > 0), measures), kinds > 0)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_wrong_labels_make_no_rules_of_their_own(seed):
+    rng = np.random.default_rng(seed)
+    is_bad = np.arange(6000) % 2 == 0
+    measures = {"x": is_bad.astype(float), **{name: rng.random(6000) for name in "abcdefgh"}}
+    assert learn_rules(measures, is_bad ^ (rng.random(6000) < 0.03)) == [(Condition("x", True, 0.5),)]
+
+
 def test_no_rule_is_learned_without_a_difference(spark):
     assert learn_rules({"x": np.ones(6)}, np.arange(6) < 3) == []
     assert learn_rules({"x": np.arange(6.0)}, np.ones(6, bool)) == []

@@ -1,20 +1,20 @@
 """Learning a list of threshold rules by sequential covering (Fürnkranz and Widmer, ICML 1994).
 
 A rule is grown on two thirds of the examples, one condition at a time, and pruned back on the other third. The
-examples that it covers are then set aside, and the next rule is learned from the rest.
+examples that it covers are then set aside, and the next rule is learned from the rest. If a rule is refused, no other
+is grown on its bad examples, and learning goes on until every bad example has been covered or tried.
 """
 
 from collections.abc import Iterator, Mapping
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
 
-MOST_RULES = 16
 MOST_CONDITIONS = 4
 
-# A rule must cover this many bad examples and this share of them all, so that wrong labels make no rules, and at
-# least this share of what it covers must be bad.
-LEAST_SUPPORT, LEAST_RECALL = 2, 0.02
+# A rule must cover this many bad examples, and at least this share of what it covers must be bad.
+LEAST_SUPPORT = 2
 LEAST_PRECISION = 0.9
 
 
@@ -38,22 +38,39 @@ Rule = tuple[Condition, ...]
 
 def learn_rules(measures: Mapping[str, np.ndarray], is_bad: np.ndarray) -> list[Rule]:
     """Return rules, in the order in which they apply, that each pick out bad examples."""
-    rules, is_left = [], np.ones(len(is_bad), bool)
-    while len(rules) < MOST_RULES and (is_left & is_bad).any():
-        place_in_class = np.where(is_bad, np.cumsum(is_left & is_bad), np.cumsum(is_left & ~is_bad))
-        for_pruning = is_left & (place_in_class % 3 == 0)
-        rule = _grow(measures, is_bad, is_left & ~for_pruning)
-        if not rule:
-            break
-        rule = _prune(rule, measures, is_bad, for_pruning)
-        covered = is_left & _covers(rule, measures)
-        if is_bad[covered].sum() < max(LEAST_SUPPORT, LEAST_RECALL * is_bad.sum(), LEAST_PRECISION * covered.sum()):
-            break
-        rules.append(rule)
-        is_left &= ~covered
+    rules, is_left, is_tried = [], np.ones(len(is_bad), bool), np.zeros(len(is_bad), bool)
+    while ((is_open := is_left & ~is_tried) & is_bad).any():
+        place_in_class = np.where(is_bad, np.cumsum(is_open & is_bad), np.cumsum(is_open & ~is_bad))
+        for_pruning = is_open & (place_in_class % 3 == 0)
+        for_growing = is_open & ~for_pruning
+        grown = _grow(measures, is_bad, for_growing)
+        candidates = (_prune(grown, measures, is_bad, for_pruning), grown) if grown else ()
+        for rule in candidates:
+            covered = _covers(rule, measures)
+            if _is_sound(covered[is_left], is_bad[is_left], len(rule), len(measures)):
+                rules.append(rule)
+                is_left &= ~covered
+                break
+        else:
+            is_tried |= for_growing & is_bad & _covers(grown, measures)
     return rules
 
 
+def _is_sound(covered: np.ndarray, is_bad: np.ndarray, n_conditions: int, n_measures: int) -> bool:
+    """Tell whether a rule has the support and the precision, and covers more than wrong labels would by chance.
+
+    If the bad labels were dealt at random, fewer than one of all rules of its length may be expected to do as well.
+    A condition has a measure, a direction and a threshold, and the last threshold follows from the number covered.
+    """
+    n_bad, n_covered = is_bad[covered].sum(), covered.sum()
+    if n_bad < max(LEAST_SUPPORT, LEAST_PRECISION * n_covered):
+        return False
+    all_bad, all_good = is_bad.sum(), (~is_bad).sum()
+    as_pure = sum(comb(all_bad, bad) * comb(all_good, n_covered - bad) for bad in range(n_bad, n_covered + 1))
+    n_rules = (2 * n_measures) ** n_conditions * len(is_bad) ** (n_conditions - 1)
+    return n_rules * as_pure < comb(len(is_bad), n_covered)
+
+
 def _covers(rule: Rule, measures: Mapping[str, np.ndarray]) -> np.ndarray:
     return np.all([condition.holds(measures) for condition in rule], axis=0)
 
