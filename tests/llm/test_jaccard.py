@@ -102,6 +102,19 @@ def test_pairs_equal_those_of_all_pairs_at_other_settings(spark, texts):
     assert [row.n_links for row in sorted(links.link_counts().collect())] == n_links.tolist()
 
 
+def test_the_query_counts_the_links_of_all_pairs_whatever_the_ids(spark, texts, tmp_path):
+    repeated = [prose(20, 80), prose(20, 80), prose(20, 80) + " x", prose(21, 80)]
+    texts, ids = [*texts, *repeated], [*range(len(texts)), 900, 900, None, 900]
+    documents(spark, texts, ids).write.parquet(str(tmp_path / "documents.parquet"))
+    sets = list(map(shingles, texts))
+    links = all_links(sets)
+    leaders = [ids[number] for number in least_reachable(len(sets), links)]
+    expected = zip(ids, map(len, sets), leaders, np.bincount(np.ravel(links), minlength=len(ids)).tolist(), strict=True)
+    found = queries.near_duplicate_groups(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(None, one), (5, one + " x"), (5, one + " x"), (7, one), (5, other), (None, third), (8, None), (9, None)]

@@ -4,7 +4,7 @@ A document's set holds its distinct runs of `shingle_words` words, with A to Z l
 shingle. Two documents link when their sets share at least `percent` per cent of their union, the tie included.
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit hashes. Nothing else is approximate or capped.
 
-In all three functions, a null or empty text, or one without words, has an empty set and links with nothing. A very
+In all four functions, a null or empty text, or one without words, has an empty set and links with nothing. A very
 long text is used whole. Rows that repeat an id are separate documents, a null id counts as greater than any other,
 and an empty table gives an empty result. Columns other than `doc_id` and `text` play no part. `docs` is read more
 than once and must give the same rows each time. Results are read from the shared folder, where they stay.
@@ -72,7 +72,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
     """
     with Scratch(docs.sparkSession) as work:
         members, classes, sets, entries = _prepare(work, docs, shingle_words, percent)
-        links = tile_links(work, entries.withColumns({"label": F.col("node"), "is_probe": F.lit(True)}), sets, percent)
+        links = _all_links(work, sets, entries, percent)
         named = sets.select("node", "set_key", "size").join(never_broadcast(classes), "set_key")
         for end in ("src", "dst"):
             ends = named.select(F.col("node").alias(end), F.struct("first", "set_key", "size").alias(f"{end}_set"))
@@ -90,6 +90,35 @@ def jaccard_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
         return Links(membership, store(results, pairs.distinct()))
 
 
+def jaccard_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """Return the columns of `jaccard_components` and `n_links`, the number of other documents that each links with.
+
+    This runs the whole join, so its cost grows with the square of a group of near copies. Equal sets are only counted.
+    """
+    with Scratch(docs.sparkSession) as work:
+        members, classes, sets, entries = _prepare(work, docs, shingle_words, percent)
+        links = store(work, _all_links(work, sets, entries, percent).select("src", "dst"))
+
+        # Repeated rows give a class several nodes with the same links, so only the least stands for it.
+        nodes = sets.groupBy("set_key").agg(F.min("node").alias("node"))
+        classes = classes.join(never_broadcast(nodes), "set_key")
+        ends = links.union(links.select("dst", "src")).toDF("owner", "node")
+        reach = ends.join(never_broadcast(classes), "node").groupBy("owner").sum("copies").toDF("node", "reach")
+        classes = classes.join(never_broadcast(reach), "node", "left")
+        classes = classes.join(never_broadcast(_components(work, links)), "node", "left")
+        classes = store(work, classes.withColumn("component", F.coalesce("component", "node")))
+
+        leaders = classes.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("classes"))
+        led = join_groups(work, classes, leaders, "component", "classes").select("set_key", "copies", "leader", "reach")
+        result = join_group_values(members, store(work, led), "set_key", "copies").select(
+            "identity.doc_id",
+            "n_shingles",
+            F.coalesce("leader", "identity")["doc_id"].alias("component_id"),
+            (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("reach")).alias("n_links"),
+        )
+        return store(Scratch(docs.sparkSession), result)
+
+
 def jaccard_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Return each document's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to."""
     led = _with_leaders(docs, shingle_words, percent)
@@ -152,6 +181,10 @@ def _described(sets: list[np.ndarray], size_name: str, **fields: pa.Array) -> pa
     return pa.record_batch({"set_key": keys, size_name: list(map(len, sets)), **fields}).to_struct_array()
 
 
+def _all_links(work: Scratch, sets: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    return tile_links(work, entries.withColumns({"label": F.col("node"), "is_probe": F.lit(True)}), sets, percent)
+
+
 def _with_leaders(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Return each document's `identity`, `n_shingles` and `leader`, the least identity in its group."""
     with Scratch(docs.sparkSession) as work:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.corpus import is_held_out, read_table
 from wardhouse.llm.encoding import tokenizer_file
 from wardhouse.llm.html_text import extract_main_text
-from wardhouse.llm.jaccard.join import jaccard_components
+from wardhouse.llm.jaccard.join import jaccard_groups
 from wardhouse.llm.language import identify_language, train_language_model
 from wardhouse.llm.mixing import Recipe, taken_words
 from wardhouse.llm.packing import pack_documents, sequence_pieces
@@ -48,8 +48,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    """Group the documents that share three quarters of their five-word shingles, directly or through others.
+
+    `n_links` counts the other documents with which a document shares that much directly.
+    """
+    return jaccard_groups(read_table(spark, data_dir, "documents"))
 
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
@@ -74,9 +77,11 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, dst FROM reached JOIN links ON src = other
+), counted AS (
+    SELECT src AS doc_id, count(*) AS partners FROM links WHERE src <> dst GROUP BY src
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, len(shingles) AS n_shingles, min(other) AS component_id, coalesce(partners, 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN counted USING (doc_id)
 GROUP BY ALL
 """
 
