@@ -115,6 +115,29 @@ def test_the_query_counts_the_links_of_all_pairs_whatever_the_ids(spark, texts,
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_link_counts_once_however_many_tiles_and_buckets_it_meets_in(spark, texts, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SETS", 4)
+    monkeypatch.setattr(tiles, "RECENT_BUCKETS", 1)
+    links = all_links([shingles(text, 3) for text in texts], 60)
+    expected = zip(least_reachable(len(texts), links), np.bincount(np.ravel(links), minlength=len(texts)), strict=True)
+    found = join.jaccard_groups(documents(spark, texts), shingle_words=3, percent=60)
+    assert [row[2:] for row in sorted(found.collect())] == list(expected)
+
+
+def test_the_links_of_near_copies_are_counted_without_being_listed(spark, monkeypatch):
+    stored_rows, store = [], join.store
+
+    def counting_store(scratch, rows):
+        stored = store(scratch, rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(join, "store", counting_store)
+    found = join.jaccard_groups(documents(spark, [f"{prose(1, 80)} end{copy}" for copy in range(300)]))
+    assert [row[2:] for row in found.collect()] == [(0, 299)] * 300
+    assert max(stored_rows) <= 5 * 300
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     one, other, third = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = [(None, one), (5, one + " x"), (5, one + " x"), (7, one), (5, other), (None, third), (8, None), (9, None)]

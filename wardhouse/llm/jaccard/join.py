@@ -22,7 +22,7 @@ from wardhouse.llm.arrays import bounds_of, list_array
 from wardhouse.llm.frames import join_groups, over_texts, spare_name, store, uniform_draw, with_fields
 from wardhouse.llm.jaccard.prefixes import bucket_entries, can_be_smaller, head_length, mark_suspects
 from wardhouse.llm.jaccard.shingles import bitmap_of, shingle_sets
-from wardhouse.llm.jaccard.tiles import tile_links
+from wardhouse.llm.jaccard.tiles import tile_link_sums, tile_links
 from wardhouse.operators.components import connected_components
 from wardhouse.operators.joins import KeySet, join_group_values, never_broadcast
 from wardhouse.sources.scratch import Scratch
@@ -93,17 +93,19 @@ def jaccard_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: i
 def jaccard_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Return the columns of `jaccard_components` and `n_links`, the number of other documents that each links with.
 
-    This runs the whole join, so its cost grows with the square of a group of near copies. Equal sets are only counted.
+    This runs the whole join, but links are counted where they are found and never listed. The comparisons still grow
+    with the square of a group of near copies. Equal sets are only counted.
     """
     with Scratch(docs.sparkSession) as work:
         members, classes, sets, entries = _prepare(work, docs, shingle_words, percent)
-        links = store(work, _all_links(work, sets, entries, percent).select("src", "dst"))
 
         # Repeated rows give a class several nodes with the same links, so only the least stands for it.
         nodes = sets.groupBy("set_key").agg(F.min("node").alias("node"))
-        classes = classes.join(never_broadcast(nodes), "set_key")
-        ends = links.union(links.select("dst", "src")).toDF("owner", "node")
-        reach = ends.join(never_broadcast(classes), "node").groupBy("owner").sum("copies").toDF("node", "reach")
+        classes = store(work, classes.join(never_broadcast(nodes), "set_key"))
+        weighted = sets.join(never_broadcast(classes.select("node", "copies")), "node")
+        sums = store(work, tile_link_sums(work, entries, weighted, percent))
+        links = sums.where(F.col("root") != F.col("node")).select("root", "node").toDF("src", "dst")
+        reach = sums.groupBy("node").agg(F.sum("reach").alias("reach"))
         classes = classes.join(never_broadcast(reach), "node", "left")
         classes = classes.join(never_broadcast(_components(work, links)), "node", "left")
         classes = store(work, classes.withColumn("component", F.coalesce("component", "node")))

@@ -5,19 +5,22 @@ and a bounded share of the probes of that band and its two neighbours, so a buck
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+import operator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.arrays import sorted_groups
 from wardhouse.llm.frames import join_groups
 from wardhouse.llm.jaccard.prefixes import can_be_smaller
 from wardhouse.llm.jaccard.shingles import common_width, overlap
+from wardhouse.operators.components import local_roots
 from wardhouse.operators.joins import never_broadcast
 from wardhouse.sources.scratch import Scratch
 
@@ -25,6 +28,9 @@ from wardhouse.sources.scratch import Scratch
 TILE_SETS = 256
 TILE_SHINGLES = 2_000_000
 
+# So many of a set's earlier buckets travel with its bitmap. The rest follow with its sorted array.
+RECENT_BUCKETS = 16
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -34,10 +40,8 @@ def tile_links(scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: i
     `entries` has `bucket`, `node`, `size`, `rest`, `label` and `is_probe`. Only bitmaps travel to every tile; the
     sorted arrays follow for the pairs that the bitmaps could not rule out, each pair in one tile.
     """
-    signed = entries.join(never_broadcast(sets.select("node", "bitmap")), "node")
-    cells = _cell_grids(_sides(entries, percent))
-    placed = _place_in_tiles(join_groups(scratch, _sides(signed, percent), cells, "cell", "members"))
-    pairs = _by_tile(placed).mapInArrow(partial(_bounded_pairs, percent=percent), "tile long, src long, dst long")
+    placed = _signed_tiles(scratch, entries, sets, percent)
+    pairs = placed.mapInArrow(partial(_bounded_pairs, percent=percent), "tile long, src long, dst long")
 
     once = pairs.groupBy("src", "dst").agg(F.min("tile").alias("tile"))
     ends = once.select("tile", "dst", F.explode(F.array("src", "dst")).alias("node"))
@@ -46,6 +50,34 @@ def tile_links(scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: i
     return _by_tile(loaded).mapInArrow(partial(_exact_links, percent=percent), "src long, dst long, overlap long")
 
 
+def tile_link_sums(scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Find every link, and return for each linked `node` of each tile only its `reach` and its `root` there.
+
+    `reach` adds up the `copies`, a column of `sets`, of the node's partners, and `root` is the least node that the
+    tile's links lead to. `entries` has `bucket`, `node`, `size` and `rest`. A pair belongs to the first bucket that
+    its sets share, which a tile can tell by itself. So no pair is shuffled, and no tile gives more rows than it gets.
+    """
+    recent = Window.partitionBy("node").orderBy(F.desc("rest")).rowsBetween(-RECENT_BUCKETS, -1)
+    probes = entries.withColumns(
+        {"label": F.col("node"), "is_probe": F.lit(True), "earlier": F.collect_list("bucket").over(recent)}
+    )
+    masks = _signed_tiles(scratch, probes, sets, percent, "earlier").mapInArrow(
+        partial(_partner_masks, percent=percent), "tile long, node long, rest long, seat long, partners binary"
+    )
+
+    prefixes = entries.groupBy("node").agg(F.collect_list(F.struct("rest", "bucket")).alias("prefix"))
+    whole = sets.select("node", "copies", "shingles").join(never_broadcast(prefixes), "node")
+    earlier = F.filter("prefix", lambda entry: entry["rest"] > F.col("rest"))["bucket"]
+    loaded = masks.join(never_broadcast(whole), "node").withColumn("earlier", earlier).drop("prefix", "rest")
+    return _by_tile(loaded).mapInArrow(partial(_exact_sums, percent=percent), "node long, root long, reach long")
+
+
+def _signed_tiles(scratch: Scratch, entries: DataFrame, sets: DataFrame, percent: int, *carried: str) -> DataFrame:
+    signed = entries.join(never_broadcast(sets.select("node", "bitmap")), "node")
+    cells = _cell_grids(_sides(entries, percent))
+    return _by_tile(_place_in_tiles(join_groups(scratch, _sides(signed, percent), cells, "cell", "members"), *carried))
+
+
 def _sides(entries: DataFrame, percent: int) -> DataFrame:
     """List every entry as a target in its own cell, and every probe in each cell that may hold a match for it."""
     band = F.floor(F.log("size") / math.log(100 / percent + 0.01))
@@ -76,13 +108,13 @@ def _cell_grids(sides: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_tiles(sides: DataFrame) -> DataFrame:
+def _place_in_tiles(sides: DataFrame, *carried: str) -> DataFrame:
     as_probe = F.col("as_probe")
     own = F.pmod(F.xxhash64("node"), F.when(as_probe, F.col("probe_slices")).otherwise(F.col("target_slices")))
     across = F.when(as_probe, F.col("target_slices")).otherwise(F.col("probe_slices"))
     tile = F.when(as_probe, F.xxhash64("cell", own, "other")).otherwise(F.xxhash64("cell", "other", own))
     return sides.withColumn("other", F.explode(F.sequence(F.lit(0), across - 1))).select(
-        tile.alias("tile"), "as_probe", "is_probe", "node", "size", "rest", "label", "bitmap"
+        tile.alias("tile"), "as_probe", "is_probe", "node", "size", "rest", "label", "bitmap", *carried
     )
 
 
@@ -94,22 +126,28 @@ def _is_enough(shared: np.ndarray | int, sizes: np.ndarray | int, percent: int)
     return 100 * shared >= percent * (sizes - shared)
 
 
+def _candidates(rows: pa.RecordBatch, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Give each probe of a tile with the targets that the bitmaps do not rule out, if there are any."""
+    as_probe, is_probe, node, size, rest, label = (
+        rows[name].to_numpy(zero_copy_only=False) for name in ("as_probe", "is_probe", "node", "size", "rest", "label")
+    )
+    bitmaps = common_width(rows["bitmap"].to_pylist())
+    for probe in np.flatnonzero(as_probe):
+        # Two probes meet twice, each as the other's target, and once is enough.
+        is_new = ~as_probe & (label != label[probe]) & (~is_probe | (node > node[probe]))
+        near = np.flatnonzero(is_new & _is_enough(np.minimum(rest, rest[probe]), size + size[probe], percent))
+        differing = np.bitwise_count(bitmaps[near] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+        sizes = size[near] + size[probe]
+        if len(targets := node[near[_is_enough((sizes - differing) // 2, sizes, percent)]]):
+            yield node[probe], targets
+
+
 def _bounded_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     def pairs() -> Iterator[tuple[int, int, int]]:
         for tile, rows in sorted_groups(batches, "tile"):
-            as_probe, is_probe, node, size, rest, label = (
-                rows[name].to_numpy(zero_copy_only=False)
-                for name in ("as_probe", "is_probe", "node", "size", "rest", "label")
-            )
-            bitmaps = common_width(rows["bitmap"].to_pylist())
-            for probe in np.flatnonzero(as_probe):
-                # Two probes meet twice, each as the other's target, and once is enough.
-                is_new = ~as_probe & (label != label[probe]) & (~is_probe | (node > node[probe]))
-                near = np.flatnonzero(is_new & _is_enough(np.minimum(rest, rest[probe]), size + size[probe], percent))
-                differing = np.bitwise_count(bitmaps[near] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
-                sizes = size[near] + size[probe]
-                for target in node[near[_is_enough((sizes - differing) // 2, sizes, percent)]]:
-                    yield tile, min(node[probe], target), max(node[probe], target)
+            for probe, targets in _candidates(rows, percent):
+                for target in targets:
+                    yield tile, min(probe, target), max(probe, target)
 
     return _as_batches(pairs(), ["tile", "src", "dst"])
 
@@ -128,6 +166,67 @@ def _exact_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     return _as_batches(links(), ["src", "dst", "overlap"])
 
 
+def _partner_masks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Give each set that may have a link in a tile its `seat` there, and a bit for the seat of each of its targets."""
+
+    def masks() -> Iterator[tuple[int, int, int, int, bytes]]:
+        for tile, rows in sorted_groups(batches, "tile"):
+            if not (candidates := list(_candidates(rows, percent))):
+                continue
+            nodes, first_rows = np.unique(rows["node"].to_numpy(), return_index=True)
+            is_pair = np.zeros((len(nodes), len(nodes)), bool)
+            for probe, targets in candidates:
+                is_pair[nodes.searchsorted(probe), nodes.searchsorted(targets)] = True
+            seats, earlier = range(len(nodes)), rows["earlier"].take(first_rows).to_pylist()
+            partners = _newly_met(seats, list(map(bytes, np.packbits(is_pair, axis=1, bitorder="little"))), earlier)
+            wanted, rest = reduce(operator.or_, partners), rows["rest"].to_numpy()[first_rows]
+            for seat, mask in enumerate(partners):
+                if mask or wanted >> seat & 1:
+                    yield tile, nodes[seat], rest[seat], seat, _mask_bytes(mask)
+
+    for some in batched(masks(), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(map(pa.array, zip(*some))), ["tile", "node", "rest", "seat", "partners"])
+
+
+def _exact_sums(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    def sums() -> Iterator[tuple[int, int, int]]:
+        for _, unordered in sorted_groups(batches, "tile"):
+            rows = unordered.sort_by("seat")
+            nodes, seats, copies = (rows[name].to_numpy() for name in ("node", "seat", "copies"))
+            sets = [shingles.values.to_numpy() for shingles in rows["shingles"]]
+            partners = _newly_met(seats.tolist(), rows["partners"].to_pylist(), rows["earlier"].to_pylist())
+            links = [
+                (src, dst)
+                for src, mask in enumerate(partners)
+                for dst in seats.searchsorted(_mask_seats(mask)).tolist()
+                if _is_enough(overlap(sets[src], sets[dst]), len(sets[src]) + len(sets[dst]), percent)
+            ]
+            ends, reach = np.array(links, np.int64).reshape(-1, 2), np.zeros(len(nodes), np.int64)
+            np.add.at(reach, ends, copies[ends[:, ::-1]])
+            roots, linked = nodes[local_roots(len(nodes), *ends.T)], reach > 0
+            yield from zip(nodes[linked], roots[linked], reach[linked], strict=True)
+
+    return _as_batches(sums(), ["node", "root", "reach"])
+
+
+def _newly_met(seats: Sequence[int], partners: list[bytes], earlier: list[list[int]]) -> list[int]:
+    """Clear from each set's mask of partners those with which it shares an earlier bucket."""
+    holders = defaultdict(int)
+    for seat, buckets in zip(seats, earlier, strict=True):
+        for bucket in buckets:
+            holders[bucket] |= 1 << seat
+    met = (reduce(operator.or_, map(holders.get, buckets), 0) for buckets in earlier)
+    return [int.from_bytes(mask, "little") & ~known for mask, known in zip(partners, met, strict=True)]
+
+
+def _mask_bytes(mask: int) -> bytes:
+    return mask.to_bytes((mask.bit_length() + 7) // 8, "little")
+
+
+def _mask_seats(mask: int) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(_mask_bytes(mask), np.uint8), bitorder="little"))
+
+
 def _as_batches(rows: Iterator[tuple[int, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
     for some in batched(rows, _ROWS_PER_BATCH):
         yield pa.record_batch(list(np.array(some, np.int64).T), names)

@@ -53,13 +53,13 @@ def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)
     numbers = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64) - 1
     seen_at = np.unique(numbers, return_index=True)[1]
-    roots = _roots(len(seen_at), *np.split(numbers, 2))
+    roots = local_roots(len(seen_at), *np.split(numbers, 2))
     nodes = ends.take(seen_at)
     places = edges["place"].take(seen_at % edges.num_rows)
     yield from pa.table({"node": nodes, "label": nodes.take(roots), "place": places}).to_batches()
 
 
-def _roots(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+def local_roots(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
     """Hang the greater root of every edge under the smaller one and flatten the trees, until no edge has two."""
     roots = np.arange(size)
     while (apart := one_end != other_end).any():
