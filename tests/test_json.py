@@ -68,6 +68,17 @@ def test_numbers_keep_their_text_in_messages_and_lake_lines(spark):
     assert values(parse_lines(lake_lines(spark, {NOW.date(): bodies})), "unique_key", "latitude", "city") == expected
 
 
+def test_a_number_keeps_its_text_however_its_name_is_written_and_whatever_is_beside_it(spark):
+    expected = {
+        b'{"c\\u0069ty":1.50}': "1.50",
+        b'{"city"\n:\t1.50}': "1.50",
+        b'{"city":{"deep":1.50}}': '{"deep":1.50}',
+        b'{"city":"<1.50>","other":[2.50]}': "<1.50>",
+        b'{"city":"x","other":' + b"9" * 2000 + b"}": "x",
+    }
+    assert dict(values(decode(deliveries(spark, *enumerate(expected))), "body", "city")) == expected
+
+
 def test_an_unreadable_body_gives_no_fields(spark):
     cut_short = decode(deliveries(spark, (1, b'{"unique_key": "1", "status": "Op')))
     assert values(cut_short, "unique_key", "readable") == [(None, False)]

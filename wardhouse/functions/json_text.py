@@ -5,9 +5,10 @@ let a doubled or badly quoted message through as a good one. To see that it has
 put there first. The mark is the text's own hash, which the text cannot imitate.
 
 The parser also rewrites numbers, `1.50` as `1.5`. Each is therefore wrapped in a string between two such marks, and
-unwrapped once its field has been read.
+unwrapped once its field has been read. That is costly, so it is done only where a wanted field may hold a number.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -19,6 +20,7 @@ from wardhouse.schemas import schema_of
 _END_MARK = "_end_mark"
 _MALFORMED = "_malformed"
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _MALFORMED}
+_ANY_NUMBER_LENGTH = {"maxNumLen": str(2**31 - 1)}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
@@ -43,15 +45,22 @@ def _number_mark(text: Column) -> Column:
     return F.concat(F.lit("<"), _end_mark(text), F.lit(">"))
 
 
+def _may_hold_numbers(text: Column, fields: Sequence[str]) -> Column:
+    """Tell whether one of the fields may be or hold a number. A name that is written with escapes could be any."""
+    names = "|".join(map(re.escape, [*fields, _END_MARK, _MALFORMED]))
+    # The search goes by colons, as the rarest sign. One that follows white space could belong to any name.
+    by_name = text.rlike(rf':(?=\s*+[-\d\[{{])(?<=["\s]:)(?<=(?:"(?:{names})"|\s):)')
+    return F.when(text.contains("\\u00"), text.rlike(r'"\s*+:\s*+[-\d\[]')).otherwise(by_name)
+
+
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """Parse the named fields of a JSON object. Check the result with `is_readable`, and use it with `field_texts`."""
     wrapping = F.concat(F.lit('$1"'), _number_mark(text), F.lit("$2"), _number_mark(text), F.lit('"'))
     ended = _with_ending(text, F.concat(F.lit(f'"{_END_MARK}":"'), _end_mark(text), F.lit('"}')))
-    # Only a value that begins like this can be or hold a number.
-    has_numbers = text.rlike(r'"\s*+:\s*+[-\d\[]')
+    has_numbers = _may_hold_numbers(text, fields)
     marked = F.when(has_numbers, F.regexp_replace(ended, F.lit(_NEXT_NUMBER), wrapping)).otherwise(ended)
     schema = schema_of(**dict.fromkeys([*fields, _END_MARK, _MALFORMED], StringType()))
-    return F.from_json(F.when(F.is_valid_utf8(text), marked), schema, _STANDARD)
+    return F.from_json(F.when(F.is_valid_utf8(text), marked), schema, _STANDARD | _ANY_NUMBER_LENGTH)
 
 
 def is_readable(text: Column, parsed: Column) -> Column:
@@ -65,9 +74,10 @@ def field_texts(parsed: str, fields: Sequence[str]) -> list[Column]:
     wrappers = (f"""concat('"', {mark})""", f"""concat({mark}, '"')""", f"concat({mark})")
 
     def unwrapped(value: str) -> str:
+        bare = value
         for wrapper in wrappers:
-            value = f"replace({value}, {wrapper})"
-        return value
+            bare = f"replace({bare}, {wrapper})"
+        return f"if(contains({value}, '<'), {bare}, {value})"
 
     return [F.expr(f"{unwrapped(f'{parsed}.{name}')} AS {name}") for name in fields]
 

@@ -25,7 +25,7 @@ from wardhouse.operators.gates import (
     failed_rules,
 )
 from wardhouse.operators.records import stamp_load, to_typed
-from wardhouse.operators.versions import last_loaded
+from wardhouse.operators.versions import choose_where_repeated, last_loaded
 from wardhouse.schemas import BATCH, DATASET_ID
 from wardhouse.session import local_frame
 from wardhouse.sources.requests import RequestSource
@@ -146,7 +146,8 @@ def _load_from_lake(warehouse: Warehouse, expected_rows: dict[date, int], now: d
             changes = None
             if len(passing) > 1:
                 changes = scratch.store(daily_changes(warehouse.fact.read(), versions, "folder_day"))
-            merge = upsert_fact(warehouse, stamp_load(last_loaded(versions, ["folder_day"]), BATCH, now))
+            last = choose_where_repeated(versions, lambda repeated: last_loaded(repeated, ["folder_day"]))
+            merge = upsert_fact(warehouse, stamp_load(last, BATCH, now))
             outcomes += _check_merged(warehouse.fact.read(), passing, changes)
 
     report = LoadReport(tuple(sorted(outcomes)), merge)

@@ -1,11 +1,11 @@
 """Choosing among the versions of a request. Null is lower than any value, and NaN higher than any number."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import join_null_safe
+from wardhouse.operators.joins import join_null_safe, repeated_keys, split_by_likely_keys
 from wardhouse.operators.records import drop_null_keys
 from wardhouse.schemas import KEY, VERSION_ORDER
 
@@ -36,6 +36,17 @@ def last_loaded(typed: DataFrame, load_order: Sequence[str]) -> DataFrame:
     return greatest_per_group(drop_null_keys(typed), [KEY], [*load_order, *VERSION_ORDER])
 
 
+def choose_where_repeated(typed: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give the result of `latest_versions` or `last_loaded` without sorting or shuffling requests with one version.
+
+    `typed` is read several times, so it should come straight from a stored table.
+    """
+    keyed = drop_null_keys(typed)
+    doubtful, single = split_by_likely_keys(keyed, repeated_keys(keyed, KEY))
+    chosen = choose(doubtful)
+    return chosen.union(single.select(*chosen.columns))
+
+
 def not_outranked(rows: DataFrame, rivals: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Drop the rows whose key has a rival that is strictly greater in the `precedence` columns."""
     rank = F.struct(*precedence)

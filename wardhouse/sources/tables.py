@@ -7,8 +7,9 @@ some after it.
 import json
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from wardhouse.operators.joins import KeySet
+from wardhouse.operators.joins import KeySet, without_keys
 from wardhouse.operators.versions import not_outranked
 from wardhouse.schemas import extended
 from wardhouse.session import as_schema, empty_frame, task_slots
@@ -29,6 +30,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 LARGEST_FILE_ROWS = 2_000_000
 
+# A task sorts its rows before it writes them. This many take about 300 MB, so the sort stays in memory.
+MOST_TASK_ROWS = 500_000
+
 # Dates are carried as their text, because Spark also has dates before the year 1 and after 9999, and Python has not.
 Dates = Collection[date | str | None]
 
@@ -123,18 +127,30 @@ class RewritableTable(Table, ABC):
         return [F.count("*").alias("rows")]
 
     def _rewrite(self, rows: DataFrame, partitions: Sequence[str | None] = ()) -> None:
-        copy, measured = Scratch(self.spark, self._copies()), Observation()
-        rows.observe(measured, *self._measures()).write.parquet(str(copy.folder / "rows"))
-        plan = {"schema": rows.schema.jsonValue(), "partitions": partitions, "measures": measured.get}
-        (copy.folder / "plan.json").write_text(json.dumps(plan))
-        (copy.folder / "READY").write_text("")
-        self._finish(copy.folder)
-        copy.remove()
+        with self._new_copy() as copy:
+            measured = Observation()
+            rows.observe(measured, *self._measures()).write.parquet(str(copy / "rows"))
+            self._commit(copy, {"schema": rows.schema.jsonValue(), "partitions": partitions, "measures": measured.get})
+
+    @contextmanager
+    def _new_copy(self) -> Iterator[StoragePath]:
+        """Give a new folder for a copy. It outlasts the block only if it is ready and not yet published in full."""
+        copy = Scratch(self.spark, self._copies())
+        try:
+            yield copy.folder
+        finally:
+            if not (copy.folder / "READY").exists():
+                copy.remove()
+
+    def _commit(self, copy: StoragePath, plan: dict) -> None:
+        (copy / "plan.json").write_text(json.dumps(plan))
+        (copy / "READY").write_text("")
+        self._finish(copy)
 
     def _finish(self, copy: StoragePath) -> None:
         plan = json.loads((copy / "plan.json").read_text())
-        rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(str(copy / "rows"))
-        self._publish(rows, plan)
+        reader = self.spark.read.schema(StructType.fromJson(plan["schema"]))
+        self._publish(reader.parquet(str(copy / "rows"), recursiveFileLookup=True), plan)
         (copy / "READY").rename(copy / "PUBLISHED")
 
     def _copies(self) -> StoragePath:
@@ -216,8 +232,11 @@ class DatedTable(RewritableTable):
         it is searched for in the key column of every file whose range of keys could hold it.
         """
         self.create()
-        with Scratch(self.spark) as scratch:
-            incoming = scratch.store(self._dated(rows))
+        with Scratch(self.spark) as scratch, self._new_copy() as copy:
+            # The rows that will be written go straight into the copy, so that they are not stored twice.
+            contents = Scratch(self.spark, copy / "rows")
+            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+            incoming = (scratch if precedence else contents).store(self._dated(typed))
 
             def touched_keys() -> DataFrame:
                 written = incoming.select(*key)
@@ -227,12 +246,13 @@ class DatedTable(RewritableTable):
             if precedence:
                 rivals = KeySet(incoming.select(*key)).members(stored)
                 rivals = self._on_dates(rivals, self._rows_per_date(rivals))
-                incoming = scratch.store(not_outranked(incoming, rivals, key, precedence))
+                incoming = contents.store(not_outranked(incoming, rivals, key, precedence))
             keys = KeySet(touched_keys())
             result = self._count_moves(keys.members(stored), incoming)
             neighbours = self._on_dates(stored, result.dates)
             if result.updated or not neighbours.isEmpty():
-                self.replace(keys.others(neighbours).unionByName(incoming), result.dates)
+                contents.store(_staying(scratch, neighbours, keys, result.updated))
+                self._commit(copy, {"schema": self.schema.jsonValue(), "partitions": list(result.dates)})
             elif result.dates:
                 # Only new dates, as on an ordinary daily load: there is no stored row to protect with a copy.
                 self._publish(incoming, {"partitions": []})
@@ -263,7 +283,8 @@ class DatedTable(RewritableTable):
         if not total:
             return set()
         file_rows = even_file_rows(total, len(dates), LARGEST_FILE_ROWS)
-        tasks = max(min(task_slots(self.spark), len(dates) + total // file_rows), math.ceil(total / LARGEST_FILE_ROWS))
+        fewest_tasks = math.ceil(total / min(MOST_TASK_ROWS, LARGEST_FILE_ROWS))
+        tasks = max(min(task_slots(self.spark), len(dates) + total // file_rows), fewest_tasks)
         order = [self.partition, *self.sort_by]
         writer = self._dated(rows).repartitionByRange(tasks, *order).sortWithinPartitions(*order).write
         options = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": file_rows * 3 // 2}
@@ -294,6 +315,13 @@ class DatedTable(RewritableTable):
         return dict(rows.groupBy(F.col(self.partition).cast("string")).count().collect())
 
 
+def _staying(scratch: Scratch, stored: DataFrame, keys: KeySet, leaving: int) -> DataFrame:
+    """Drop the `leaving` rows that have one of the keys. If they are the most, the rest is found by its keys alone."""
+    if keys.is_small or 2 * leaving <= stored.count():
+        return keys.others(stored)
+    return KeySet(scratch.store(without_keys(stored.select(*keys.keys.columns), keys.join_side))).members(stored)
+
+
 def _each(day: Column | str) -> Column:
     """Aggregate dates as text to one list of the distinct ones, joined by commas, in which null is the empty text."""
     return F.array_join(F.collect_set(F.coalesce(day, F.lit(""))), ",")
