@@ -7,8 +7,12 @@ from pathlib import Path
 import pytest
 
 from tests.rows import NOW, fact_rows, request, source_rows, values
+from wardhouse.days import DayRange
 from wardhouse.jobs.batch_load import backfill
+from wardhouse.jobs.sync import sync_with_source
 from wardhouse.operators import joins
+from wardhouse.sources.page_clients import store_pages
+from wardhouse.sources.paged import PagedSource
 from wardhouse.sources.requests import TableSource
 
 REQUESTS, TEXT_BYTES = 200, 8000
@@ -47,3 +51,11 @@ def test_a_backfill_shuffles_requests_once_for_the_lake_and_once_for_the_fact(sp
     assert times_shuffled() < 2.6
     assert (report.merge.affected, report.merge.updated) == (REQUESTS, REQUESTS)
     assert stored_texts(warehouse) == sorted((TEXTS | {"unlisted": "old", "7": "moved"}).items())
+
+
+def test_a_sync_shuffles_requests_once_for_the_pages_and_once_for_the_fact(spark, warehouse, times_shuffled):
+    texts = TEXTS | {"7": None, "8": "", "new": "added"}
+    client = store_pages(source_rows(spark, *requests_of(texts)), None, warehouse.path("pages"))
+    assert sync_with_source(warehouse, PagedSource(spark, client, 150), DayRange.of("2025-01-15")) == (1, 2, 1)
+    assert times_shuffled() < 2.6
+    assert stored_texts(warehouse) == sorted(texts.items())

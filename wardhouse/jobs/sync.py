@@ -7,15 +7,22 @@ rows, and streamed rows without a creation time, fail the warehouse gate on ever
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardhouse.days import DayRange
 from wardhouse.functions.times import day_of
 from wardhouse.jobs.batch_load import LoadFailedError
-from wardhouse.operators.joins import never_broadcast, without_keys
-from wardhouse.operators.records import creation_day, extract_lineage, parse_records, stamp_load, to_typed
+from wardhouse.operators.joins import KeySet, never_broadcast, without_keys
+from wardhouse.operators.records import (
+    creation_day,
+    drop_null_keys,
+    extract_lineage,
+    parse_records,
+    stamp_load,
+    to_typed,
+)
 from wardhouse.operators.versions import latest_versions
 from wardhouse.schemas import ATTRIBUTES, BATCH, DATASET_ID, FACT, KEY, RAW_PAYLOAD, extended
 from wardhouse.session import on_all_cores
@@ -65,9 +72,9 @@ def sync_with_source(
     with Scratch(warehouse.spark) as scratch:
         typed = scratch.store(to_typed(raw))
         dated = typed.where(F.col("created_at").isNotNull())
-        changed = without_keys(latest_versions(dated), never_broadcast(fact.select(KEY, *ATTRIBUTES)))
-        undated = _unlisted(fact.where(F.col("created_at").isNull()), dated, "undated")
-        withdrawn = _unlisted(fact.where(served.holds(day_of("created_at"))), typed, "withdrawn")
+        changed = _changed(scratch, dated, fact)
+        undated = _unlisted(scratch, fact.where(F.col("created_at").isNull()), dated, "undated")
+        withdrawn = _unlisted(scratch, fact.where(served.holds(day_of("created_at"))), typed, "withdrawn")
         leaving = scratch.store(undated.union(withdrawn))
         set_aside.append(leaving.subtract(set_aside.read()))
         written = stamp_load(changed, BATCH, F.timestamp_micros(F.lit(last_stamp)))
@@ -78,5 +85,26 @@ def sync_with_source(
     return report
 
 
-def _unlisted(rows: DataFrame, listed: DataFrame, reason: str) -> DataFrame:
-    return without_keys(rows, never_broadcast(listed.select(KEY).distinct())).withColumn("reason", F.lit(reason))
+def _changed(scratch: Scratch, versions: DataFrame, fact: DataFrame) -> DataFrame:
+    """Return the latest versions that the fact lacks or has otherwise.
+
+    Most requests agree with the fact in every version, and of those only a digest is shuffled. The others are
+    compared column by column.
+    """
+    listed, stored = (drop_null_keys(rows).select(KEY, _digest().alias("digest")) for rows in (versions, fact))
+    differing = listed.distinct().join(never_broadcast(stored), [KEY, "digest"], "left_anti")
+    keys = KeySet(scratch.store(differing.select(KEY).distinct()))
+    rivals = keys.members(fact.select(KEY, *ATTRIBUTES))
+    return without_keys(latest_versions(keys.members(versions)), never_broadcast(rivals))
+
+
+def _digest() -> Column:
+    """Hash a row's attributes to 128 bits. The hash passes over nulls, so it is told where they are."""
+    values = [*ATTRIBUTES, *map(F.isnull, ATTRIBUTES)]
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
+def _unlisted(scratch: Scratch, rows: DataFrame, listed: DataFrame, reason: str) -> DataFrame:
+    """Return the rows whose keys are not listed. They are found by their keys alone, and only then read whole."""
+    missing = scratch.store(without_keys(rows.select(KEY), never_broadcast(listed.select(KEY).distinct())))
+    return KeySet(missing).members(rows).withColumn("reason", F.lit(reason))

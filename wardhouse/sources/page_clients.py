@@ -23,7 +23,7 @@ from wardhouse.operators.running import rows_before, with_running
 from wardhouse.schemas import KEY
 from wardhouse.sources.files import StoragePath, spread_small_files
 from wardhouse.sources.paged import PAGE_SIZE, SourceBusyError
-from wardhouse.sources.scratch import checkpoint
+from wardhouse.sources.scratch import Scratch
 
 # The HTTP statuses after which a request is worth repeating.
 BUSY_STATUSES = (429, 500, 502, 503, 504)
@@ -37,6 +37,9 @@ READ_SECONDS = 300.0
 
 _ALL_DAYS = "all"
 
+# JSON text takes about half the room with this codec that it takes with the default one.
+_RECORD_CODEC = "zstd"
+
 
 class _QuickConnect(AbstractHTTPHandler):
     """Gives up on connecting after `CONNECT_SECONDS`, and applies the request's own timeout only to reading."""
@@ -144,22 +147,21 @@ def store_pages(raw: DataFrame, days: DayRange | None, folder: str, block_size:
     """Lay out the raw records of some days, or all as one, in a new folder: by creation time and key, nulls last."""
     chosen = day_slice(raw, days, "_day") if days else raw.withColumn("_day", F.lit(_ALL_DAYS))
     created = read_time(F.col("created_date"))
-    # The arrival number tells identical records apart, and the checkpoint keeps it from changing on a retry.
-    records = checkpoint(
-        chosen.select(
-            F.col("_day").cast("string").alias("day"),
-            to_object(raw.columns).alias("record"),
-            created.isNull().alias("undated"),
-            created.alias("created_at"),
-            F.col(KEY).isNull().alias("keyless"),
-            KEY,
-            F.monotonically_increasing_id().alias("arrival"),
-        )
+    records = chosen.select(
+        F.col("_day").cast("string").alias("day"),
+        to_object(raw.columns).alias("record"),
+        created.isNull().alias("undated"),
+        created.alias("created_at"),
+        F.col(KEY).isNull().alias("keyless"),
+        KEY,
+        F.monotonically_increasing_id().alias("arrival"),
     )
     order = ["undated", "created_at", "keyless", KEY, "arrival"]
-    numbered = with_running(records, ["day"], order, offset=rows_before())
     block = F.format_string("%s_%012d", "day", F.floor(F.col("offset") / block_size))
-    blocks = numbered.select("offset", "record", block.alias("block"))
-    with spread_small_files(raw.sparkSession):
-        blocks.repartition("block").write.partitionBy("block").parquet(folder)
+    with Scratch(raw.sparkSession) as scratch, spread_small_files(raw.sparkSession):
+        # The arrival number tells identical records apart, and storing it keeps it from changing on a retry.
+        numbered = with_running(scratch.store(records, _RECORD_CODEC), ["day"], order, offset=rows_before())
+        # Numbering leaves runs of consecutive records together, so a block has few files without another shuffle.
+        blocks = numbered.select("offset", "record", block.alias("block"))
+        blocks.write.partitionBy("block").parquet(folder, compression=_RECORD_CODEC)
     return StoredPages(re.sub("^s3a:", "s3:", StoragePath(raw.sparkSession, folder).uri()), block_size)
