@@ -13,7 +13,9 @@ from wardhouse.jobs.sync import sync_with_source
 from wardhouse.operators import joins
 from wardhouse.sources.page_clients import store_pages
 from wardhouse.sources.paged import PagedSource
+from wardhouse.sources.queue import FolderQueue
 from wardhouse.sources.requests import TableSource
+from wardhouse.streaming.replay import replay_source
 
 REQUESTS, TEXT_BYTES = 200, 8000
 TEXTS = {str(key): random.Random(key).randbytes(TEXT_BYTES // 2).hex() for key in range(REQUESTS)}
@@ -59,3 +61,12 @@ def test_a_sync_shuffles_requests_once_for_the_pages_and_once_for_the_fact(spark
     assert sync_with_source(warehouse, PagedSource(spark, client, 150), DayRange.of("2025-01-15")) == (1, 2, 1)
     assert times_shuffled() < 2.6
     assert stored_texts(warehouse) == sorted(texts.items())
+
+
+def test_a_replay_shuffles_requests_once_for_their_order_and_once_for_the_fact(spark, warehouse, times_shuffled):
+    tied = [request("tied", latitude=latitude, resolution_description="same") for latitude in ("10", "9")]
+    raw = source_rows(spark, *requests_of(TEXTS), *tied)
+    replay_source(warehouse, FolderQueue(spark, warehouse.path("queue")), raw, clock=NOW).session.raise_if_failed()
+    assert times_shuffled() < 2.6
+    assert stored_texts(warehouse) == sorted((TEXTS | {"unlisted": "old", "tied": "same"}).items())
+    assert values(warehouse.fact.read().where("unique_key = 'tied'"), "latitude") == [10.0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.days import read_clock
 from wardhouse.operators.joins import KeySet
 from wardhouse.operators.records import creation_day, extract_lineage, stamp_load, to_typed
-from wardhouse.operators.versions import greatest_per_group, latest_versions
+from wardhouse.operators.versions import choose_where_repeated, greatest_per_group, latest_versions
 from wardhouse.schemas import BATCH, DATASET_ID, KEY, STAMP, STREAMING, VERSION_ORDER
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.tables import UpsertResult
@@ -45,9 +45,15 @@ def merge_raw(
     *,
     rule: MergeRule = MergeRule.ALWAYS,
     clock: datetime | None = None,
+    is_stored: bool = False,
 ) -> UpsertResult:
-    """Merge raw rows into the fact, creating it if need be, and tag the written rows with the name of their feed."""
-    return upsert_fact(warehouse, stamp_load(latest_versions(to_typed(raw)), feed, read_clock(clock)), rule)
+    """Merge raw rows into the fact, creating it if need be, and tag the written rows with the name of their feed.
+
+    `is_stored` says that `raw` is cheap to read again, which spares requests with a single version a shuffle.
+    """
+    typed = to_typed(raw)
+    latest = choose_where_repeated(typed, latest_versions) if is_stored else latest_versions(typed)
+    return upsert_fact(warehouse, stamp_load(latest, feed, read_clock(clock)), rule)
 
 
 def merge_stream_staging(
@@ -55,7 +61,7 @@ def merge_stream_staging(
 ) -> UpsertResult:
     """Merge everything that has ever landed in stream staging, which is left as it is."""
     warehouse.stream_staging.create()
-    return merge_raw(warehouse, warehouse.stream_staging.read(), STREAMING, rule=rule, clock=clock)
+    return merge_raw(warehouse, warehouse.stream_staging.read(), STREAMING, rule=rule, clock=clock, is_stored=True)
 
 
 def refresh_open(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wardhouse.days import read_clock
 from wardhouse.functions.json_text import to_object
 from wardhouse.functions.times import instant, wall_micros
+from wardhouse.operators.joins import mark_likely_keys, repeated_keys
 from wardhouse.operators.records import typed_columns
 from wardhouse.operators.running import rows_before, with_running
-from wardhouse.schemas import DATASET_ID, PAYLOAD
+from wardhouse.schemas import ATTRIBUTES, DATASET_ID, KEY
 from wardhouse.sources.queue import MessageQueue
 from wardhouse.sources.scratch import Scratch
 from wardhouse.sources.warehouse import Warehouse
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 MESSAGE_INTERVAL = timedelta(seconds=1)
 
+_ORDER = ("undated", "age", "keyless", KEY, "tie_break")
+
 
 class ReplayReport(NamedTuple):
     """How many messages a replay published, and what the session that consumed them did."""
@@ -36,22 +39,38 @@ def publish_in_order(queue: MessageQueue, raw: DataFrame, start: datetime, datas
 
     The stamps run from `start` in steps of a second, from the newest record to the oldest. Ties go to the smallest
     key and then the smallest other values, with null last throughout; equal records take consecutive stamps.
+    `raw` is read twice and must give the same rows each time.
     """
-    typed = typed_columns(raw)
-    values = {"created_at": -wall_micros("created_at")}
-    values |= {column.typed: F.col(column.typed) for column in PAYLOAD if column.typed not in values}
-    order = F.struct(*(part for value in values.values() for part in (value.isNull(), value)))
     with Scratch(raw.sparkSession) as scratch:
-        records = raw.select(to_object(raw.columns).alias("record"), *(typed[name].alias(name) for name in values))
         # The arrival number tells identical records apart, and storing it keeps it from changing on a retry.
         arrival = F.monotonically_increasing_id().alias("arrival")
-        records = scratch.store(records.select("record", order.alias("order"), arrival, F.lit(0).alias("replay")))
-        numbered = with_running(records, ["replay"], ["order", "arrival"], earlier=rows_before())
+        records = scratch.store(_sortable(raw).select("*", arrival, F.lit(0).alias("replay")))
+        numbered = with_running(records, ["replay"], [*_ORDER, "arrival"], earlier=rows_before())
         waited = F.col("earlier") * (MESSAGE_INTERVAL // timedelta(microseconds=1))
         queue.publish(encode(numbered, F.timestamp_micros(F.unix_micros(instant(start)) + waited), dataset_id), start)
         return records.count()
 
 
+def _sortable(raw: DataFrame) -> DataFrame:
+    """Return each `record` with the columns that order it.
+
+    Only records whose key repeats can tie on time and key. The others have no `tie_break`, so their values are not
+    typed, stored and shuffled a second time beside their text.
+    """
+    typed = typed_columns(raw)
+    keyed = raw.withColumn("_key", typed[KEY])
+    others = [typed[name] for name in ATTRIBUTES if name != "created_at"]
+    tie_break = F.struct(*(part for value in others for part in (value.isNull(), value)))
+    records = mark_likely_keys(keyed, repeated_keys(keyed, "_key"), "_may_tie").select(
+        to_object(raw.columns).alias("record"),
+        typed["created_at"].alias("created_at"),
+        F.col("_key").alias(KEY),
+        F.when(F.col("_may_tie"), tie_break).alias("tie_break"),
+    )
+    leading = {"undated": F.isnull("created_at"), "age": -wall_micros("created_at"), "keyless": F.isnull(KEY)}
+    return records.withColumns(leading).select("record", *_ORDER)
+
+
 def replay_source(
     warehouse: Warehouse,
     queue: MessageQueue,
